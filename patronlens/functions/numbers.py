@@ -29,7 +29,7 @@ def clamp(value: str, lowest: int, highest: int) -> str:
 
 def min_max_scale(value: str, lowest: str, highest: str, invert: bool = False) -> str:
     """Scale to the range 0 to 1. Without any spread the result is 0, inverted or not."""
-    scaled = ratio(f"{value} - {lowest}", f"{highest} - {lowest}")
+    scaled = ratio(f"{value} - ({lowest})", f"{highest} - ({lowest})")
     return f"IF({highest} > {lowest}, {'1 - ' if invert else ''}{scaled}, 0D)"
 
 

@@ -1,0 +1,6 @@
+-- needs: stg_transactions
+-- Every two customers who have used the same device, in both directions.
+WITH used AS (SELECT DISTINCT customer_id, device_id FROM stg_transactions WHERE device_id != '')
+SELECT a.customer_id, b.customer_id AS neighbour, device_id
+FROM used a JOIN used b USING (device_id)
+WHERE a.customer_id != b.customer_id

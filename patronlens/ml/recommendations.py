@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.clock import DEFAULT_AS_OF, month_start, start_of_day
+from patronlens.clock import DEFAULT_AS_OF, days_before, start_of_day
 from patronlens.functions.expressions import literal
 from patronlens.models.catalog import Models
 from patronlens.models.orders import purchased_lines
@@ -23,9 +23,6 @@ from patronlens.sources.feeds import CLICKSTREAM, CUSTOMERS, ORDER_ITEMS, ORDERS
 from patronlens.sources.folders import materialize
 from patronlens.sources.store import Store
 
-# By default the last full month is held out, so that the recommendations can be judged on it.
-DEFAULT_CUTOFF = start_of_day(month_start(DEFAULT_AS_OF, 1))
-
 # The shop's taste counts as much as this many products of the customer's own.
 _SMOOTHING = 4
 _WHOLE_SHOP = "'shop'"
@@ -36,10 +33,15 @@ def product_recommendations(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    cutoff: datetime = DEFAULT_CUTOFF,
+    as_of: datetime = DEFAULT_AS_OF,
+    held_out_days: int = 30,
     count: int = 10,
 ) -> DataFrame:
-    """Store new products for every buyer, learned from what happened before ``cutoff``."""
+    """Store new products for every buyer, learned from purchases and browsing.
+
+    The last ``held_out_days`` are not learned from, so that the result can be judged on them.
+    """
+    cutoff = days_before(start_of_day(as_of), held_out_days)
     models = Models(spark, data_dir)
     orders = models.staged(ORDERS, ["customer_id", "order_date", "order_status"])
     known = lookup(

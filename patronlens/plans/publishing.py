@@ -25,9 +25,11 @@ from patronlens.sources.store import PRODUCTION, Store, Table
 
 HISTORY = "snap_customer_profile"
 
-# The runs that the jobs below replay by default: the last two or three month starts.
-_TWO_RUNS = (month_start(DEFAULT_AS_OF, 1), DEFAULT_AS_OF)
-_THREE_RUNS = (month_start(DEFAULT_AS_OF, 2), *_TWO_RUNS)
+# The columns and tests without which a table is not published on its own.
+_GATES = {
+    "dim_customers": (("customer_id", "customer_sk"), ("unique", "not_null")),
+    "feat_customer_segmentation": (features.SEGMENTATION_NORMS, ("not_null", "in_range")),
+}
 
 _log = logging.getLogger(__name__)
 
@@ -64,9 +66,8 @@ def dim_customers(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Replace the customer dimension, and fail unless both of its keys are unique and filled."""
-    stored = _publish(Models(spark, data_dir, as_of), "dim_customers", store_dir)
-    return _require(stored, "dim_customers", ["customer_id", "customer_sk"], ["unique", "not_null"])
+    """Replace the customer dimension, provided that both of its keys are unique and filled."""
+    return _publish(Models(spark, data_dir, as_of), "dim_customers", store_dir)
 
 
 def fct_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -91,10 +92,9 @@ def feat_customer_segmentation(
     as_of: datetime = DEFAULT_AS_OF,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Upsert the segmentation features, and fail unless all scaled ones lie within 0 to 1."""
-    model = "feat_customer_segmentation"
-    stored = _publish(Models(spark, data_dir, as_of), model, store_dir, full_refresh)
-    return _require(stored, model, features.SEGMENTATION_NORMS, ["not_null", "in_range"])
+    """Upsert the segmentation features, provided that all scaled ones lie within 0 to 1."""
+    models = Models(spark, data_dir, as_of)
+    return _publish(models, "feat_customer_segmentation", store_dir, full_refresh)
 
 
 def feat_fraud_behavior(
@@ -123,13 +123,14 @@ def snap_customer_profile(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    runs: Sequence[datetime] = _THREE_RUNS,
+    as_of: datetime = DEFAULT_AS_OF,
+    months_back: int = 2,
 ) -> DataFrame:
-    """Advance the stored profile history run by run, each seeing what was loaded by its time."""
+    """Advance the stored profile history through the starts of earlier months up to ``as_of``."""
     table = table_of(Store.at(spark, store_dir), HISTORY)
-    for as_of, label in _open_runs(table, runs):
-        models = Models(spark, data_dir, as_of, replay=True)
-        table.replace(next_contents(models, HISTORY, table), label)
+    for run in _open_runs(table, as_of, months_back):
+        models = Models(spark, data_dir, run, replay=True)
+        table.replace(next_contents(models, HISTORY, table), run_label(run))
     return table.read()
 
 
@@ -150,22 +151,24 @@ def feat_segmentation_refresh(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    runs: Sequence[datetime] = _TWO_RUNS,
+    as_of: datetime = DEFAULT_AS_OF,
+    months_back: int = 1,
 ) -> DataFrame:
     """Upsert, run by run, the segmentation features that need only customers and orders.
 
-    Nothing is deleted: a customer who has turned inactive keeps the last row, on its old scale.
+    The runs are at the starts of earlier months and at ``as_of``. Nothing is deleted: a customer
+    who has turned inactive keeps the last row, on its old scale.
     """
     table = table_of(Store.at(spark, store_dir), "feat_order_segmentation")
     scaled = {name: features.SCALED_FEATURES[name] for name in ("frequency_norm", "recency_norm")}
-    for as_of, label in _open_runs(table, runs):
-        models = Models(spark, data_dir, as_of, replay=True)
+    for run in _open_runs(table, as_of, months_back):
+        models = Models(spark, data_dir, run, replay=True)
         orders = models.staged(ORDERS, ["customer_id", "order_date", "order_status"])
         buying = summarize(
             orders.where(IS_VALID_ORDER),
             ["customer_id"],
             total_orders="count(*)",
-            recency_days=days_until("max(order_date)", as_of),
+            recency_days=days_until("max(order_date)", run),
         )
         customers = (
             models["stg_customers"]
@@ -178,9 +181,9 @@ def feat_segmentation_refresh(
             *buying.columns,
             *scaled,
             loyalty_norm=features.LOYALTY_NORM,
-            feature_created_at=literal(as_of),
+            feature_created_at=literal(run),
         )
-        table.replace(upsert(table.read_if_written(), rows, "customer_id"), label)
+        table.replace(upsert(table.read_if_written(), rows, "customer_id"), run_label(run))
     return table.read()
 
 
@@ -188,20 +191,19 @@ def feat_fraud_schema_sync(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    runs: tuple[datetime, datetime] = _TWO_RUNS,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Move the stored payment rates from refunds to chargebacks without a full rebuild.
 
-    The first run stores the old columns and the second the new ones.
+    A run at the start of the previous month stores the old columns, and one at ``as_of`` the new.
     """
     table = table_of(Store.at(spark, store_dir), "feat_payment_rates")
-    rates = {
-        runs[0]: {"failed_txn_rate": "failed", "refund_rate": "refunded"},
-        runs[1]: {"failed_txn_rate": "failed", "chargeback_rate": "chargeback"},
-    }
-    for as_of, label in _open_runs(table, runs):
-        models = Models(spark, data_dir, as_of, replay=True)
-        table.replace(refresh_payment_rates(table.read_if_written(), models, rates[as_of]), label)
+    old = {"failed_txn_rate": "failed", "refund_rate": "refunded"}
+    new = {"failed_txn_rate": "failed", "chargeback_rate": "chargeback"}
+    for run in _open_runs(table, as_of, months_back=1):
+        models = Models(spark, data_dir, run, replay=True)
+        rates = refresh_payment_rates(table.read_if_written(), models, new if run == as_of else old)
+        table.replace(rates, run_label(run))
     return table.read()
 
 
@@ -226,17 +228,21 @@ def run_label(as_of: datetime) -> str:
     return f"{as_of:%Y%m%dT%H%M%S}"
 
 
-def _open_runs(table: Table, runs: Sequence[datetime]) -> list[tuple[datetime, str]]:
-    """The runs that have not been stored yet, oldest first, with their labels."""
-    done = {write.label for write in table.writes()}
-    return [(as_of, run_label(as_of)) for as_of in sorted(runs) if run_label(as_of) not in done]
+def _open_runs(table: Table, as_of: datetime, months_back: int) -> list[datetime]:
+    """Those of the earlier month starts and ``as_of`` that lie after the table's last run."""
+    runs = [*(month_start(as_of, back) for back in range(months_back, 0, -1)), as_of]
+    last = max((write.label for write in table.writes()), default="")
+    return [run for run in runs if run_label(run) > last]
 
 
 def _publish(
     models: Models, model: str, store_dir: str | None, full_refresh: bool = False
 ) -> DataFrame:
     table = table_of(Store.at(models.spark, store_dir), model)
-    return table.replace(next_contents(models, model, table, full_refresh), run_label(models.as_of))
+    contents = next_contents(models, model, table, full_refresh)
+    if model in _GATES:
+        _require(contents, model, *_GATES[model])
+    return table.replace(contents, run_label(models.as_of))
 
 
 def _publish_facts(models: Models, model: str, store_dir: str | None) -> DataFrame:
@@ -247,10 +253,9 @@ def _publish_facts(models: Models, model: str, store_dir: str | None) -> DataFra
     return stored
 
 
-def _require(stored: DataFrame, model: str, columns: Sequence[str], tests: Sequence[str]) -> DataFrame:
+def _require(rows: DataFrame, model: str, columns: Sequence[str], tests: Sequence[str]) -> None:
     checks = [Check(model, column, test) for column in columns for test in tests]
-    failed = run_checks(checks, lambda _: stored).where("failures > 0").collect()
+    failed = run_checks(checks, lambda _: rows).where("failures > 0").collect()
     if failed:
         names = ", ".join(f"{row.test} on {row.column_name}" for row in failed)
         raise DataQualityError(f"{model} fails {names}")
-    return stored

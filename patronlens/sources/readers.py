@@ -1,16 +1,19 @@
 """Readers for the input folder, which holds one Parquet file or folder per table.
 
-Schemas are always declared, never inferred.
+A store into which files have been loaded serves as an input folder too. Schemas are always
+declared, never inferred.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.expressions import literal
 from patronlens.operators.frames import project, union_all
 from patronlens.sources.feeds import FEEDS, Feed
 from patronlens.sources.folders import list_matching
+from patronlens.sources.store import Table
 
 LANDING_TABLE = "landing_files"
 LANDING_SCHEMA = "file_path string, feed string, arrived_at timestamp_ntz, body string"
@@ -23,7 +26,14 @@ SEGMENT_SCHEMA = (
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    reader = spark.read.schema(schema)
+    try:
+        return reader.parquet(f"{data_dir}/{table}.parquet")
+    except AnalysisException:
+        loads = Table(spark, f"{data_dir}/{table}").current_writes()
+        if not loads:
+            raise
+        return reader.parquet(*(load.folder for load in loads))
 
 
 def _stream(
@@ -32,8 +42,7 @@ def _stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source accepts a single file only if it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet,{table}/[0-9]*}}")
 
 
 def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
