@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import atexit
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.graph import devices, identities
 from patronlens.metrics import jobs as metric_jobs
@@ -48,6 +49,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _session() -> SparkSession:
+    spark = create_session()
+    atexit.register(spark.stop)
+    return spark
+
+
 def _list(_: argparse.Namespace) -> int:
     """Name and describe all jobs."""
     for name, job in JOBS.items():
@@ -68,12 +75,12 @@ def _run(arguments: argparse.Namespace) -> int:
         raise SystemExit(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
     if "as_of" in accepted:
         options.setdefault("as_of", wall_clock())
-    return _deliver(job(create_session(), arguments.input, **options), arguments)
+    return _deliver(job(_session(), arguments.input, **options), arguments)
 
 
 def _load(arguments: argparse.Namespace) -> int:
     """Load new files from a folder per feed into a store, which can then serve as input."""
-    store = Store.at(create_session(), arguments.store_dir)
+    store = Store.at(_session(), arguments.store_dir)
     files = read_landing_folders(store.spark, arguments.landing)
     reports = union_all(loading.load_new_files(store, files, each) for each in ("csv", "json"))
     if arguments.segments:
@@ -85,7 +92,7 @@ def _load(arguments: argparse.Namespace) -> int:
 
 def _validate(arguments: argparse.Namespace) -> int:
     """Build and test all models outside production; the exit status tells whether they passed."""
-    spark = create_session()
+    spark = _session()
     models = Models(spark, arguments.input, arguments.as_of or wall_clock())
     validation = build.validate(models, Store.at(spark, arguments.store_dir), arguments.environment)
     for result in validation.results:
@@ -100,7 +107,7 @@ def _metrics(arguments: argparse.Namespace) -> int:
         query = MetricQuery(arguments.metrics, arguments.by, {}, arguments.grain, vocabulary)
     except ValueError as error:
         raise SystemExit(str(error)) from error
-    store = Store.at(create_session(), arguments.store_dir)
+    store = Store.at(_session(), arguments.store_dir)
     profile = publishing.table_of(store, "fct_customer_value", arguments.environment).read()
     return _deliver(query.run(profile.where(arguments.where)), arguments)
 

@@ -4,18 +4,19 @@ WITH RECURSIVE sightings AS (
   FROM stg_events
 ), links AS (
   SELECT a, b FROM sightings UNION SELECT b, a FROM sightings
-  UNION SELECT 'customer:' || x.customer_id, 'customer:' || y.customer_id
+  UNION SELECT 'customer:' || nullif(x.customer_id, ''), 'customer:' || nullif(y.customer_id, '')
     FROM stg_customers x LEFT JOIN stg_customers y ON x.email = y.email AND contains(y.email, '@')
-), reached(node, origin) AS (
-  SELECT a, a FROM links WHERE a IS NOT NULL
-  UNION
-  SELECT b, origin FROM reached JOIN links ON a = node WHERE origin < b
+), reached(node, origin) USING KEY (node) AS (
+  SELECT DISTINCT a, a FROM links WHERE a IS NOT NULL
+  UNION ALL
+  SELECT b, min(here.origin)
+  FROM reached here JOIN links ON a = here.node JOIN recurring.reached there ON b = there.node
+  WHERE here.origin < there.origin
+  GROUP BY b
 ), members AS (
-  SELECT node, min(origin) AS origin, split_part(node, ':', 1) AS node_type,
-    node[strpos(node, ':') + 1:] AS node_id,
+  SELECT origin, split_part(node, ':', 1) AS node_type, node[strpos(node, ':') + 1:] AS node_id,
     (SELECT count(*) FROM sightings WHERE ifnull(b, a) = node) AS events
   FROM reached
-  GROUP BY node
 )
 SELECT node_type, node_id,
   min(node_id) FILTER (node_type = 'customer') OVER same AS resolved_customer_id,

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clock import DEFAULT_AS_OF, days_before, start_of_day
@@ -46,7 +46,7 @@ _FEATURES = {
     "recent_event_count": "log1p(coalesce(events_30d, 0))",
     "recent_cart_count": "log1p(coalesce(carts_30d, 0))",
 }
-_REGULARIZATION = 0.01
+_REGULARIZATION = 0.005
 
 
 def churn_model(
@@ -109,7 +109,9 @@ def predict_churn(examples: DataFrame) -> DataFrame:
     churners, buyers = summarize(training, [], churners="count_if(churned)", n="count(*)").first()
     if 0 < churners < buyers:
         vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        model = LogisticRegression(regParam=_REGULARIZATION).fit(vectors.transform(training))
+        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
+        model = regression.fit(vectors.transform(training))
         # The last digits of a fit depend on the order in which partial sums arrive.
         intercept, *weights = (round(float(w), 5) for w in (model.intercept, *model.coefficients))
         terms = (f"{literal(w)} * {name}" for w, name in zip(weights, _FEATURES, strict=True))

@@ -30,9 +30,9 @@ _TREE_SCHEMA = "tree bigint, feature array<int>, cut array<double>, path array<d
 class Forest(NamedTuple):
     """Complete binary trees as arrays, one row per tree; node n has children 2n and 2n + 1.
 
-    A row goes right if its ``feature`` is above the node's ``cut``. Below an early leaf every cut is
-    infinite, so all rows take the same number of steps. ``path`` holds the path length at each end
-    point, relative to the length that is expected in a tree of that size.
+    A row goes right if its ``feature`` is above the node's ``cut``. Below an early leaf every cut
+    is infinite, so all rows take the same number of steps. ``path`` holds the path length at each
+    end point, relative to the length that is expected in a tree of that size.
     """
 
     feature: np.ndarray

@@ -7,7 +7,7 @@ one aggregation each, start from the winner. Only a few are needed from there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +34,11 @@ class Clustering(NamedTuple):
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``distance`` to the mean of that cluster."""
-        assigned = _with_nearest(rows, self.features, cluster_id=self.centers)
-        squared = _squared_distance(self.features, "_means", "cluster_id")
-        located = derive_once(assigned, _means=_matrix(self.means))
-        return derive(located, distance=f"sqrt({squared})").drop("_means")
+        own_mean = (f"array({', '.join(map(literal, axis))})[cluster_id]" for axis in self.means.T)
+        return derive(
+            derive_once(rows, cluster_id=_nearest(self.features, self.centers)),
+            distance=f"sqrt({_squared_distance(self.features, own_mean)})",
+        )
 
 
 def fit_kmeans(rows: DataFrame, key: str, features: Sequence[str], k: int, seed: int) -> Clustering:
@@ -53,8 +54,9 @@ def fit_kmeans(rows: DataFrame, key: str, features: Sequence[str], k: int, seed:
     previous = centers = best[np.lexsort(best.T[::-1])]
 
     for passes in range(_MOST_PASSES):
+        before = derive_once(rows, _before=_nearest(features, previous))
         clusters = summarize(
-            _with_nearest(rows, features, cluster_id=centers, _before=previous),
+            derive_once(before, cluster_id=_nearest(features, centers)),
             ["cluster_id"],
             members="count(*)",
             moved="count_if(cluster_id != _before)",
@@ -117,26 +119,15 @@ def _fit_sample(
     return float((weights * distances(centers).min(axis=1)).sum()), centers
 
 
-def _matrix(values: np.ndarray) -> str:
-    """The values as one constant, which new values can replace without new generated code."""
-    rows = (f"array({', '.join(map(literal, row))})" for row in values.tolist())
-    return f"array({', '.join(rows)})"
-
-
-def _squared_distance(features: Sequence[str], matrix: str, row: int | str) -> str:
-    return " + ".join(f"power({name} - {matrix}[{row}][{i}], 2)" for i, name in enumerate(features))
-
-
-def _with_nearest(rows: DataFrame, features: Sequence[str], **centers: np.ndarray) -> DataFrame:
-    """Add, for each named set of centers, the number of the nearest one."""
-    constants = {f"_{name}_centers": _matrix(each) for name, each in centers.items()}
+def _nearest(features: Sequence[str], centers: np.ndarray) -> str:
+    """SQL for the number of the nearest center."""
+    options = (
+        f"struct({_squared_distance(features, map(literal, center))} AS square, {number} AS number)"
+        for number, center in enumerate(centers)
+    )
+    return f"array_min(array({', '.join(options)})).number"
 
-    def nearest(name: str) -> str:
-        options = ", ".join(
-            f"struct({_squared_distance(features, f'_{name}_centers', row)} AS d, {row} AS number)"
-            for row in range(len(centers[name]))
-        )
-        return f"array_min(array({options})).number"
 
-    located = derive_once(rows, **constants)
-    return derive(located, **{name: nearest(name) for name in centers}).drop(*constants)
+def _squared_distance(features: Sequence[str], coordinates: Iterable[str]) -> str:
+    pairs = zip(features, coordinates, strict=True)
+    return " + ".join(f"power({name} - {coordinate}, 2)" for name, coordinate in pairs)

@@ -19,13 +19,18 @@ from patronlens.models.catalog import Models
 from patronlens.models.orders import purchased_lines
 from patronlens.operators.frames import derive, fan_out, project, summarize, union_all
 from patronlens.operators.joins import lookup
+from patronlens.operators.running import cumulative_counts
 from patronlens.sources.feeds import CLICKSTREAM, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from patronlens.sources.folders import materialize
 from patronlens.sources.store import Store
 
 # The shop's taste counts as much as this many products of the customer's own.
 _SMOOTHING = 4
+
+# A real shelf's name starts with a slash, so none can be mistaken for the whole shop.
+_SHELF = "concat('/', coalesce(subcategory, category, ''))"
 _WHOLE_SHOP = "'shop'"
+
 _PAIR = ["customer_id", "product_id"]
 
 
@@ -60,14 +65,14 @@ def product_recommendations(
 
 def recommend(purchases: DataFrame, views: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
     """The ``count`` likeliest catalog products that each buyer has not bought, ranked from 1."""
-    shelves = project(catalog, "product_id", shelf="concat('/', coalesce(subcategory, category, ''))")
+    shelves = project(catalog, "product_id", shelf=_SHELF)
     contacts = union_all(
         [project(purchases, *_PAIR, bought="true"), project(views, *_PAIR, bought="false")]
     )
     interests = materialize(
         lookup(summarize(contacts, _PAIR, bought="bool_or(bought)"), shelves, "product_id")
     )
-    charts = materialize(_charts(interests, shelves))
+    charts = _charts(interests, shelves)
 
     # Each customer reads as far down a chart as is needed to get past their own purchases.
     tastes = summarize(
@@ -80,7 +85,7 @@ def recommend(purchases: DataFrame, views: DataFrame, catalog: DataFrame, count:
         tastes.where(f"shelf = {_WHOLE_SHOP} AND owned > 0"), "customer_id", all_visited="visited"
     )
     wanted = derive(
-        lookup(tastes, buyers, "customer_id"), place=f"explode(sequence(1, int(owned) + {count}))"
+        lookup(tastes, buyers, "customer_id"), place=f"explode(sequence(1, owned + {count}))"
     )
     own_taste = f"IF(shelf = {_WHOLE_SHOP}, 0, visited * share)"
     candidates = project(
@@ -110,16 +115,24 @@ def _also_in_whole_shop(rows: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _charts(interests: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Each product's place and share of the interest on its shelf and in the whole shop.
-
-    The windows hold one row per catalog product, however many customers and orders there are.
-    """
+    """Each product's place and share of the interest, on its shelf and in the whole shop."""
     fans = summarize(interests, ["product_id"], fans="count(*)")
-    appeal = derive(shelves.join(fans, "product_id", "left"), appeal="coalesce(fans, 0) + 1")
-    appeal = appeal.withColumn("all_appeal", summarize(appeal, [], total="sum(appeal)").scalar())
-    return derive(
-        _also_in_whole_shop(appeal, ["product_id", "appeal", "all_appeal"]),
-        place="row_number() OVER (PARTITION BY shelf ORDER BY appeal DESC, product_id)",
-        share="appeal / sum(appeal) OVER (PARTITION BY shelf)",
-        shop_share="appeal / all_appeal",
+    products = materialize(
+        derive(shelves.join(fans, "product_id", "left"), appeal="coalesce(fans, 0) + 1")
+    )
+    # A fraction drawn from the id breaks ties, so that places can be counted without a global sort.
+    entries = derive(
+        _also_in_whole_shop(products, ["product_id", "appeal"]),
+        standing="xxhash64(product_id) / power(2, 65) - appeal",
+    )
+    placed = entries.join(cumulative_counts(entries, ["shelf"], "standing"), ["shelf", "standing"])
+    totals = summarize(entries, ["shelf"], shelf_appeal="sum(appeal)")
+    shop_appeal = summarize(products, [], total="sum(appeal)").scalar()
+    return project(
+        lookup(placed, totals, "shelf").withColumn("shop_appeal", shop_appeal),
+        "shelf",
+        "product_id",
+        place="rows_below + 1",
+        share="appeal / shelf_appeal",
+        shop_share="appeal / shop_appeal",
     )

@@ -91,28 +91,32 @@ def name_learned_segments(
     """Give the clusters of each of the last ``days`` daily runs the names of the segment table.
 
     One row per run and cluster. ``kept_share`` is the share of its members who had the same name
-    in the run before; it is null for a first run. The named customers of each run are stored.
+    in the run before; it is null for a first run. The named customers of each run are stored, and
+    a run that is stored already is not made again.
     """
     table = Store.at(spark, store_dir).table("ML/named_segments")
     segments = read_segments(spark, data_dir)
     runs = [days_before(as_of, back) for back in reversed(range(days))]
+    named = {run: table.read_labelled(_label(run)) for run in runs}
+    missing = [run for run in runs if named[run] is None]
     clusterings = concurrently(
-        spark, lambda run: _clustered(Models(spark, data_dir, run, replay=True), *_SCORES), runs
+        spark, lambda run: _clustered(Models(spark, data_dir, run, replay=True), *_SCORES), missing
     )
-    named = union_all(
-        store_named_clusters(table, clustered, segments, run)
-        for run, clustered in zip(runs, clusterings, strict=True)
-    )
-    clusters = summarize(
-        named,
-        ["run_date", "cluster_id", "segment_id"],
-        customers="count(*)",
+    for run, clustered in zip(missing, clusterings, strict=True):
+        named[run] = store_named_clusters(table, clustered, segments, run)
+
+    kept = "count_if(previous_id = segment_id) / count(*)"
+    figures = {
+        "customers": "count(*)",
         **{f"avg_{name}": f"avg({name})" for name in _SCORES},
-        kept_share="IF(count(previous_id) > 0, count_if(previous_id = segment_id) / count(*), NULL)",
-    )
-    names = segments.select("segment_id", "segment_name", "recommended_action", "activation_channels")
-    return clusters.join(names, "segment_id", "left").select(
-        "run_date", "cluster_id", *names.columns, *clusters.columns[3:]
+        "kept_share": f"IF(count(previous_id) > 0, {kept}, NULL)",
+    }
+    key = ["run_date", "cluster_id", "segment_id"]
+    names = ["segment_name", "recommended_action", "activation_channels"]
+    return (
+        summarize(union_all(named.values()), key, **figures)
+        .join(segments.select("segment_id", *names), "segment_id", "left")
+        .select(*key, *names, *figures)
     )
 
 
@@ -136,7 +140,7 @@ def store_named_clusters(
     pairing = best_pairing(_merits(members, segments))
     chosen = constant_rows(table.spark, "cluster_id int, segment_id bigint", pairing.items())
     named = derive(members.join(chosen, "cluster_id", "left"), run_date=literal(as_of.date()))
-    return table.replace(named, f"{as_of:%Y%m%d}")
+    return table.replace(named, _label(as_of))
 
 
 def best_pairing(merits: Mapping[tuple[int, int], float]) -> dict[int, int]:
@@ -155,6 +159,10 @@ def best_pairing(merits: Mapping[tuple[int, int], float]) -> dict[int, int]:
     return max(best.values(), key=lambda option: (len(option[1]), option[0]))[1]
 
 
+def _label(run: datetime) -> str:
+    return f"{run:%Y%m%d}"
+
+
 def _merits(members: DataFrame, segments: DataFrame) -> dict[tuple[int, int], float]:
     """How well segments suit clusters. No pairing needs more than each cluster's best six."""
     flows = summarize(

@@ -66,6 +66,18 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else _DEFINITIONS[name](self)
 
+    def register_views(self, *names: str) -> None:
+        """Make models available to ``spark.sql`` as temporary views under their names."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+
+    def narrowed(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """A model with at least these columns, from as little of the input as they allow."""
+        feed = next((feed for feed, view in STAGING_VIEWS.items() if view == name), None)
+        if feed and name not in self.stored and set(columns) <= set(feed.fields):
+            return self.staged(feed, columns)
+        return self.profile(columns) if name == "fct_customer_value" else self[name]
+
     def raw(self, feed: Feed) -> DataFrame:
         rows = read_raw(self.spark, self.data_dir, feed)
         return loaded_by(rows, self.as_of) if self.replay else rows

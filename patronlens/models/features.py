@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from patronlens.functions.expressions import first_match, ladder
+from patronlens.functions.expressions import first_match, ladder, literal
 from patronlens.functions.numbers import capped_share, comparable, min_max_scale
 from patronlens.models.payments import FRAUD_FLAGS
 from patronlens.models.views import LOYALTY_RANKS
@@ -173,20 +173,17 @@ PERSONALIZATION_INPUT = _input(
 
 
 def scale_features(rows: DataFrame, features: Mapping[str, Scaled]) -> DataFrame:
-    """Add features scaled over all rows. The bounds arrive as a one-row subquery.
+    """Add features scaled over all rows.
 
-    ``rows`` is read twice, so it should come from a stored table.
+    The bounds are computed right away and become constants, so ``rows`` should be cheap to read.
     """
-    extremes = ", ".join(
-        f"min({source}) AS least_{source}, max({source}) AS greatest_{source}"
-        for source in dict.fromkeys(feature.source for feature in features.values())
-    )
-    bounded = rows.withColumn("_bounds", summarize(rows, [], both=f"struct({extremes})").scalar())
+    extremes = {name: f"array(min({of}), max({of}))" for name, (of, _) in features.items()}
+    bounds = summarize(rows, [], **extremes).first()
     scaled = {
-        name: min_max_scale(source, f"_bounds.least_{source}", f"_bounds.greatest_{source}", invert)
+        name: min_max_scale(source, *map(literal, bounds[name]), invert)
         for name, (source, invert) in features.items()
     }
-    return derive(bounded, **scaled).drop("_bounds")
+    return derive(rows, **scaled)
 
 
 def with_segmentation_norms(profile: DataFrame) -> DataFrame:

@@ -46,13 +46,15 @@ _EVENT_COUNTS = {
 }
 _DWELL = {"total_dwell_seconds": "sum(dwell_time_seconds)"}
 
-# The key of a session without nulls, so that per-session aggregates join without a new shuffle.
-_SESSION = ["customer_id", "_session", "_has_id"]
+# The key of a session. It has no nulls, so that per-session aggregates join without a new shuffle,
+# and starts with a hash, which sorts faster than ids that begin alike.
+_SESSION = ["_hash", "customer_id", "_session", "_has_id"]
 
 
 def _signed_in(events: DataFrame) -> DataFrame:
     return derive(
         events.where("customer_id IS NOT NULL"),
+        _hash="xxhash64(customer_id, session_id)",
         _session="coalesce(session_id, '')",
         _has_id="session_id IS NOT NULL",
     )

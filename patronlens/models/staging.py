@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.clock import RunSeries
 from patronlens.functions.expressions import all_filled, literal
 from patronlens.functions.text import lower_case
-from patronlens.operators.frames import derive, project, summarize
+from patronlens.operators.frames import derive, project, summarize_sorted
 from patronlens.sources.feeds import Feed
 from patronlens.sources.readers import read_raw
 
@@ -50,7 +50,7 @@ def winners(candidates: DataFrame) -> DataFrame:
     A maximum is combined before the shuffle, so an id with millions of copies costs one row per
     input partition. It also works on streams, and on earlier winners mixed with new versions.
     """
-    return summarize(candidates, ["record_id"], version="max(version)")
+    return summarize_sorted(candidates, ["record_id"], version="max(version)")
 
 
 def cleaned(feed: Feed, columns: Iterable[str]) -> dict[str, str]:
@@ -94,10 +94,10 @@ def stage_across_runs(
     dated = derive(
         versions(raw, feed, columns), _run=f"IF(version._untimed, {untimed}, {visible_from})"
     )
-    per_run = summarize(
+    per_run = summarize_sorted(
         dated.where(f"_run < {runs.count}"), ["record_id", "_run"], version="max(version)"
     )
-    in_order = "OVER (PARTITION BY record_id ORDER BY _run)"
+    in_order = "OVER (PARTITION BY xxhash64(record_id), record_id ORDER BY _run)"
     spans = derive(
         per_run,
         end_run=f"lead(_run, 1, {runs.count}) {in_order}",

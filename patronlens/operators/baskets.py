@@ -30,7 +30,7 @@ def top_companions(lines: DataFrame, top: int, pairing_limit: int = 128) -> Data
     members = materialize(
         project(lookup(distinct, sizes, "basket"), "basket", "item", "size", leads="item = lowest")
     )
-    baskets, largest = summarize(members, [], baskets="count_if(leads)", largest="max(size)").first()
+    baskets, largest = members.selectExpr("count_if(leads)", "max(size)").first()
 
     counts = _pair_counts(members.where(f"size BETWEEN 2 AND {pairing_limit}"))
     if baskets and largest > pairing_limit:
@@ -68,7 +68,7 @@ def _pair_counts(small: DataFrame) -> DataFrame:
 
 
 def _add_large_baskets(counts: DataFrame, large: DataFrame, top: int, tile: int) -> DataFrame:
-    """Complete the pair counts of small baskets, and add the candidates that only large ones give."""
+    """Complete the pair counts of small baskets, and add the candidates from large ones."""
     # A set of baskets is identified by the sums of two independent 64-bit hashes of its members.
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, basket) AS DECIMAL(28)))" for seed in (1, 2))
     classes = materialize(summarize(large, ["item"], class_id=f"concat_ws(':', {sums})"))

@@ -35,6 +35,16 @@ def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Da
     return frame.groupBy(*keys).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def summarize_sorted(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """:func:`summarize` for large inputs with extremes of text or structs, which Spark sorts for.
+
+    Its sorter compares the first eight bytes of a key before it looks at the rest, and ids tend to
+    agree in those. With a hash in front of the keys, that saves about a third of the time.
+    """
+    hashed = derive(frame, _hash=f"xxhash64({', '.join(keys)})")
+    return summarize(hashed, ["_hash", *keys], **aggregates).drop("_hash")
+
+
 def fan_out(frame: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
     """Turn each row into a fixed number of rows, each given as column name to expression."""
     structs = ", ".join(f"struct({', '.join(_aliased(row))})" for row in rows)

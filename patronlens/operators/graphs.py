@@ -92,7 +92,8 @@ def nearest_sources(
         if passes == regrouping:
             regrouping *= 2
             pending = materialize(pending.drop("block"))
-            blocks = project(connected_components(pending, block_edges), a="node", block="component")
+            components = connected_components(pending, block_edges)
+            blocks = project(components, a="node", block="component")
             pending = materialize(lookup(pending, blocks, "a"))
             edges = pending.select("a", "b", "block")
         shorter = pending.hint("rebalance", "block").mapInArrow(

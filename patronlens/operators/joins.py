@@ -11,17 +11,16 @@ from patronlens.operators.frames import derive
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has one row per text ``key``.
+    """Join many ``rows`` to a ``table`` that has one row per ``key``.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     nothing downstream relies on the join's partitioning. A table that was just aggregated by the
-    key, or an aggregation by the key right after the join, silently rules that out. Joining on a
-    derived copy of the key gives the join shuffles of its own, which Spark is free to split, or to
-    replace by a broadcast once it has measured a side to be small.
+    key, or an aggregation by the key right after the join, silently rules that out. Joining on the
+    key's hash as well gives the join shuffles of its own, which Spark is free to split, or to
+    replace by a broadcast once it has measured a side to be small. They also sort faster.
     """
-    copy = f"concat({key}, '')"
-    joined = derive(rows, _lookup=copy).join(derive(table, _lookup=copy).drop(key), "_lookup", how)
-    return joined.drop("_lookup")
+    left, right = (derive(side, _hash=f"xxhash64({key})") for side in (rows, table))
+    return left.join(right, ["_hash", key], how).drop("_hash")
 
 
 def widen(base: DataFrame, others: Iterable[DataFrame], key: str) -> DataFrame:

@@ -20,7 +20,7 @@ def newer_than_stored(
 
 
 def match_columns(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give stored rows the columns and types of ``updates``: new ones null, missing ones dropped."""
+    """Give stored rows the columns and types of ``updates``: add nulls, drop the rest."""
     present = set(stored.columns)
     return project(
         stored,

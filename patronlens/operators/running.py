@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from patronlens.functions.dates import MICROS_PER_HOUR
-from patronlens.operators.frames import derive, fan_out, project, summarize, union_all
+from patronlens.operators.frames import fan_out, project, summarize, union_all
 
 # Values are sliced on a logarithmic scale, which suits any magnitude without a look at the data.
 _SLICES_PER_E_FOLD = 4096

@@ -44,7 +44,9 @@ def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
     return store.schema(layer_of(model), environment).table(model)
 
 
-def next_contents(models: Models, model: str, table: Table, full_refresh: bool = False) -> DataFrame:
+def next_contents(
+    models: Models, model: str, table: Table, full_refresh: bool = False
+) -> DataFrame:
     """What a model's table should hold after this run.
 
     The history is advanced, and never rebuilt. A feature table takes over the profiles that were

@@ -48,6 +48,15 @@ class Check:
         }[self.test]
 
 
+def columns_read(checks: Sequence[Check]) -> dict[str, list[str]]:
+    """The columns that the checks need, by table."""
+    columns: dict[str, set[str]] = defaultdict(set)
+    for check in checks:
+        for table in filter(None, (check.relation, check.parent)):
+            columns[table].add(check.column)
+    return {table: sorted(names) for table, names in columns.items()}
+
+
 def run_checks(checks: Sequence[Check], relation: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check with its ``failures`` and ``status``; ``relation`` gives tables by name.
 
@@ -79,7 +88,7 @@ def run_checks(checks: Sequence[Check], relation: Callable[[str], DataFrame]) ->
     declared = constant_rows(
         evidence.sparkSession,
         "number int, relation string, column_name string, test string, severity string",
-        [(n, each.relation, each.column, each.test, each.severity) for n, each in enumerate(checks)],
+        [(n, c.relation, c.column, c.test, c.severity) for n, c in enumerate(checks)],
     )
     failures = (
         "coalesce(CASE test WHEN 'unique' THEN repeated_values "

@@ -13,7 +13,7 @@ from patronlens.models.catalog import WIDE_PROFILE, Models
 from patronlens.models.rules import ORDER_FACTS
 from patronlens.operators.frames import union_all
 from patronlens.quality import custom, raw_tables, suites
-from patronlens.quality.checks import run_checks
+from patronlens.quality.checks import columns_read, run_checks
 from patronlens.session import concurrently
 from patronlens.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
 from patronlens.sources.folders import materialize
@@ -113,7 +113,9 @@ def _per_feed(
 
 
 def _core_report(models: Models, relations: Iterable[str]) -> DataFrame:
-    return run_checks(suites.declared_checks(relations, core_only=True), models.__getitem__)
+    checks = suites.declared_checks(relations, core_only=True)
+    tables = {name: models.narrowed(name, read) for name, read in columns_read(checks).items()}
+    return run_checks(checks, tables.__getitem__)
 
 
 def _compute_once(models: Models, names: list[str]) -> None:

@@ -23,9 +23,9 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
         "order_id",
         amount_due=money(f"IF({IS_VALID_ORDER}, {ORDER_NET} + tax_amount + shipping_amount, 0)"),
     )
-    transactions = read_staged(spark, data_dir, TRANSACTIONS, "order_id", "amount", "payment_status")
+    attempts = read_staged(spark, data_dir, TRANSACTIONS, "order_id", "amount", "payment_status")
     paid = summarize(
-        transactions.where(f"order_id IS NOT NULL AND {has_status('authorized')}"),
+        attempts.where(f"order_id IS NOT NULL AND {has_status('authorized')}"),
         ["order_id"],
         amount_paid=money_sum("amount"),
         payments="count(*)",

@@ -183,7 +183,8 @@ def loyalty_tier_migration(
     tier = f"coalesce(loyalty_tier, {_UNKNOWN})"
 
     def tier_at(run: int) -> str:
-        return f"coalesce(max({tier}) FILTER (WHERE first_run <= {run} AND {run} < end_run), {_ABSENT})"
+        seen = f"first_run <= {run} AND {run} < end_run"
+        return f"coalesce(max({tier}) FILTER (WHERE {seen}), {_ABSENT})"
 
     careers = summarize(
         stage_across_runs(raw, CUSTOMERS, ["loyalty_tier"], runs),

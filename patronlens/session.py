@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -18,6 +19,8 @@ SETTINGS = {
     # Many-to-one joins and graph blocks rely on adaptive execution to split hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The profile alone has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Streams accept rows of any age, so their state has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,10 +37,28 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("patronlens").config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def in_background(spark: SparkSession, threads: int = 1) -> Iterator[Callable[..., Future]]:
+    """A function that starts Spark actions beside the caller's own, in the caller's job group.
+
+    Leaving the block waits for all of them and raises the first failure.
+    """
+    futures: list[Future] = []
+    with ThreadPoolExecutor(threads) as pool:
+
+        def start(action: Callable, *arguments: object) -> Future:
+            futures.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return futures[-1]
+
+        yield start
+    for future in futures:
+        future.result()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one independent Spark action per item, so small ones do not wait for large ones."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    with in_background(spark, _CONCURRENT_JOBS) as start:
+        futures = [start(action, item) for item in items]
+    return [future.result() for future in futures]

@@ -9,18 +9,26 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return JavaClass(name, spark.sparkContext._gateway._gateway_client)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path on it."""
-    context = spark.sparkContext
-    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location) or ()
-    return sorted(matches[index].getPath().toString() for index in range(len(matches)))
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # Joined in the JVM, so that a long listing costs no more calls than a short one.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(listed.mkString("\n").split("\n"))
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:

@@ -18,21 +18,23 @@ from patronlens.sources.folders import fresh_folder, list_matching
 
 PRODUCTION = "prod"
 
-_WHOLE, _ADDED = "whole", "added"
-
 
 class Write(NamedTuple):
-    """A finished write, kept in the folder ``<number>-<kind>-<label>``."""
+    """A write, kept in the folder ``<number>-<since>-<label>``.
+
+    It takes the place of all writes from ``since`` on. That is 0 for a whole new table, and the
+    write's own number for appended rows.
+    """
 
     number: int
-    kind: str
+    since: int
     label: str
     folder: str
 
     @classmethod
     def at(cls, folder: str) -> Write:
-        number, kind, label = folder.rsplit("/", 1)[1].split("-", 2)
-        return cls(int(number), kind, label, folder)
+        number, since, label = folder.rsplit("/", 1)[1].split("-", 2)
+        return cls(int(number), int(since), label, folder)
 
 
 class Table:
@@ -47,16 +49,17 @@ class Table:
         self.path = path
         self._schema: StructType | None = None
 
-    def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        markers = list_matching(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
+    def writes(self, label: str = "*") -> list[Write]:
+        """All finished writes, or those with one label, oldest first."""
+        markers = list_matching(self.spark, f"{self.path}/[0-9]*-*-{label}/_SUCCESS")
         return [Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def current_writes(self) -> list[Write]:
-        """The writes that make up the table now: the last replacement and all appends since."""
-        writes = self.writes()
-        replaced_at = max((each.number for each in writes if each.kind == _WHOLE), default=0)
-        return [each for each in writes if each.number >= replaced_at]
+        """The writes that make up the table now. The folders of all others may be expired."""
+        current: list[Write] = []
+        for write in self.writes():
+            current = [*(each for each in current if each.number < write.since), write]
+        return current
 
     def next_number(self) -> int:
         """A number that no write has used, finished or not."""
@@ -74,9 +77,7 @@ class Table:
 
     def read_labelled(self, label: str) -> DataFrame | None:
         """The rows of the newest finished write with this label, if there is one."""
-        pattern = f"{self.path}/[0-9]*-{{{_WHOLE},{_ADDED}}}-{label}/_SUCCESS"
-        newest = list_matching(self.spark, pattern)[-1:]
-        return self.read_writes([Write.at(each.removesuffix("/_SUCCESS")) for each in newest])
+        return self.read_writes(self.writes(label)[-1:])
 
     def read_writes(self, writes: Sequence[Write]) -> DataFrame | None:
         if not writes:
@@ -84,21 +85,22 @@ class Table:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(each.folder for each in writes))
 
-    def replace(self, frame: DataFrame, label: str = "table") -> DataFrame:
-        """Make ``frame`` the whole table, and return it as stored."""
-        return self._write(frame, _WHOLE, label)
+    def replace(self, frame: DataFrame, label: str = "table", since: int = 0) -> DataFrame:
+        """Put ``frame`` in place of the table, or of its writes from ``since`` on; return it."""
+        return self._write(frame, self.next_number(), since, label)
 
     def append(self, frame: DataFrame, label: str = "rows") -> DataFrame:
         """Add rows, and return those rows as stored."""
-        return self._write(frame, _ADDED, label)
+        number = self.next_number()
+        return self._write(frame, number, number, label)
 
     def append_once(self, frame: DataFrame, label: str) -> DataFrame:
         """Add rows unless a write with this label has finished before; return that write's rows."""
         stored = self.read_labelled(label)
         return self.append(frame, label) if stored is None else stored
 
-    def _write(self, frame: DataFrame, kind: str, label: str) -> DataFrame:
-        folder = f"{self.path}/{self.next_number():08d}-{kind}-{label}"
+    def _write(self, frame: DataFrame, number: int, since: int, label: str) -> DataFrame:
+        folder = f"{self.path}/{number:08d}-{since:08d}-{label}"
         marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.parquet(folder)
         self._schema = frame.schema

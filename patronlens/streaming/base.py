@@ -13,7 +13,7 @@ from patronlens.models.staging import clean_rows
 from patronlens.sources.feeds import Feed
 from patronlens.sources.readers import stream_raw
 from patronlens.sources.store import Store
-from patronlens.streaming.tables import KeyedTable
+from patronlens.streaming.tables import Arrivals, KeyedTable
 
 
 class LiveTable(ABC):
@@ -68,6 +68,10 @@ class LiveTable(ABC):
         self.start().awaitTermination()
         return self.read()
 
+    def record(self, batch: DataFrame, batch_id: int) -> Arrivals:
+        """Keep a batch, for a table that recomputes parts of itself from what has arrived."""
+        return Arrivals.record(self.own.table("arrivals"), batch, batch_id)
+
     def raw_stream(self, feed: Feed) -> DataFrame:
         return stream_raw(self.spark, self.data_dir, feed, self.files_per_batch)
 

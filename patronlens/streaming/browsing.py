@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from patronlens.functions.dates import epoch_day, epoch_second
-from patronlens.functions.expressions import all_filled, literal
+from patronlens.functions.expressions import all_filled
 from patronlens.models.features import DEFAULT_CHANNEL, DEFAULT_OFFER
 from patronlens.models.rules import VISITOR, is_event
 from patronlens.operators.frames import derive, project, summarize, union_all
@@ -13,7 +13,6 @@ from patronlens.operators.joins import lookup
 from patronlens.sources.feeds import CLICKSTREAM
 from patronlens.sources.store import Table
 from patronlens.streaming.base import LiveTable
-from patronlens.streaming.tables import ArrivalLog
 
 
 class AbandonedCarts(LiveTable):
@@ -84,8 +83,8 @@ class Visits(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = ArrivalLog(self.own.table("arrivals"), batch, batch_id)
-        pieces = self._pieces(log.arrived)
+        log = self.record(batch, batch_id)
+        pieces = self._pieces(log.new)
         visits = summarize(pieces, self.keys, visit_end="max(until)", grew="bool_or(is_new)")
         covered = f"explode(sequence({self._slot('visit_start')}, {self._slot('visit_end')}))"
         slots = derive(visits.where("grew"), slot=covered)
@@ -100,9 +99,10 @@ class Visits(LiveTable):
         changes = summarize(
             events, [*self.keys, "visit_end"], events="count(*)", purchases="count_if(is_purchase)"
         )
-        if not log.is_first_batch:
+        if not log.all_new:
             absorbed = pieces.where("NOT is_new AND since != visit_start")
-            changes = union_all([changes, project(absorbed, "resolved_user_id", visit_start="since")])
+            gone = project(absorbed, "resolved_user_id", visit_start="since")
+            changes = union_all([changes, gone])
         self.rows.upsert(changes, deleted="visit_end IS NULL")
 
     def _pieces(self, arrived: DataFrame) -> DataFrame:
@@ -114,19 +114,15 @@ class Visits(LiveTable):
             until="max(event_timestamp)",
             is_new="true",
         )
-        stored = self.rows.read_if_written()
+        stored = self.rows.matching(arrived, ["resolved_user_id"])
         if stored is not None:
             known = project(
-                stored.join(pieces, "resolved_user_id", "left_semi"),
-                "resolved_user_id",
-                since="visit_start",
-                until="visit_end",
-                is_new="false",
+                stored, "resolved_user_id", since="visit_start", until="visit_end", is_new="false"
             )
             pieces = union_all([pieces, known])
         in_order = "PARTITION BY resolved_user_id ORDER BY since, is_new"
-        busy_until = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        continues = f"since <= {busy_until} + INTERVAL {self._IDLE_SECONDS} SECONDS"
+        earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        continues = f"since <= max(until) OVER ({earlier}) + INTERVAL {self._IDLE_SECONDS} SECONDS"
         marked = derive(pieces, opens_at=f"IF({continues}, NULL, since)")
         return derive(marked, visit_start=f"max(opens_at) OVER ({in_order})")
 
@@ -153,20 +149,16 @@ class OfferDecisions(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         carts = summarize(batch, self.keys, event_timestamp="min(event_timestamp)")
-        stored = self.rows.read_if_written()
+        stored = self.rows.matching(batch, self.keys)
         if stored is not None:
             decided = project(stored, *self.keys, decided_for="event_timestamp")
             carts = carts.join(decided, list(self.keys), "left").where(
                 "coalesce(event_timestamp < decided_for, true)"
             )
-        offers = derive(self.offers.read(), listed="true")
-        self.rows.upsert(
-            project(
-                lookup(carts, offers, "customer_id", "left"),
-                *self.keys,
-                "event_timestamp",
-                is_known="listed IS NOT NULL",
-                recommended_offer_type=f"coalesce(recommended_offer_type, {literal(DEFAULT_OFFER)})",
-                recommended_channel=f"coalesce(recommended_channel, {literal(DEFAULT_CHANNEL)})",
-            )
-        )
+        fallback = {
+            "is_known": False,
+            "recommended_offer_type": DEFAULT_OFFER,
+            "recommended_channel": DEFAULT_CHANNEL,
+        }
+        offered = lookup(carts, derive(self.offers.read(), is_known="true"), "customer_id", "left")
+        self.rows.upsert(offered.select(*self.keys, "event_timestamp", *fallback).fillna(fallback))

@@ -48,7 +48,8 @@ class PaymentFileLoads(LiveTable):
 
 
 def _hourly_totals(parts: DataFrame, **more: str) -> DataFrame:
-    counts = {name: f"coalesce(sum({name}), 0)" for name in ("files", "rows_loaded", "rows_rejected")}
+    counted = ("files", "rows_loaded", "rows_rejected")
+    counts = {name: f"coalesce(sum({name}), 0)" for name in counted}
     return summarize(
         parts, ["arrival_hour"], **counts, amount_loaded=money_sum("amount_loaded"), **more
     )

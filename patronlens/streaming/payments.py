@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.functions.dates import (
     MICROS_PER_HOUR,
+    boundaries_between,
     epoch_day,
     epoch_micros,
     epoch_second,
@@ -16,11 +17,10 @@ from patronlens.functions.expressions import all_filled
 from patronlens.models.payments import FRAUD_FLAGS, RAPID_REPEAT_SECONDS
 from patronlens.models.rules import has_status
 from patronlens.models.staging import cleaned, versions, winners
-from patronlens.operators.frames import derive, fan_out, project, summarize, union_all
+from patronlens.operators.frames import derive, project, summarize, union_all
 from patronlens.operators.running import Running, as_of_join, presence_changes
 from patronlens.sources.feeds import ORDERS, TRANSACTIONS
 from patronlens.streaming.base import LiveTable
-from patronlens.streaming.tables import ArrivalLog
 
 _WHO_AND_WHEN = ("customer_id", "transaction_date")
 
@@ -33,7 +33,7 @@ class HourlyPaymentHealth(LiveTable):
     """
 
     name = "hourly_payment_health"
-    keys = ("hour_and_country",)
+    keys = ("hour_start", "geo_country")
 
     # Fewer payments than this are too few to raise an alert.
     _LEAST_PAYMENTS = 10
@@ -60,13 +60,8 @@ class HourlyPaymentHealth(LiveTable):
             counts,
             failure_rate="failed / transactions",
             alert=f"transactions >= {self._LEAST_PAYMENTS} AND {failing}",
-            # The country may be null, which a struct can hold and a key cannot.
-            hour_and_country="struct(hour_start, geo_country)",
         )
 
-    def read(self) -> DataFrame:
-        return self.rows.read().drop(*self.keys)
-
 
 class RapidRepeatAlerts(LiveTable):
     """Payments that follow the same customer's previous one within a minute.
@@ -86,28 +81,30 @@ class RapidRepeatAlerts(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = ArrivalLog(self.own.table("arrivals"), batch, batch_id)
+        log = self.record(batch, batch_id)
 
         def all_versions(of: DataFrame) -> DataFrame:
-            return of if log.is_first_batch else log.everything.join(of, "record_id", "left_semi")
-
-        touched = all_versions(log.arrived)
-
-        def affected(alerts: DataFrame) -> DataFrame:
-            dated = derive(alerts, period=epoch_day("transaction_date"))
-            return log.near(dated, touched, "customer_id", after=1).select(alerts.columns)
+            return of if log.all_new else log.everything.join(of, "record_id", "left_semi")
 
+        touched = all_versions(log.new)
         context = all_versions(log.near(log.everything, touched, "customer_id", before=1, after=1))
         payments = project(winners(context), **cleaned(TRANSACTIONS, _WHO_AND_WHEN))
-        changes = affected(rapid_repeats(payments.where(all_filled(_WHO_AND_WHEN))))
-        stored = self.rows.read_if_written()
-        if stored is not None:
-            changes = changes.join(affected(stored).select(*self.keys), list(self.keys), "full")
+        gaps = derive(
+            _with_rapid_gaps(payments.where(all_filled(_WHO_AND_WHEN))),
+            period=epoch_day("transaction_date"),
+        )
+        verdicts = log.near(gaps, touched, "customer_id", after=1).select(gaps.columns[:-1])
+        changes = verdicts.where("gap_seconds IS NOT NULL")
+
+        judged = union_all([verdicts, project(log.new, transaction_id="record_id")])
+        earlier = self.rows.matching(judged, self.keys)
+        if earlier is not None:
+            changes = changes.join(earlier.select(*self.keys), list(self.keys), "full")
         self.rows.upsert(changes, deleted="gap_seconds IS NULL")
 
 
-def rapid_repeats(payments: DataFrame) -> DataFrame:
-    """The dated payments that are rapid repeats, with their predecessor and the gap to it.
+def _with_rapid_gaps(payments: DataFrame) -> DataFrame:
+    """Dated payments with their predecessor and the gap to it; the gap is null unless it is rapid.
 
     Payments are sorted within slots as long as the gap, never across a customer's whole history.
     The last payment of each slot is lent to the next one as its opening predecessor.
@@ -125,15 +122,15 @@ def rapid_repeats(payments: DataFrame) -> DataFrame:
         union_all([slotted, lent]),
         previous="lag(payment) OVER (PARTITION BY customer_id, slot ORDER BY payment)",
     )
-    seconds = [epoch_second(f"{each}.transaction_date") for each in ("payment", "previous")]
+    gap = boundaries_between("second", "previous.transaction_date", "payment.transaction_date")
     return project(
         paired.where("own"),
         transaction_id="payment.transaction_id",
         customer_id="customer_id",
         transaction_date="payment.transaction_date",
         previous_transaction_id="previous.transaction_id",
-        gap_seconds=" - ".join(seconds),
-    ).where(f"gap_seconds < {RAPID_REPEAT_SECONDS}")
+        gap_seconds=f"IF({gap} < {RAPID_REPEAT_SECONDS}, {gap}, NULL)",
+    )
 
 
 class SharedDeviceAlerts(LiveTable):
@@ -161,12 +158,12 @@ class SharedDeviceAlerts(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = ArrivalLog(self.own.table("arrivals"), batch, batch_id)
-        context = log.near(log.everything, log.arrived, "device_id", before=1, after=1)
+        log = self.record(batch, batch_id)
+        context = log.near(log.everything, log.new, "device_id", before=1, after=1)
         crowded = derive(self._crowded_days(context), period=f"floor(day / {self._WINDOW_DAYS})")
         self.rows.upsert(
             project(
-                log.near(crowded, log.arrived, "device_id", after=1),
+                log.near(crowded, log.new, "device_id", after=1),
                 "device_id",
                 window_end=midnight("date_from_unix_date(int(day) + 1)"),
                 customers="customers",
@@ -220,15 +217,16 @@ class OrderPaymentMatches(LiveTable):
         return derive(both, period=epoch_day("at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = ArrivalLog(self.own.table("arrivals"), batch, batch_id)
+        log = self.record(batch, batch_id)
         # With time running backwards, the hour after an order becomes a trailing window.
         rows = derive(log.everything, micros=f"-{epoch_micros('at')}")
-        orders = log.near(rows.where("transaction_id IS NULL"), log.arrived, "order_id", before=1)
+        orders = log.near(rows.where("transaction_id IS NULL"), log.new, "order_id", before=1)
         payments = log.near(
-            rows.where("transaction_id IS NOT NULL"), log.arrived, "order_id", before=1, after=1
+            rows.where("transaction_id IS NOT NULL"), log.new, "order_id", before=1, after=1
         )
+        span = MICROS_PER_HOUR + 1
         changes = [
-            presence_changes(payments, ["order_id"], "transaction_id", "micros", MICROS_PER_HOUR + 1),
+            presence_changes(payments, ["order_id"], "transaction_id", "micros", span),
             project(payments, "order_id", "micros", payment="struct(at, transaction_id)"),
         ]
         matched = as_of_join(

@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from patronlens.operators.frames import derive, project, summarize, union_all
+from patronlens.operators.frames import derive, project, summarize
 from patronlens.sources.store import Table
 
-# A table is folded into a single write once it consists of this many.
+# Once a table consists of this many writes, the newest are folded into one.
 FOLD_AFTER_WRITES = 32
 
 
+def _fold_small_writes(table: Table, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the number of folders low.
+
+    An older write is taken in only if it covers no more batches than the newer ones together. So a
+    row is rewritten a logarithmic number of times, not at every fold.
+    """
+    writes = table.current_writes()
+    if len(writes) < FOLD_AFTER_WRITES:
+        return
+    sizes = [write.number - write.since + 1 for write in writes]
+    first = len(writes) - 2
+    while first and sizes[first - 1] <= sum(sizes[first:]):
+        first -= 1
+    table.replace(merge(table.read_writes(writes[first:])), "folded", writes[first].since)
+
+
 class KeyedTable:
-    """A table with non-null keys that is updated by appending changes; the last change wins.
+    """A table that is updated by appending changes; the last change to a key wins.
 
     Appending the same changes twice is harmless, so a batch can be repeated after a failure.
     """
@@ -25,54 +41,66 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, deleted: str = "false") -> None:
         """Store at most one change per key. Rows for which ``deleted`` holds remove their key."""
-        number = self.table.next_number()
-        self.table.append(derive(changes, _deleted=deleted, _write=str(number)))
-        if number >= FOLD_AFTER_WRITES and len(self.table.current_writes()) >= FOLD_AFTER_WRITES:
-            self.table.replace(derive(self.read(), _deleted="false", _write=str(number)))
+        self.table.append(derive(changes, _deleted=deleted, _write=str(self.table.next_number())))
+        _fold_small_writes(self.table, self._last_changes)
 
     def read(self) -> DataFrame:
-        rows = self.read_if_written()
-        if rows is None:
-            raise FileNotFoundError(f"No batch has reached {self.table.path} yet")
-        return rows
-
-    def read_if_written(self) -> DataFrame | None:
         writes = self.table.current_writes()
         if not writes:
+            raise FileNotFoundError(f"No batch has reached {self.table.path} yet")
+        changes = self.table.read_writes(writes)
+        return _remaining(self._last_changes(changes) if len(writes) > 1 else changes)
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+        """The rows that agree with a wanted row in some key columns; None before the first write.
+
+        Other rows are dropped as they are scanned, before any changes are compared.
+        """
+        changes = self.table.read_if_written()
+        if changes is None:
             return None
-        # The first write holds the bulk. Filters reach its scan, and only later changes are ranked.
-        rows = self.table.read_writes(writes[:1])
-        if writes[1:]:
-            changes = self.table.read_writes(writes[1:])
-            last = summarize(changes, self.keys, _row="max_by(struct(*), _write)").select("_row.*")
-            rows = union_all([rows.join(changes, self.keys, "left_anti"), last])
-        return rows.where("NOT _deleted").drop("_deleted", "_write")
+        found = changes.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        return _remaining(self._last_changes(found))
+
+    def _last_changes(self, changes: DataFrame) -> DataFrame:
+        return summarize(changes, self.keys, _row="max_by(struct(*), _write)").select("_row.*")
+
+
+def _remaining(last_changes: DataFrame) -> DataFrame:
+    return last_changes.where("NOT _deleted").drop("_deleted", "_write")
 
 
-class ArrivalLog:
-    """Everything that a stream has received, for results that a late row can change.
+class Arrivals:
+    """A batch beside everything that its stream has received, for results that late rows change.
 
     Rows carry a whole-numbered ``period`` of event time. Results are recomputed only for the keys
     and periods around what a batch has brought, and files are sorted so that Parquet can skip
     the other periods.
     """
 
-    def __init__(self, table: Table, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch, unless an earlier attempt has done so."""
-        if len(table.current_writes()) >= FOLD_AFTER_WRITES:
-            table.replace(table.read().hint("rebalance", "period").sortWithinPartitions("period"))
-        self.arrived = table.append_once(batch.sortWithinPartitions("period"), f"batch{batch_id}")
-        self.everything = table.read()
-        self.is_first_batch = batch_id == 0
+    def __init__(self, new: DataFrame, everything: DataFrame) -> None:
+        self.new = new
+        self.everything = everything
+
+    @classmethod
+    def record(cls, log: Table, batch: DataFrame, batch_id: int) -> Arrivals:
+        """Add a batch to the log, unless an earlier attempt has done so."""
+        _fold_small_writes(
+            log, lambda rows: rows.hint("rebalance", "period").sortWithinPartitions("period")
+        )
+        new = log.append_once(batch.sortWithinPartitions("period"), f"batch{batch_id}")
+        return cls(new, log.read() if batch_id else new)
+
+    @property
+    def all_new(self) -> bool:
+        """Whether this is the first batch, for which nothing has to be looked up."""
+        return self.new is self.everything
 
     def near(
         self, rows: DataFrame, touched: DataFrame, key: str, before: int = 0, after: int = 0
     ) -> DataFrame:
-        """The rows that share a key with a touched row and lie within some periods of it.
-
-        In a first batch everything is new, so nothing has to be looked up.
-        """
-        if self.is_first_batch:
+        """The rows that share a key with a touched row and lie within some periods of it."""
+        if self.all_new:
             return rows
         spread = f"explode(sequence(period - {before}, period + {after}))"
         scope = project(touched, key, period=spread).distinct()

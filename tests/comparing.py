@@ -42,8 +42,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         return sorted(table.to_pylist(), key=lambda row: repr([row[name] for name in exact]))
 
     for got, wanted in zip(in_order(actual), in_order(expected), strict=True):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"(actual, expected) differ: {wrong} in {got}"
+        missed = {name: value for name, value in wanted.items() if not _same(got[name], value)}
+        assert not missed, f"expected {missed} in {got}"
 
 
 def _types(table: pa.Table) -> dict[str, str]:

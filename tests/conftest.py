@@ -12,7 +12,7 @@ from tests.shops import awkward_rows, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     session = create_session(
         {
             "spark.master": "local[*]",
@@ -22,7 +22,8 @@ def spark() -> SparkSession:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture

@@ -73,7 +73,8 @@ def test_validation_passes_with_warnings_and_stays_out_of_production(spark, shop
     assert validation.passed
     warned = {result.model for result in validation.results if result.status == "warned"}
     assert warned == {"stg_orders", "fct_orders"}
-    assert {path.name for path in Path(store_dir).iterdir()} == {"ci_STAGE", "ci_MART", "ci_FEATURES"}
+    schemas = {path.name for path in Path(store_dir).iterdir()}
+    assert schemas == {"ci_STAGE", "ci_MART", "ci_FEATURES"}
     with pytest.raises(ValueError, match="production"):
         build.validate(models, store, "prod")
 
@@ -90,8 +91,8 @@ def test_a_failed_model_blocks_only_what_needs_it(spark, shop, store_dir):
 
 def test_the_audit_log_keeps_earlier_runs(spark, awkward_shop, store_dir):
     build.build_audit_log(spark, awkward_shop, store_dir)
-    records = build.build_audit_log(spark, awkward_shop, store_dir)
-    assert_matches_sql(records.drop("audit_id", "created_at"), "staging_audit_records", awkward_shop)
+    records = build.build_audit_log(spark, awkward_shop, store_dir).drop("audit_id", "created_at")
+    assert_matches_sql(records, "staging_audit_records", awkward_shop)
     stored = build.audit_table(Store(spark, store_dir)).read().collect()
     assert len({record.audit_id for record in stored}) == 2 * records.count()
     assert all(record.created_at for record in stored)

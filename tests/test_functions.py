@@ -19,7 +19,8 @@ def at(moment):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    values = [None, True, -7, 1e-12, Decimal("-0.50"), date(1900, 1, 1), datetime(2025, 3, 9, 2, 30)]
+    values = [None, True, -7, 1e-12, Decimal("-0.50"), date(1900, 1, 1)]
+    values += [datetime(2025, 3, 9, 2, 30), datetime.min]
     values += ["it's", "back\\slash\\", "${spark.app.name}", "100%_\n", ""]
     assert evaluate(spark, *map(literal, values)) == values
 

@@ -52,7 +52,7 @@ def test_csv_fields_must_fit_their_columns(spark, shop):
 def test_json_objects_are_rejected_alone_and_broken_files_whole(spark, shop, store_dir):
     good = [
         {"event_id": " e1 ", "dwell_time_seconds": "-12", "extra": {"event_id": "inner"}},
-        {"event_id": "e2", "dwell_time_seconds": 99999999, "event_timestamp": "2025-07-01 06:00:00"},
+        {"event_id": "e2", "dwell_time_seconds": 99999999, "event_timestamp": str(NOW)},
         {"EVENT_ID": "e3", "dwell_time_seconds": "null", "event_timestamp": ""},
     ]
     bad = [{"dwell_time_seconds": value} for value in (123456789, 12.0, " 1", True, [1])]
@@ -63,7 +63,8 @@ def test_json_objects_are_rejected_alone_and_broken_files_whole(spark, shop, sto
     data_dir = shop(files=[delivered(f"clickstream/{n}", body) for n, body in enumerate(bodies)])
 
     rows = loading.load_clickstream_json(spark, data_dir, store_dir)
-    assert sorted(rows.select("event_id", "event_timestamp", "dwell_time_seconds").collect(), key=str) == [
+    loaded = rows.select("event_id", "event_timestamp", "dwell_time_seconds").collect()
+    assert sorted(loaded, key=str) == [
         (" e1 ", None, -12),
         ("e2", NOW, 99999999),
         (None, None, None),

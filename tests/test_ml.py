@@ -50,7 +50,8 @@ def test_clusters_are_as_tight_as_those_of_repeated_plain_kmeans(spark, request,
     assert len(found) == len(customers)
 
     points = np.array([[row[name] for name in SEGMENTATION_NORMS] for row in customers])
-    _, labels, reported = map(np.array, zip(*(found[r["customer_id"]] for r in customers), strict=True))
+    labels = np.array([found[row["customer_id"]].cluster_id for row in customers])
+    reported = np.array([found[row["customer_id"]].distance for row in customers])
     assert set(labels) == set(range(6))
     means = np.array([points[labels == each].mean(axis=0) for each in range(6)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
@@ -96,10 +97,11 @@ def test_segment_profiles_add_up(spark, sample_shop):
 def test_names_start_from_the_bounds_and_then_follow_their_customers(spark, shop, store_dir):
     table = Table(spark, store_dir)
     catalog = read_segments(spark, shop(segments=[segment(0, 60, 100, 30), segment(1, 0, 40, 90)]))
-    schema = "customer_id string, cluster_id int, customer_value_score double, churn_risk_score double"
+    scores = "customer_value_score double, churn_risk_score double"
 
     def names(as_of, *rows):
-        stored = segments.store_named_clusters(table, constant_rows(spark, schema, rows), catalog, as_of)
+        clustered = constant_rows(spark, f"customer_id string, cluster_id int, {scores}", rows)
+        stored = segments.store_named_clusters(table, clustered, catalog, as_of)
         return dict(stored.select("customer_id", "segment_id").collect())
 
     assert names(ago(days=1), ("a", 0, 45.0, 20.0), ("b", 1, 55.0, 20.0)) == {"a": 1, "b": 0}
@@ -160,7 +162,8 @@ def test_recommendations_are_the_exact_best_of_the_model(spark):
         [(product, shelf, None) for product, shelf in shelves.items()],
     )
     found = defaultdict(list)
-    for row in sorted(recommendations.recommend(pairs(bought), pairs(viewed), catalog, 4).collect()):
+    recommended = recommendations.recommend(pairs(bought), pairs(viewed), catalog, 4)
+    for row in sorted(recommended.collect()):
         assert row.product_id not in bought[row.customer_id]
         found[row.customer_id].append(row.score)
 
@@ -182,11 +185,15 @@ def test_recommendations_are_the_exact_best_of_the_model(spark):
 def test_recommendations_beat_bestsellers_on_the_held_out_month(spark, large_shop):
     known = {row["customer_id"] for row in expected_rows("stg_customers", large_shop)}
     listed = {row["product_id"] for row in expected_rows("stg_products", large_shop)}
-    orders = {row["order_id"]: row for row in expected_rows("valid_orders", large_shop)}
+    orders = {
+        row["order_id"]: row
+        for row in expected_rows("valid_orders", large_shop)
+        if row["order_date"] and row["customer_id"] in known
+    }
     earlier, later = defaultdict(set), defaultdict(set)
     for item in expected_rows("stg_order_items", large_shop):
         head = orders.get(item["order_id"])
-        if head and head["order_date"] and head["customer_id"] in known and item["product_id"] in listed:
+        if head and item["product_id"] in listed:
             period = earlier if head["order_date"] < datetime(2025, 6, 1) else later
             period[head["customer_id"]].add(item["product_id"])
 

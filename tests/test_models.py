@@ -44,7 +44,7 @@ def test_an_order_counts_once_per_line_in_the_profile_and_once_in_the_books(spar
         ],
         order_items=[line("o1", "p1"), line("o1", "p2"), line("o1", "p3"), line("o2", "p1")],
     )
-    figures = ("total_orders", "total_revenue", "discount_ratio", "return_rate", "preferred_channel")
+    figures = "total_orders total_revenue discount_ratio return_rate preferred_channel".split()
     weighted = jobs.customer_order_features(spark, data_dir).select(*figures).first()
     plain = jobs.customer_order_features_per_order(spark, data_dir).select(*figures).first()
     assert weighted == (3, 350, 3 / 5, 0, "web")
@@ -55,7 +55,7 @@ def test_fraud_flags_need_more_than_their_limit(spark, shop):
     def burst(name, gaps, start):
         times = [ago(days=start, seconds=-sum(gaps[:n])) for n in range(len(gaps) + 1)]
         return [
-            payment(f"{name}{n}", name, at, card_bin=f"00{n}", geo_country=f"x{min(n, len(gaps) - 1)}")
+            payment(f"{name}{n}", name, at, card_bin=f"00{n}", geo_country=f"x{max(n, 1)}")
             for n, at in enumerate(times)
         ]
 
@@ -71,14 +71,12 @@ def test_fraud_flags_need_more_than_their_limit(spark, shop):
 
 def test_scores_of_an_idle_and_of_an_ideal_customer(spark, shop):
     message = {"customer_id": "ideal", "sent_at": NOW, "clicked_at": NOW}
+    view = {"event_type": "product_view", "category": "home"}
     data_dir = shop(
         customers=[customer("idle"), customer("ideal")],
         orders=[order(f"o{n}", "ideal", 600) for n in range(10)],
         order_items=[line("o0", "p1", category="home", line_total=Decimal(600))],
-        clickstream=[
-            event(f"e{n}", "ideal", NOW, session_id=f"s{n}", event_type="product_view", category="home")
-            for n in range(25)
-        ],
+        clickstream=[event(f"e{n}", "ideal", NOW, session_id=f"s{n}", **view) for n in range(25)],
         campaigns=[{"campaign_response_id": f"m{n}", **message} for n in range(4)],
     )
     profile = jobs.fct_customer_value(spark, data_dir)
@@ -92,6 +90,11 @@ def test_scores_of_an_idle_and_of_an_ideal_customer(spark, shop):
     assert str(rows["ideal"].category_entropy) == "0.0"
 
 
+def test_models_can_be_queried_in_sql(spark, shop):
+    Models(spark, shop(orders=[order("o1", "a", 70)])).register_views("fct_orders")
+    assert spark.sql("SELECT sum(net_revenue) FROM fct_orders").collect() == [(70,)]
+
+
 def test_staging_reads_no_column_right_of_the_last_wanted_one(spark, empty_shop, capsys):
     read_staged(spark, empty_shop, CLICKSTREAM, "event_type").explain("formatted")
     plan = capsys.readouterr().out

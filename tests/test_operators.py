@@ -1,4 +1,4 @@
-"""The general operators against brute force, with limits set so low that their splitting is used."""
+"""The general operators against brute force, with limits so low that they have to split."""
 
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -58,8 +58,9 @@ def test_lookup_splits_a_hot_key_between_two_aggregations_by_that_key(spark, con
 @pytest.mark.parametrize("span", [1, 5, 40])
 def test_trailing_distinct_counts(spark, span):
     random, tick = Random(span), MICROS_PER_HOUR // 4
+    members = [*"uvwxyz", None]
     seen = [
-        (n, random.choice("hhhab"), random.choice([*"uvwxyz", None]), random.randint(-60, 60) * tick)
+        (n, random.choice("hhhab"), random.choice(members), random.randint(-60, 60) * tick)
         for n in range(250)
     ]
     frame = constant_rows(spark, "n int, key string, member string, micros bigint", seen)
@@ -146,7 +147,8 @@ def test_nearest_sources(spark, chain_length, block_edges):
         constant_rows(spark, "node string", [(source,) for source in sources]),
         block_edges,
     )
-    assert {row.node: (row.distance, row.source) for row in found.collect()} == search(edges, sources)
+    labels = {row.node: (row.distance, row.source) for row in found.collect()}
+    assert labels == search(edges, sources)
 
 
 def test_upsert_keeps_other_rows_and_follows_the_new_columns(spark):

@@ -37,7 +37,8 @@ def test_custom_checks_list_repeated_and_missing_records(spark):
     customers = constant_rows(spark, "customer_id string", [("a",), ("a",), ("b",)])
     segments = constant_rows(spark, "segment_id bigint", [(n,) for n in (0, 1, 1, 2, 3, 5, 9)])
     assert dict(duplicate_customers(customers).select("record_id", "value").collect()) == {"a": 2}
-    assert dict(invalid_segments(segments).select("record_id", "value").collect()) == {"1": 2, "4": 0}
+    invalid = invalid_segments(segments).select("record_id", "value")
+    assert dict(invalid.collect()) == {"1": 2, "4": 0}
 
 
 def test_the_full_report_contains_the_reports_by_layer(spark, awkward_shop):

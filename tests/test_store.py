@@ -29,7 +29,7 @@ def test_a_write_that_did_not_finish_is_not_seen(spark, store_dir):
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
         table.replace(spark.range(8).selectExpr("IF(id = 7, raise_error('lost'), id) AS id"))
-    torn = Path(store_dir, "00000009-whole-table")
+    torn = Path(store_dir, "00000009-00000000-table")
     torn.mkdir()
     # A made-up fragment of a Parquet file, as a killed job would leave it.
     (torn / "part-0.parquet").write_bytes(b"PAR1")
@@ -42,11 +42,13 @@ def test_a_keyed_table_keeps_the_last_change_across_folds(spark, store_dir, monk
     monkeypatch.setattr(tables, "FOLD_AFTER_WRITES", 3)
     table = tables.KeyedTable(Table(spark, store_dir), ["id"])
     expected = {}
-    for changes in [{1: "a", 2: "b"}, {1: None}, {3: "c"}, {1: "back", 2: None}, {3: "d"}, {3: None}]:
+    steps = [{1: "a", 2: "b"}, {1: None}, {3: "c"}, {1: "back", 2: None}, {3: "d"}, {3: None}]
+    for changes in steps:
         table.upsert(constant_rows(spark, "id int, value string", changes.items()), "value IS NULL")
         expected = {key: value for key, value in {**expected, **changes}.items() if value}
         assert dict(table.read().collect()) == expected
         assert len(table.table.current_writes()) < 3
+    assert [write.since for write in table.table.writes("folded")] == [1, 5, 1]
 
 
 def test_published_text_replaces_the_file_and_leaves_no_draft(spark, tmp_path):

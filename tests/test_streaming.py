@@ -80,7 +80,8 @@ def test_a_late_event_joins_two_visits(spark, shop, store_dir):
 def test_an_offer_is_decided_once_for_the_earliest_version_of_an_event(spark, shop, store_dir):
     def decide(*rows):
         added = [{**row, "event_type": "add_to_cart"} for row in rows]
-        return sorted(jobs.stream_offer_decisions(spark, shop(clickstream=added), store_dir).collect())
+        table = jobs.stream_offer_decisions(spark, shop(clickstream=added), store_dir)
+        return sorted(table.collect())
 
     schema = "customer_id string, recommended_offer_type string, recommended_channel string"
     offers = constant_rows(spark, schema, [("a", "winback_offer", "sms")])
@@ -94,8 +95,9 @@ def test_an_offer_is_decided_once_for_the_earliest_version_of_an_event(spark, sh
 
 def test_ingested_files_feed_the_next_stream(spark, shop, store_dir):
     record = "T1,,A,2025-07-01 05:00:00,12.50,usd,,001234,failed,,,,,,,,false"
-    jobs.stream_landing_ingest(spark, shop(files=[delivered("transactions/1", f"h\n{record}")]), store_dir)
-    jobs.stream_landing_ingest(spark, shop(), store_dir)
+    data_dir = shop(files=[delivered("transactions/1", f"header\n{record}")])
+    for _ in range(2):
+        jobs.stream_landing_ingest(spark, data_dir, store_dir)
     assert read_raw(spark, store_dir, TRANSACTIONS).select("card_bin").collect() == [("001234",)]
     current = jobs.stream_transactions_upsert(spark, store_dir, store_dir)
     assert current.select("transaction_id", "is_failed").collect() == [("t1", True)]
