@@ -11,7 +11,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # The last hour of each part of the day; the hour after the last part is night again.
-_PARTS_OF_DAY = {5: "night", 11: "morning", 17: "afternoon", 22: "evening"}
+PARTS_OF_DAY = {5: "night", 11: "morning", 17: "afternoon", 22: "evening"}
 
 
 def day_of(timestamp: str) -> str:
@@ -41,7 +41,7 @@ def is_weekend(timestamp: str) -> str:
 
 
 def time_of_day(timestamp: str) -> str:
-    return ladder(f"hour({timestamp})", "<=", _PARTS_OF_DAY, "night")
+    return ladder(f"hour({timestamp})", "<=", PARTS_OF_DAY, "night")
 
 
 def epoch_day(timestamp: str) -> str:

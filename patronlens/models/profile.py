@@ -91,13 +91,14 @@ def _sections(as_of: datetime) -> list[_Section]:
             """
             total_sessions sessions_last_30d sessions_last_7d avg_session_duration_seconds
             avg_product_views_per_session total_product_views total_searches cart_abandon_rate
-            cart_to_purchase_rate weekday_preference last_session_date days_since_last_session
+            cart_to_purchase_rate time_of_day_preference weekday_preference last_session_date
+            days_since_last_session
             """,
         ),
         _Section(
             sessions.browsing_preferences,
             {CLICKSTREAM: sessions.PREFERENCE_INPUT},
-            "preferred_device time_of_day_preference most_browsed_category",
+            "preferred_device most_browsed_category",
         ),
         _Section(
             affinity.top_categories,

@@ -6,6 +6,7 @@ favourites, but not towards the number of sessions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,12 @@ from patronlens.functions import dates
 from patronlens.functions.numbers import safe_divide
 from patronlens.models.rules import is_event
 from patronlens.operators.frames import arrange, derive, summarize
-from patronlens.operators.frequency import most_frequent
+from patronlens.operators.frequency import most_frequent, most_frequent_among
 from patronlens.operators.joins import widen
 
 ACTIVITY_INPUT = ("session_id", "customer_id", "event_timestamp", "event_type")
-PREFERENCE_INPUT = (*ACTIVITY_INPUT, "category", "device_type", "channel")
-SESSION_INPUT = (*PREFERENCE_INPUT, "dwell_time_seconds")
+PREFERENCE_INPUT = (*ACTIVITY_INPUT, "category", "device_type")
+SESSION_INPUT = (*PREFERENCE_INPUT, "channel", "dwell_time_seconds")
 
 _ROLLUP_COLUMNS = """
     customer_id session_id session_start session_end session_duration_seconds events_in_session
@@ -45,6 +46,11 @@ _EVENT_COUNTS = {
     "checkout_starts": "checkout_start",
 }
 _DWELL = {"total_dwell_seconds": "sum(dwell_time_seconds)"}
+_USUAL_TIME = most_frequent_among("time_of_day", dates.PARTS_OF_DAY.values())
+
+# A customer's preferences, each with the event column that it is drawn from.
+_PREFERENCES = {"preferred_device": "device_type", "most_browsed_category": "category"}
+_WITH_CHANNEL = {**_PREFERENCES, "preferred_channel": "channel"}
 
 # The key of a session. It has no nulls, so that per-session aggregates join without a new shuffle,
 # and starts with a hash, which sorts faster than ids that begin alike.
@@ -57,6 +63,7 @@ def _signed_in(events: DataFrame) -> DataFrame:
         _hash="xxhash64(customer_id, session_id)",
         _session="coalesce(session_id, '')",
         _has_id="session_id IS NOT NULL",
+        time_of_day=dates.time_of_day("event_timestamp"),
     )
 
 
@@ -68,6 +75,7 @@ def _session_totals(events: DataFrame, **more: str) -> DataFrame:
         session_end="max(event_timestamp)",
         session_start_hour="min(hour(event_timestamp))",
         is_weekend_session=f"bool_or({dates.is_weekend('event_timestamp')})",
+        time_of_day=_USUAL_TIME,
         events_in_session="count(*)",
         **{name: f"count_if({is_event(kind)})" for name, kind in _EVENT_COUNTS.items()},
         **more,
@@ -79,14 +87,8 @@ def _session_totals(events: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def _session_favourites(events: DataFrame) -> DataFrame:
-    usual = {
-        "device_type": "device_type",
-        "channel": "channel",
-        "top_category": "category",
-        "time_of_day": dates.time_of_day("event_timestamp"),
-    }
-    return most_frequent(_signed_in(events), _SESSION, usual)
+def _session_favourites(events: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return most_frequent(_signed_in(events), _SESSION, {name: name for name in columns})
 
 
 def _customer_totals(sessions: DataFrame, as_of: datetime, **more: str) -> DataFrame:
@@ -110,6 +112,7 @@ def _customer_totals(sessions: DataFrame, as_of: datetime, **more: str) -> DataF
         total_add_to_cart="sum(add_to_cart_events)",
         total_purchases_from_sessions="sum(purchase_events)",
         total_cart_abandons="count_if(is_cart_abandoned)",
+        time_of_day_preference=_USUAL_TIME,
         weekday_preference="IF(2 * count_if(is_weekend_session) > count(*), 'weekend', 'weekday')",
         **more,
     )
@@ -123,24 +126,26 @@ def _customer_totals(sessions: DataFrame, as_of: datetime, **more: str) -> DataF
 
 def roll_up_sessions(events: DataFrame) -> DataFrame:
     """One row per customer and session."""
-    sessions = _session_totals(events, **_DWELL).join(_session_favourites(events), _SESSION, "left")
-    return arrange(sessions, _ROLLUP_COLUMNS, session_id="IF(_has_id, _session, NULL)")
+    favourites = _session_favourites(events, _WITH_CHANNEL.values())
+    return arrange(
+        _session_totals(events, **_DWELL).join(favourites, _SESSION, "left"),
+        _ROLLUP_COLUMNS,
+        session_id="IF(_has_id, _session, NULL)",
+        top_category="category",
+    )
 
 
 def browsing_activity(events: DataFrame, as_of: datetime) -> DataFrame:
-    """How much each customer browses and how often a cart is left. Reads ``ACTIVITY_INPUT``."""
+    """How much and when each customer browses and leaves a cart. Reads ``ACTIVITY_INPUT``."""
     return _customer_totals(_session_totals(events), as_of)
 
 
-def browsing_preferences(events: DataFrame) -> DataFrame:
+def browsing_preferences(
+    events: DataFrame, preferences: Mapping[str, str] = _PREFERENCES
+) -> DataFrame:
     """What is usual in most of a customer's sessions. Reads ``PREFERENCE_INPUT``."""
-    usual = {
-        "preferred_device": "device_type",
-        "preferred_channel": "channel",
-        "time_of_day_preference": "time_of_day",
-        "most_browsed_category": "top_category",
-    }
-    return most_frequent(_session_favourites(events), ["customer_id"], usual)
+    sessions = _session_favourites(events, preferences.values())
+    return most_frequent(sessions, ["customer_id"], preferences)
 
 
 def session_features(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -150,4 +155,5 @@ def session_features(events: DataFrame, as_of: datetime) -> DataFrame:
         as_of,
         avg_dwell_seconds_per_session="avg(total_dwell_seconds)",
     )
-    return arrange(widen(activity, [browsing_preferences(events)], "customer_id"), _FEATURE_COLUMNS)
+    preferences = browsing_preferences(events, _WITH_CHANNEL)
+    return arrange(widen(activity, [preferences], "customer_id"), _FEATURE_COLUMNS)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from patronlens.functions.expressions import literal
 from patronlens.operators.frames import summarize
 
 
@@ -28,3 +29,15 @@ def most_frequent(
         for ballot, name in enumerate(values)
     }
     return summarize(tally, keys, **winners)
+
+
+def most_frequent_among(expression: str, values: Iterable[str]) -> str:
+    """SQL for the same choice where the expression always has one of a few known values.
+
+    A counter per value fits into any aggregation, so this needs no shuffle of its own.
+    """
+    tallies = (
+        f"struct(-count_if({expression} = {value}) AS votes, {value} AS value)"
+        for value in map(literal, values)
+    )
+    return f"array_min(array({', '.join(tallies)})).value"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from patronlens.functions import dates
 from patronlens.models import features, payments, views
 from patronlens.models.catalog import STAGING_VIEWS
 from patronlens.quality.checks import ERROR, WARN, Check
@@ -15,7 +16,7 @@ from patronlens.sources.feeds import FEEDS
 
 _SALES_CHANNELS = ("web", "mobile_app", "in_store")
 _DEVICES = ("mobile", "desktop", "tablet")
-_PARTS_OF_DAY = ("morning", "afternoon", "evening", "night")
+_PARTS_OF_DAY = tuple(dates.PARTS_OF_DAY.values())
 _MESSAGE_TYPES = ("email", "push", "sms", "display", "paid_social")
 
 # The values expected in a column of this name, in whichever table.
