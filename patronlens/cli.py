@@ -25,6 +25,7 @@ from patronlens.session import create_session
 from patronlens.sources.readers import SEGMENT_TABLE, read_landing_folders, read_segments_csv
 from patronlens.sources.store import PRODUCTION, Store
 from patronlens.streaming import jobs as stream_jobs
+from patronlens.streaming.base import LiveTable
 
 _JOB_MODULES = (
     *(loading, build, publishing, model_jobs, quality_jobs, metric_jobs),
@@ -47,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if _is_job(job) and job.__module__ == module.__name__
 }
+LIVE_TABLES = {table.name: table for table in LiveTable.__subclasses__()}
 
 
 def _session() -> SparkSession:
@@ -100,6 +102,16 @@ def _validate(arguments: argparse.Namespace) -> int:
     return 0 if validation.passed else 1
 
 
+def _follow(arguments: argparse.Namespace) -> int:
+    """Keep a live table up to date until the process is stopped."""
+    table = LIVE_TABLES[arguments.table](
+        _session(), arguments.input, arguments.store_dir, arguments.files_per_batch
+    )
+    table.prepare(arguments.as_of or wall_clock())
+    table.start(arguments.interval).awaitTermination()
+    return 0
+
+
 def _metrics(arguments: argparse.Namespace) -> int:
     """Answer a metric query from the profile that the daily build has stored."""
     vocabulary = SEMANTIC_VIEW if arguments.view else SEMANTIC_LAYER
@@ -131,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_list)
-    run, load, validate, metrics = map(command, (_run, _load, _validate, _metrics))
+    run, load, validate, follow, metrics = map(command, (_run, _load, _validate, _follow, _metrics))
 
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--environment", help="prod, or a prefix for all schemas")
@@ -143,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
 
     validate.add_argument("--environment", default="ci", help="a prefix for all schemas")
 
+    follow.add_argument("table", choices=LIVE_TABLES)
+    follow.add_argument("--interval", default="1 minute", help="the time between batches")
+    follow.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+
     metrics.add_argument("metrics", nargs="+")
     metrics.add_argument("--by", nargs="+", default=[], help="dimensions to group by")
     metrics.add_argument("--where", default="true", help="a SQL condition on profile columns")
@@ -150,10 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--view", action="store_true", help="use the semantic view's names")
     metrics.add_argument("--environment", default=PRODUCTION)
 
-    for each in (run, load, validate, metrics):
-        needed = each in (load, metrics)
+    for each in (run, load, validate, follow, metrics):
+        needed = each in (load, follow, metrics)
         each.add_argument("--store", dest="store_dir", required=needed, help="the output folder")
-    for each in (run, validate):
+    for each in (run, validate, follow):
         each.add_argument("--input", required=True, help="the folder of raw tables")
         each.add_argument("--as-of", type=datetime.fromisoformat, help="default: now, in UTC")
     for each in (run, metrics):

@@ -27,6 +27,11 @@ def month_start(as_of: datetime, months_back: int = 0) -> datetime:
     return as_of.replace(year=year, month=month + 1, day=1)
 
 
+def run_label(as_of: datetime) -> str:
+    """The label under which a run stores its tables. Later runs sort higher."""
+    return f"{as_of:%Y%m%dT%H%M%S}"
+
+
 @dataclass(frozen=True)
 class RunSeries:
     """Evenly spaced past runs, numbered from 0, for reports that replay history."""

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronlens.models.catalog import read_staged
 from patronlens.models.rules import has_status
-from patronlens.models.staging import read_staged
 from patronlens.operators.frames import derive, project, summarize
 from patronlens.operators.graphs import connected_components, nearest_sources
 from patronlens.operators.joins import lookup

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.models.staging import read_staged
+from patronlens.models.catalog import read_staged
 from patronlens.operators.frames import derive, fan_out, project, summarize, union_all
 from patronlens.operators.graphs import connected_components
 from patronlens.operators.joins import lookup

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.clock import DEFAULT_AS_OF
+from patronlens.clock import DEFAULT_AS_OF, run_label
 from patronlens.models import affinity, features, marts, orders, payments, sessions, views
 from patronlens.models.calendar import time_spine
 from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile
 from patronlens.models.staging import loaded_by, stage
+from patronlens.operators.frames import arrange
 from patronlens.sources.feeds import (
     CAMPAIGNS,
     CLICKSTREAM,
@@ -25,6 +26,7 @@ from patronlens.sources.feeds import (
 )
 from patronlens.sources.folders import materialize
 from patronlens.sources.readers import SEGMENT_TABLE, read_raw, read_segments
+from patronlens.sources.store import Table
 
 STAGING_VIEWS = {
     CUSTOMERS: "stg_customers",
@@ -48,6 +50,9 @@ class Models:
 
     It is computed from the raw tables, except where a model that it needs has been put into
     ``stored``. With ``replay`` the models see only what had been loaded by ``as_of``.
+
+    ``data_dir`` may also be the ``STAGE`` folder of a build. Then nothing is staged again, and the
+    profile is taken from there too if it was built for the same run time.
     """
 
     def __init__(
@@ -82,23 +87,34 @@ class Models:
         rows = read_raw(self.spark, self.data_dir, feed)
         return loaded_by(rows, self.as_of) if self.replay else rows
 
-    def staged(self, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    def staged(self, feed: Feed, columns: Collection[str]) -> DataFrame:
         """The id and some staged columns of a feed."""
-        view = self.stored.get(STAGING_VIEWS[feed])
+        view = self._built(STAGING_VIEWS[feed])
         if view is None:
             return stage(self.raw(feed), feed, columns)
-        return view.selectExpr(*dict.fromkeys([feed.key, *columns]))
+        return arrange(view, [feed.key, *columns], **views.SHORTER_NAMES)
 
     def profile(self, columns: Sequence[str], reused: bool = False) -> DataFrame:
         """Some columns of the unified profile; computed right away if they will be ``reused``."""
-        if WIDE_PROFILE in self.stored:
-            return self.stored[WIDE_PROFILE].selectExpr(*columns)
+        built = self._built(WIDE_PROFILE, run_label(self.as_of))
+        if built is not None:
+            return arrange(built, columns)
         profile = build_profile(self["dim_customers"], self.staged, self.as_of, columns)
         return materialize(profile) if reused else profile
 
+    def _built(self, name: str, label: str = "*") -> DataFrame | None:
+        if name in self.stored or self.replay:
+            return self.stored.get(name)
+        return Table(self.spark, f"{self.data_dir}/{name}").read_labelled(label)
+
+
+def read_staged(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
+    """The id and some staged columns of one feed of the input folder."""
+    return Models(spark, data_dir).staged(feed, columns)
+
 
 def _whole(models: Models, feed: Feed) -> DataFrame:
-    return stage(models.raw(feed), feed)
+    return models.staged(feed, feed.fields)
 
 
 def _payment_behaviour(models: Models, columns: Sequence[str]) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clock import DEFAULT_AS_OF
 from patronlens.models import campaigns, orders, payments, sessions
-from patronlens.models.catalog import Models
+from patronlens.models.catalog import Models, read_staged
 from patronlens.models.rules import ORDER_FACTS
 from patronlens.models.scores import SCORECARDS
-from patronlens.models.staging import read_staged
 from patronlens.sources.feeds import CAMPAIGNS, CLICKSTREAM, ORDERS, TRANSACTIONS
 
 

@@ -8,17 +8,16 @@ required column is dropped, and no older version steps in.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from patronlens.clock import RunSeries
 from patronlens.functions.expressions import all_filled, literal
 from patronlens.functions.text import lower_case
 from patronlens.operators.frames import derive, project, summarize_sorted
 from patronlens.sources.feeds import Feed
-from patronlens.sources.readers import read_raw
 
 
 def version_of(feed: Feed, columns: Iterable[str]) -> str:
@@ -59,18 +58,12 @@ def cleaned(feed: Feed, columns: Iterable[str]) -> dict[str, str]:
     return {**values, feed.key: "record_id"}
 
 
-def stage(raw: DataFrame, feed: Feed, columns: Sequence[str] | None = None) -> DataFrame:
-    """One cleaned row per complete record, with its id and the wanted columns (default: all)."""
-    columns = list(feed.fields) if columns is None else columns
+def stage(raw: DataFrame, feed: Feed, columns: Collection[str]) -> DataFrame:
+    """One cleaned row per complete record, with its id and the wanted columns."""
     complete = winners(versions(raw, feed, columns)).where(is_complete(feed))
     return project(complete, **cleaned(feed, columns))
 
 
-def read_staged(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
-    """Stage a feed of the input folder, with its id and the named columns (default: all)."""
-    return stage(read_raw(spark, data_dir, feed), feed, columns or None)
-
-
 def clean_rows(raw: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     """Clean every version as it is, without choosing a winner."""
     return project(raw, **{name: feed.fields[name].staged(name) for name in columns})

@@ -28,6 +28,11 @@ PRICE_BAND_RANKS = {"luxury": 4, "premium": 3, "mid": 2, "budget": 1}
 RESPONSES = ("converted", "clicked", "opened", "unsubscribed")
 NO_RESPONSE = "sent_only"
 
+# The staged columns that a view publishes under another name.
+SHORTER_NAMES = {
+    f"shipping_address_{part}": f"shipping_{part}" for part in ("city", "state", "country")
+}
+
 _CUSTOMER_COLUMNS = """
     customer_id first_name last_name email phone date_of_birth age_years age_band gender
     signup_date tenure_days tenure_band acquisition_channel loyalty_tier loyalty_tier_rank region
@@ -98,7 +103,7 @@ def order_view(orders: DataFrame) -> DataFrame:
         orders,
         _ORDER_COLUMNS,
         **_calendar("order", "order_date"),
-        **{f"shipping_{part}": f"shipping_address_{part}" for part in ("city", "state", "country")},
+        **{short: staged for staged, short in SHORTER_NAMES.items()},
         order_date_day=dates.midnight("order_date"),
         net_revenue=rules.ORDER_NET,
         is_discounted=rules.IS_DISCOUNTED,

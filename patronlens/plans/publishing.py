@@ -8,11 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.clock import DEFAULT_AS_OF, RunSeries, month_start
+from patronlens.clock import DEFAULT_AS_OF, RunSeries, month_start, run_label
 from patronlens.functions.dates import days_until
 from patronlens.functions.expressions import literal
 from patronlens.models import features
-from patronlens.models.catalog import Models
+from patronlens.models.catalog import WIDE_PROFILE, Models
 from patronlens.models.history import advance_history, replay_history
 from patronlens.models.rules import IS_VALID_ORDER, NEVER_DAYS, has_status
 from patronlens.operators.frames import project, summarize
@@ -36,8 +36,8 @@ _log = logging.getLogger(__name__)
 
 def layer_of(model: str) -> str:
     """The layer of the store in which a model is kept."""
-    layers = {"stg": "STAGE", "customer": "STAGE", "feat": "FEATURES", "snap": "CORE"}
-    return layers.get(model.split("_")[0], "MART")
+    layers = {"stg": "STAGE", "feat": "FEATURES", "snap": "CORE"}
+    return "STAGE" if model == WIDE_PROFILE else layers.get(model.split("_")[0], "MART")
 
 
 def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
@@ -226,10 +226,6 @@ def refresh_payment_rates(
     return upsert(stored, rows.drop("last_load"), "customer_id")
 
 
-def run_label(as_of: datetime) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}"
-
-
 def _open_runs(table: Table, as_of: datetime, months_back: int) -> list[datetime]:
     """Those of the earlier month starts and ``as_of`` that lie after the table's last run."""
     runs = [*(month_start(as_of, back) for back in range(months_back, 0, -1)), as_of]

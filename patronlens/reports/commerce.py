@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from patronlens.functions.dates import month_of
 from patronlens.functions.expressions import first_match
 from patronlens.functions.numbers import money, money_sum, share_of_positive
+from patronlens.models.catalog import read_staged
 from patronlens.models.orders import purchased_lines
 from patronlens.models.rules import IS_VALID_ORDER, LINE_NET, ORDER_FACTS, ORDER_NET, has_status
-from patronlens.models.staging import read_staged
 from patronlens.operators.baskets import top_companions
 from patronlens.operators.frames import arrange, derive, project, summarize
 from patronlens.operators.joins import lookup

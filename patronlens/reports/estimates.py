@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.dates import day_of
 from patronlens.functions.expressions import literal
+from patronlens.models.catalog import read_staged
 from patronlens.models.rules import IS_VALID_ORDER, ORDER_FACTS, ORDER_NET, VISITOR, is_event
-from patronlens.models.staging import read_staged
 from patronlens.operators.frames import derive, project, summarize
 from patronlens.operators.joins import lookup
 from patronlens.sources.feeds import CLICKSTREAM, CUSTOMERS, ORDERS

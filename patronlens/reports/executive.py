@@ -12,7 +12,7 @@ from patronlens.functions.expressions import literal
 from patronlens.functions.numbers import comparable, money_sum, ratio
 from patronlens.functions.text import lower_case
 from patronlens.models import sessions
-from patronlens.models.catalog import Models
+from patronlens.models.catalog import Models, read_staged
 from patronlens.models.orders import WEIGHTED_NET
 from patronlens.models.rules import (
     IS_DATED_VALID_ORDER,
@@ -22,13 +22,7 @@ from patronlens.models.rules import (
     ORDER_NET,
 )
 from patronlens.models.scores import SCORECARDS, score
-from patronlens.models.staging import (
-    at_each_run,
-    is_complete,
-    read_staged,
-    stage_across_runs,
-    versions,
-)
+from patronlens.models.staging import at_each_run, is_complete, stage_across_runs, versions
 from patronlens.operators.frames import derive, fan_out, project, summarize
 from patronlens.operators.running import Running, as_of_join, exact_median
 from patronlens.sources.feeds import CAMPAIGNS, CLICKSTREAM, CUSTOMERS, ORDER_ITEMS, ORDERS, Feed

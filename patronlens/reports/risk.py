@@ -13,7 +13,7 @@ from patronlens.clock import DEFAULT_AS_OF
 from patronlens.functions.dates import MICROS_PER_DAY, day_of, epoch_micros, epoch_second
 from patronlens.functions.expressions import count_true, literal
 from patronlens.functions.numbers import money, money_sum, ratio
-from patronlens.models.catalog import Models
+from patronlens.models.catalog import Models, read_staged
 from patronlens.models.payments import (
     FRAUD_FLAGS,
     PAYMENT_INPUT,
@@ -22,7 +22,6 @@ from patronlens.models.payments import (
     payment_behaviour,
 )
 from patronlens.models.rules import IS_HIGH_VALUE_PAYMENT, IS_NIGHT_PAYMENT, has_status
-from patronlens.models.staging import read_staged
 from patronlens.operators.frames import derive, fan_out, project, summarize, union_all
 from patronlens.operators.running import Running, as_of_join, presence_changes
 from patronlens.sources.feeds import CUSTOMERS, TRANSACTIONS

@@ -7,6 +7,7 @@ is ever overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from patronlens.sources.folders import fresh_folder, list_matching
 
 PRODUCTION = "prod"
 
+_log = logging.getLogger(__name__)
+
 
 class Write(NamedTuple):
     """A write, kept in the folder ``<number>-<since>-<label>``.
@@ -117,7 +120,10 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Store:
         """The store at ``path``, or a new, empty one in the session's shared folder."""
-        return cls(spark, path.rstrip("/") if path else fresh_folder(spark, "store"))
+        if not path:
+            path = fresh_folder(spark, "store")
+            _log.info("No store was named; writing to %s", path)
+        return cls(spark, path.rstrip("/"))
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")

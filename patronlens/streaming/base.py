@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,9 @@ class LiveTable(ABC):
     def changes(self) -> DataFrame:
         """The stream whose batches are handed to :meth:`apply`."""
 
+    def prepare(self, as_of: datetime) -> None:
+        """Build whatever the table needs before its first batch. Most need nothing."""
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch. It must be safe to repeat."""
         self.rows.upsert(batch)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from patronlens.functions.dates import epoch_day, epoch_second
 from patronlens.functions.expressions import all_filled
-from patronlens.models.features import DEFAULT_CHANNEL, DEFAULT_OFFER
+from patronlens.models.catalog import Models
+from patronlens.models.features import DEFAULT_CHANNEL, DEFAULT_OFFER, RECOMMENDATIONS
 from patronlens.models.rules import VISITOR, is_event
 from patronlens.operators.frames import derive, project, summarize, union_all
 from patronlens.operators.joins import lookup
+from patronlens.reports.marketing import activation_rows
 from patronlens.sources.feeds import CLICKSTREAM
 from patronlens.sources.store import Table
 from patronlens.streaming.base import LiveTable
@@ -141,6 +145,15 @@ class OfferDecisions(LiveTable):
         """One row of recommendations per customer. Each batch reads the newest version."""
         return self.own.table("offers")
 
+    def refresh_offers(self, as_of: datetime) -> None:
+        """Build the offers from the whole input. Decisions that have been made stay as they are."""
+        rows = activation_rows(Models(self.spark, self.data_dir, as_of))
+        self.offers.replace(rows.select("customer_id", *RECOMMENDATIONS))
+
+    def prepare(self, as_of: datetime) -> None:
+        if not self.offers.writes():
+            self.refresh_offers(as_of)
+
     def changes(self) -> DataFrame:
         events = self.clean_stream(CLICKSTREAM, "customer_id", "event_timestamp", "event_type")
         return events.where(

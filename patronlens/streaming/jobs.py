@@ -11,8 +11,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clock import DEFAULT_AS_OF
-from patronlens.models.catalog import Models
-from patronlens.reports.marketing import activation_rows
 from patronlens.streaming.browsing import AbandonedCarts, OfferDecisions, Visits
 from patronlens.streaming.ingest import CurrentPayments, PaymentFileLoads
 from patronlens.streaming.payments import (
@@ -87,9 +85,5 @@ def stream_offer_decisions(
 ) -> DataFrame:
     """An offer and a channel for each add-to-cart event. The offers are built on the first call."""
     decisions = OfferDecisions(spark, data_dir, store_dir)
-    if not decisions.offers.writes():
-        offers = activation_rows(Models(spark, data_dir, as_of))
-        decisions.offers.replace(
-            offers.select("customer_id", "recommended_offer_type", "recommended_channel")
-        )
+    decisions.prepare(as_of)
     return decisions.catch_up()

@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }
     )

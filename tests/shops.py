@@ -48,8 +48,10 @@ def write_shop(folder: Path, **rows: list[dict]) -> str:
             target.mkdir(parents=True, exist_ok=True)
             columns = (column.split() for column in ddl.split(", "))
             schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-            part = target / f"part-{len(list(target.iterdir()))}.parquet"
-            pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), part)
+            # A running stream must not see the file before it is complete.
+            draft = target / "_draft"
+            pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), draft)
+            draft.rename(target / f"part-{len(list(target.iterdir()))}.parquet")
     return str(folder)
 
 

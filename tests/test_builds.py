@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from patronlens.cli import JOBS
+from patronlens.clock import run_label
 from patronlens.models import features
 from patronlens.models.catalog import Models
 from patronlens.plans import build, publishing
@@ -67,6 +69,20 @@ def test_a_stopped_daily_build_resumes_and_the_next_day_builds_on_it(
     }
 
 
+def test_jobs_can_start_from_what_a_build_has_staged(spark, awkward_shop, store_dir):
+    build.daily_build(spark, awkward_shop, store_dir)
+    staged = f"{store_dir}/STAGE"
+    for name in ("headline_metrics", "conversion_funnel", "fct_orders"):
+        assert_matches_sql(JOBS[name](spark, staged), name, awkward_shop)
+
+    def tables_read(as_of):
+        profile = Models(spark, staged, as_of).profile(["risk_tier"])
+        return {path.split("/")[-3] for path in profile.inputFiles()}
+
+    assert tables_read(NOW) == {"customer_profile"}
+    assert tables_read(TOMORROW) == {"stg_customers", "stg_transactions"}
+
+
 def test_validation_passes_with_warnings_and_stays_out_of_production(spark, shop, store_dir):
     models, store = Models(spark, shop(**tidy_rows())), Store(spark, store_dir)
     validation = build.validate(models, store)
@@ -132,7 +148,7 @@ def test_a_series_of_runs_can_be_stopped_and_repeated(
     replace = Table.replace
 
     def stopping(table, frame, label):
-        if label == publishing.run_label(NOW):
+        if label == run_label(NOW):
             assert not table.read().isEmpty()
             raise InterruptedError
         return replace(table, frame, label)

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
-from patronlens.cli import JOBS, main
-from tests.shops import customer
+from patronlens.cli import JOBS, LIVE_TABLES, main
+from tests.shops import NOW, customer, payment
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -27,6 +28,23 @@ def test_a_failed_validation_fails_the_command(spark, shop, store_dir, capsys):
     assert "failed   ci_STAGE.stg_customers" in capsys.readouterr().out
 
 
+def test_a_followed_table_picks_up_files_while_it_runs(spark, shop, store_dir, monkeypatch):
+    def deliver_and_stop(query):
+        query.processAllAvailable()
+        shop(transactions=[payment("t2", "a", NOW)])
+        # The first wait may end on a listing that was made just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_and_stop)
+    data_dir = shop(transactions=[payment("t1", "a", NOW)])
+    table = LIVE_TABLES["current_payments"](spark, data_dir, store_dir)
+    places = ["--input", data_dir, "--store", store_dir]
+    assert main(["follow", table.name, *places, "--interval", "1 second"]) == 0
+    assert {row.transaction_id for row in table.read().collect()} == {"t1", "t2"}
+
+
 def test_from_delivered_files_to_a_metric(spark, tmp_path, store_dir):
     # The customer and the order are made up for the test.
     files = {

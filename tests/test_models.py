@@ -5,8 +5,7 @@ from decimal import Decimal
 import pytest
 
 from patronlens.models import jobs
-from patronlens.models.catalog import Models
-from patronlens.models.staging import read_staged
+from patronlens.models.catalog import Models, read_staged
 from patronlens.sources.feeds import CLICKSTREAM, CUSTOMERS
 from tests.shops import NOW, ago, customer, event, line, order, payment
 
