@@ -20,11 +20,22 @@ from patronlens.operators.merge import newer_than_stored, upsert
 from patronlens.quality.checks import Check, DataQualityError, run_checks
 from patronlens.quality.suites import FEATURE_TABLES
 from patronlens.sources.feeds import CUSTOMERS, ORDERS, TRANSACTIONS
-from patronlens.sources.readers import read_raw
+from patronlens.sources.folders import materialize
+from patronlens.sources.readers import SEGMENT_TABLE, read_raw
 from patronlens.sources.store import PRODUCTION, Store, Table
 
 HISTORY = "snap_customer_profile"
 
+# Files of these tables are written in time order, so that a filter on recent days skips the rest.
+_TIME_ORDER = {
+    "stg_orders": "order_date",
+    "fct_orders": "order_date",
+    "stg_transactions": "transaction_date",
+    "fct_transactions": "transaction_date",
+    "stg_events": "event_timestamp",
+    "fct_campaigns": "sent_at",
+}
+
 # The columns and tests without which a table is not published on its own.
 _GATES = {
     "dim_customers": (("customer_id", "customer_sk"), ("unique", "not_null")),
@@ -36,8 +47,9 @@ _log = logging.getLogger(__name__)
 
 def layer_of(model: str) -> str:
     """The layer of the store in which a model is kept."""
-    layers = {"stg": "STAGE", "feat": "FEATURES", "snap": "CORE"}
-    return "STAGE" if model == WIDE_PROFILE else layers.get(model.split("_")[0], "MART")
+    if model in (WIDE_PROFILE, SEGMENT_TABLE):
+        return "STAGE"
+    return {"stg": "STAGE", "feat": "FEATURES", "snap": "CORE"}.get(model.split("_")[0], "MART")
 
 
 def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
@@ -55,6 +67,8 @@ def next_contents(
     if model == HISTORY:
         return advance_history(table.read_if_written(), models["stg_customers"], models.as_of)
     rows = models[model]
+    if model in _TIME_ORDER:
+        return rows.sortWithinPartitions(_TIME_ORDER[model])
     stored = table.read_if_written() if model in FEATURE_TABLES and not full_refresh else None
     if stored is None or stored.isEmpty():
         return rows
@@ -175,11 +189,12 @@ def feat_segmentation_refresh(
         customers = (
             models["stg_customers"]
             .where("is_active")
+            .select("customer_id", "loyalty_tier_rank")
             .join(buying, "customer_id", "left")
             .fillna({"total_orders": 0, "recency_days": NEVER_DAYS})
         )
         rows = project(
-            features.scale_features(customers, scaled),
+            features.scale_features(materialize(customers), scaled),
             *buying.columns,
             *scaled,
             loyalty_norm=features.LOYALTY_NORM,

@@ -168,6 +168,34 @@ def acquisition_channel_performance(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue to date per buyer, by month of first order and months since then.
+
+    Every valid, dated order counts once. A month in which a cohort bought nothing has no row.
+    Orders are summed per customer and month first, so the windows hold a row per month.
+    """
+    orders = read_staged(spark, data_dir, ORDERS, *ORDER_FACTS).where(IS_DATED_VALID_ORDER)
+    monthly = summarize(
+        derive(orders, month=month_of("order_date")),
+        ["customer_id", "month"],
+        net=f"sum({ORDER_NET})",
+    )
+    placed = derive(monthly, cohort="min(month) OVER (PARTITION BY customer_id)")
+    cells = summarize(
+        derive(placed, months_since_first="int(months_between(month, cohort))"),
+        ["cohort", "months_since_first"],
+        buyers="count(*)",
+        net_revenue=money_sum("net"),
+    )
+    so_far = "OVER (PARTITION BY cohort ORDER BY months_since_first)"
+    cohort_size = f"first(buyers) {so_far}"
+    return derive(
+        cells,
+        retention=f"buyers / {cohort_size}",
+        lifetime_value=ratio(f"sum(net_revenue) {so_far}", cohort_size),
+    )
+
+
 def loyalty_tier_migration(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, months: int = 12
 ) -> DataFrame:

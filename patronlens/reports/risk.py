@@ -105,6 +105,43 @@ def fraud_signal_overlap(
     return derive(fan_out(counts, ["everyone"], rows), lift=lift).drop("everyone")
 
 
+def device_risk_patterns(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """How the last 30 days' payments fared, by the number of customers who share their device.
+
+    It shows from how many customers on a device becomes a risk, and so whether the flag's limit is
+    well chosen. Devices are grouped in doubling bands: 1, 2 to 3, 4 to 7 and so on.
+    """
+    columns = ("customer_id", "transaction_date", "amount", "payment_status", "device_id")
+    recent = read_staged(spark, data_dir, TRANSACTIONS, *columns).where(
+        f"device_id IS NOT NULL AND {is_recent_payment(30, as_of)}"
+    )
+    outcomes = {
+        "failure_rate": has_status("failed"),
+        "chargeback_rate": has_status("chargeback"),
+        "night_rate": IS_NIGHT_PAYMENT,
+    }
+    devices = summarize(
+        recent,
+        ["device_id"],
+        customers="count(DISTINCT customer_id)",
+        attempts="count(*)",
+        amount="sum(amount)",
+        **{f"{name}_hits": f"count_if({condition})" for name, condition in outcomes.items()},
+    )
+    return summarize(
+        derive(devices, fewest_customers="shiftleft(1L, length(bin(customers)) - 1)"),
+        ["fewest_customers"],
+        most_customers="2 * fewest_customers - 1",
+        devices="count(*)",
+        flagged_devices=f"count_if({FRAUD_FLAGS['high_risk_device_flag'].exceeded('customers')})",
+        payments="sum(attempts)",
+        amount=money_sum("amount"),
+        **{name: f"sum({name}_hits) / sum(attempts)" for name in outcomes},
+    )
+
+
 def chargeback_trend(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 365
 ) -> DataFrame:

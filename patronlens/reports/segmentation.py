@@ -14,7 +14,7 @@ from patronlens.functions.numbers import comparable, money, money_sum
 from patronlens.models.catalog import Models
 from patronlens.operators.frames import arrange, derive, fan_out, summarize
 from patronlens.operators.running import cumulative_counts
-from patronlens.sources.readers import read_segments
+from patronlens.sources.readers import SEGMENT_TABLE
 
 _GRADES = 5
 _GRADED = {
@@ -27,16 +27,42 @@ _GRADED = {
 def segment_assignment(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Put each active customer into the lowest-numbered segment whose score bounds fit.
+    """Put each active customer into the lowest-numbered segment whose score bounds fit."""
+    return _assign_segments(Models(spark, data_dir, as_of))
+
+
+def segment_distribution(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The customers and revenue in each marketing segment, and in the gaps between them.
+
+    Active customers who fit no segment form the row without one. ``contested`` counts those who
+    fit a later segment too, which shows where the hand-kept bounds overlap.
+    """
+    segments = summarize(
+        _assign_segments(Models(spark, data_dir, as_of), "total_revenue"),
+        ["segment_id", "segment_name"],
+        customers="count(*)",
+        contested="count_if(matching_segments > 1)",
+        total_revenue=money_sum("total_revenue"),
+        avg_customer_value_score="avg(customer_value_score)",
+        avg_churn_risk_score="avg(churn_risk_score)",
+    )
+    # The window sees one row per segment.
+    return derive(segments, customer_share="customers / sum(customers) OVER ()")
+
+
+def _assign_segments(models: Models, *more: str) -> DataFrame:
+    """Active customers with their scores, ``more`` profile columns and their segment.
 
     Bounds are whole numbers, so all that matters about a score is its cell: the whole number that
     it equals, or the two that it lies between. The segments are resolved once for every pair of
     cells, which turns a range join into a lookup in a table of at most 201 by 201 rows.
     """
     scores = {"value_cell": "customer_value_score", "churn_cell": "churn_risk_score"}
-    profile = Models(spark, data_dir, as_of).profile(["customer_id", "is_active", *scores.values()])
+    copied = ["customer_id", *scores.values(), *more]
     customers = derive(
-        profile.where("is_active"),
+        models.profile([*copied, "is_active"]).where("is_active"),
         **{
             cell: f"int(floor({comparable(score)}) + ceil({comparable(score)}))"
             for cell, score in scores.items()
@@ -47,7 +73,7 @@ def segment_assignment(
         return f"explode(filter(sequence(0, 200), cell -> cell / 2 BETWEEN {lowest} AND {highest}))"
 
     covered = derive(
-        read_segments(spark, data_dir),
+        models[SEGMENT_TABLE],
         value_cell=cells("value_score_min", "value_score_max"),
         churn_cell=cells("0", "churn_risk_max"),
         channels="split(activation_channels, '[|]')",
@@ -58,7 +84,7 @@ def segment_assignment(
     )
     return arrange(
         customers.join(F.broadcast(grid), list(scores), "left"),
-        ["customer_id", *scores.values(), "matching_segments", *described],
+        [*copied, "matching_segments", *described],
         matching_segments="coalesce(fitting, 0)",
         **{name: f"first.{name}" for name in described},
     )

@@ -72,7 +72,7 @@ def test_a_stopped_daily_build_resumes_and_the_next_day_builds_on_it(
 def test_jobs_can_start_from_what_a_build_has_staged(spark, awkward_shop, store_dir):
     build.daily_build(spark, awkward_shop, store_dir)
     staged = f"{store_dir}/STAGE"
-    for name in ("headline_metrics", "conversion_funnel", "fct_orders"):
+    for name in ("headline_metrics", "conversion_funnel", "fct_orders", "segment_assignment"):
         assert_matches_sql(JOBS[name](spark, staged), name, awkward_shop)
 
     def tables_read(as_of):
