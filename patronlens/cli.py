@@ -179,5 +179,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status."""
     arguments = _parser().parse_args(argv)
     return arguments.action(arguments)

@@ -41,6 +41,7 @@ def is_weekend(timestamp: str) -> str:
 
 
 def time_of_day(timestamp: str) -> str:
+    """Morning from 6, afternoon from 12, evening from 18 and night from 23 o'clock."""
     return ladder(f"hour({timestamp})", "<=", PARTS_OF_DAY, "night")
 
 
@@ -53,6 +54,7 @@ def epoch_hour(timestamp: str) -> str:
 
 
 def epoch_second(timestamp: str) -> str:
+    """Seconds since 1970, rounded down."""
     return f"CAST(floor({_exact_seconds(timestamp)}) AS BIGINT)"
 
 

@@ -18,6 +18,7 @@ WITH figures AS (
 SELECT dimension, label, metric, round(round(exact * scale, 6)) / scale AS value
 FROM (
   SELECT *, CASE WHEN metric LIKE '%rate' THEN 1000
-    WHEN metric LIKE '%score' OR metric IN ('avg_recency_days', 'revenue_per_active_customer') THEN 10
+    WHEN metric LIKE '%score'
+      OR metric IN ('avg_recency_days', 'revenue_per_active_customer') THEN 10
     ELSE 1 END AS scale
   FROM figures UNPIVOT INCLUDE NULLS (exact FOR metric IN (COLUMNS(* EXCLUDE (dimension, label)))))

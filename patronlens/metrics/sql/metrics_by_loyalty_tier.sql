@@ -1,6 +1,7 @@
 -- needs: fct_customer_value
 SELECT loyalty_tier, count(*) AS total_customers, count(*) FILTER (is_active) AS active_customers,
-  sum(COLUMNS('^total_revenue$|^revenue_last_'))::DECIMAL(22, 2), avg(avg_order_value) AS avg_order_value,
+  sum(COLUMNS('^total_revenue$|^revenue_last_'))::DECIMAL(22, 2),
+  avg(avg_order_value) AS avg_order_value,
   avg(COLUMNS('^(customer_value|churn_risk|personalization)_score$|^recency_days$')) AS "avg_\0",
   count(*) FILTER (risk_tier = 'HIGH') AS high_risk_customer_count,
   high_risk_customer_count / nullif(active_customers, 0) AS churn_rate,

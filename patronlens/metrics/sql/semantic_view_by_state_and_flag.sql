@@ -1,9 +1,11 @@
 -- needs: fct_customer_value
 SELECT state, has_chargeback_flag, count(*) AS total_customers,
   count(*) FILTER (is_active) AS active_customers,
-  sum(COLUMNS('^total_revenue$|^revenue_last_'))::DECIMAL(22, 2), avg(avg_order_value) AS avg_order_value,
+  sum(COLUMNS('^total_revenue$|^revenue_last_'))::DECIMAL(22, 2),
+  avg(avg_order_value) AS avg_order_value,
   avg(total_revenue) AS revenue_per_customer,
-  avg(COLUMNS('^(customer_value|churn_risk|personalization)_score$|^fraud_signal_count$')) AS "avg_\0",
+  avg(COLUMNS('^(customer_value|churn_risk|personalization)_score$|^fraud_signal_count$'))
+    AS "avg_\0",
   count(*) FILTER (risk_tier = 'HIGH') AS high_risk_customers,
   high_risk_customers / total_customers AS churn_rate,
   avg(COLUMNS('^(cart_abandon|email_open|email_click|failed_txn|chargeback)_rate$')) AS "avg_\0"

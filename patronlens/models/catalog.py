@@ -67,6 +67,7 @@ class Models:
         self.as_of = as_of
         self.replay = replay
         self.stored: dict[str, DataFrame] = {}
+        self._stagings: dict[Feed, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else _DEFINITIONS[name](self)
@@ -88,11 +89,19 @@ class Models:
         return loaded_by(rows, self.as_of) if self.replay else rows
 
     def staged(self, feed: Feed, columns: Collection[str]) -> DataFrame:
-        """The id and some staged columns of a feed."""
+        """The id and some staged columns of a feed.
+
+        An earlier staging that has the columns is used again, so that a query over several models
+        scans and shuffles the feed once.
+        """
         view = self._built(STAGING_VIEWS[feed])
-        if view is None:
-            return stage(self.raw(feed), feed, columns)
-        return arrange(view, [feed.key, *columns], **views.SHORTER_NAMES)
+        if view is not None:
+            return arrange(view, [feed.key, *columns], **views.SHORTER_NAMES)
+        earlier = self._stagings.get(feed)
+        if earlier is not None and set(columns) <= set(earlier.columns):
+            return arrange(earlier, [feed.key, *columns])
+        self._stagings[feed] = staging = stage(self.raw(feed), feed, columns)
+        return staging
 
     def profile(self, columns: Sequence[str], reused: bool = False) -> DataFrame:
         """Some columns of the unified profile; computed right away if they will be ``reused``."""

@@ -37,6 +37,7 @@ _CAMPAIGN_COLUMNS = """
 
 
 def customer_dimension(customer_view: DataFrame) -> DataFrame:
+    """One row per customer. The full name is null unless both of its parts are known."""
     return arrange(
         customer_view,
         _CUSTOMER_COLUMNS,
@@ -47,14 +48,17 @@ def customer_dimension(customer_view: DataFrame) -> DataFrame:
 
 
 def order_facts(order_view: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per order of any status."""
     return _facts(order_view, customers, _ORDER_COLUMNS)
 
 
 def transaction_facts(transaction_view: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per payment attempt, with its latest status."""
     return _facts(transaction_view, customers, _TRANSACTION_COLUMNS)
 
 
 def campaign_facts(campaign_view: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per marketing message sent."""
     return _facts(campaign_view, customers, _CAMPAIGN_COLUMNS)
 
 

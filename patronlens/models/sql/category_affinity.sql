@@ -1,7 +1,8 @@
 -- needs: valid_orders, stg_order_items, stg_events
 WITH bought AS (
   SELECT o.customer_id, i.category, count(DISTINCT order_id) AS orders_in_category,
-    sum(net_line_total)::DECIMAL(22, 2) AS spend_in_category, sum(quantity)::BIGINT AS units_in_category,
+    sum(net_line_total)::DECIMAL(22, 2) AS spend_in_category,
+    sum(quantity)::BIGINT AS units_in_category,
     avg(unit_price) AS avg_unit_price_in_category,
     count(*) FILTER (i.is_discounted) AS discounted_items_in_category,
     (SELECT count(*) FROM stg_events e

@@ -2,7 +2,8 @@
 WITH payments AS (
   SELECT *, transaction_date >= '2025-06-01 06:00:00' AS in_30d,
     transaction_date >= '2025-06-24 06:00:00' AS in_7d,
-    lag(transaction_date) OVER (PARTITION BY customer_id, in_30d ORDER BY transaction_date) AS before
+    lag(transaction_date) OVER (PARTITION BY customer_id, in_30d ORDER BY transaction_date)
+      AS before
   FROM stg_transactions LEFT JOIN device_sharing_30d USING (device_id)
 ), flags AS (
   SELECT customer_id,
@@ -20,7 +21,8 @@ WITH payments AS (
     night_activity_ratio > 0.7 AS high_night_activity_flag,
     count(*) FILTER (is_failed) / count(*) AS failed_txn_rate,
     failed_txn_rate > 0.3 AS high_failure_rate_flag,
-    count(*) FILTER (is_chargeback) AS chargeback_count, bool_or(is_chargeback) AS has_chargeback_flag
+    count(*) FILTER (is_chargeback) AS chargeback_count,
+    bool_or(is_chargeback) AS has_chargeback_flag
   FROM payments
   GROUP BY customer_id
 )

@@ -1,5 +1,6 @@
 -- needs: category_affinity
-SELECT customer_id, names[1] AS top_category_1, names[2] AS top_category_2, names[3] AS top_category_3,
+SELECT customer_id, names[1] AS top_category_1, names[2] AS top_category_2,
+  names[3] AS top_category_3,
   scores[1] AS top_category_1_score, scores[2] AS top_category_2_score,
   scores[3] AS top_category_3_score, spends[1] AS top_category_1_spend,
   spends[2] AS top_category_2_spend, len(names) AS distinct_categories_purchased,

@@ -1,6 +1,7 @@
 -- Every loaded customer row, cleaned. Among the rows of one id, the lowest precedence wins.
 SELECT
-  lower(trim(COLUMNS(['customer_id', 'email', 'gender', 'acquisition_channel', 'loyalty_tier']), ' ')),
+  lower(trim(COLUMNS(['customer_id', 'email', 'gender', 'acquisition_channel', 'loyalty_tier']),
+    ' ')),
   upper(trim(COLUMNS(['region', 'state', 'country']), ' ')),
   trim(COLUMNS(['phone', 'postal_code']), ' '),
   array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(

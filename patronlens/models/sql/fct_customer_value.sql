@@ -6,7 +6,8 @@ SELECT customer_sk, customer_id, full_name, email, age_band, gender, region, cit
   COLUMNS('^preferred_|_preference$|^top_category_.$|^(customer_value|churn_risk|personalization)_score$'),
   ifnull(COLUMNS(['recency_days', 'days_since_last_session']), 999),
   ifnull(COLUMNS('_flag$'), false), ifnull(risk_tier, 'NORMAL') AS risk_tier,
-  ifnull(COLUMNS('_rate$|_ratio$|_30d$|_90d$|^distinct_|^campaigns_(opened|clicked|converted)$'), 0),
+  ifnull(COLUMNS('_rate$|_ratio$|_30d$|_90d$|^distinct_|^campaigns_(opened|clicked|converted)$'),
+    0),
   ifnull(COLUMNS([
     'total_orders', 'total_revenue', 'avg_order_value', 'max_order_value', 'returned_orders',
     'promo_orders', 'total_sessions', 'sessions_last_7d', 'avg_session_duration_seconds',

@@ -1,6 +1,7 @@
 -- Every loaded order row, cleaned. Among the rows of one id, the lowest precedence wins.
 SELECT
-  lower(trim(COLUMNS(['order_id', 'customer_id', 'order_status', 'payment_method', 'channel']), ' ')),
+  lower(trim(COLUMNS(['order_id', 'customer_id', 'order_status', 'payment_method', 'channel']),
+    ' ')),
   ifnull(COLUMNS('_amount$'), 0)::DECIMAL(12, 2),
   order_date, trim(promo_code, ' ') AS promo_code,
   array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(

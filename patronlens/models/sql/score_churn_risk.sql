@@ -5,7 +5,8 @@ SELECT *, 30 * [0, 0.2, 0.6, 1][1 + len([days FOR days IN [30, 90, 180] IF recen
   + 15 * least(cart_abandon_rate, 1) AS churn_risk_score
 FROM (
   SELECT customer_id, ifnull(recency_days, 999) AS recency_days,
-    ifnull(COLUMNS(['orders_last_90d', 'discount_ratio', 'failed_txn_rate', 'cart_abandon_rate']), 0)
+    ifnull(COLUMNS(['orders_last_90d', 'discount_ratio', 'failed_txn_rate', 'cart_abandon_rate']),
+      0)
   FROM stg_customers
   LEFT JOIN customer_order_features USING (customer_id)
   LEFT JOIN customer_payment_features USING (customer_id)

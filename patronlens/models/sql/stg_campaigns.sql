@@ -4,7 +4,8 @@ SELECT campaign_response_id, customer_id, campaign_id, campaign_name, campaign_t
   COLUMNS('^(opened|clicked|converted|unsubscribed)_at$') IS NOT NULL AS "is_\1",
   date_diff('hour', sent_at, COLUMNS('^(open|click|convert)ed_at$')) AS "hours_to_\1",
   ifnull(['converted', 'clicked', 'opened', 'unsubscribed'][list_position(
-    [moment IS NOT NULL FOR moment IN [converted_at, clicked_at, opened_at, unsubscribed_at]], true)],
+    [moment IS NOT NULL FOR moment IN [converted_at, clicked_at, opened_at, unsubscribed_at]],
+    true)],
     'sent_only') AS engagement_level,
   sent_at::DATE::TIMESTAMP AS sent_date, strftime(sent_at, '%b') AS sent_month,
   strftime(sent_at, '%Y')::INT AS sent_year, _source_file, _loaded_at

@@ -99,6 +99,7 @@ def customer_view(customers: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def order_view(orders: DataFrame) -> DataFrame:
+    """Net revenue is the goods after discount, without tax and shipping; it can be negative."""
     return arrange(
         orders,
         _ORDER_COLUMNS,
@@ -114,6 +115,7 @@ def order_view(orders: DataFrame) -> DataFrame:
 
 
 def item_view(items: DataFrame) -> DataFrame:
+    """The gross total is computed from the price, the net total from the delivered line total."""
     return arrange(
         items,
         _ITEM_COLUMNS,
@@ -125,6 +127,7 @@ def item_view(items: DataFrame) -> DataFrame:
 
 
 def transaction_view(transactions: DataFrame) -> DataFrame:
+    """Flags are never null: a payment without a status or a date raises none of those flags."""
     statuses = ("failed", "chargeback", "refunded", "authorized")
     return arrange(
         transactions,
@@ -154,6 +157,7 @@ def event_view(events: DataFrame) -> DataFrame:
 
 
 def campaign_view(campaigns: DataFrame) -> DataFrame:
+    """Each response counts on its own, so a click needs no open before it."""
     responded = {response: f"{response}_at IS NOT NULL" for response in RESPONSES}
     return arrange(
         campaigns,
@@ -169,6 +173,7 @@ def campaign_view(campaigns: DataFrame) -> DataFrame:
 
 
 def product_view(products: DataFrame) -> DataFrame:
+    """The margin in percent is exact to two decimals, and 0 unless the price is above 0."""
     margin = "(base_price - cost_price)"
     percent = f"IF(base_price > 0, 100 * {margin} / base_price, 0)"
     return arrange(

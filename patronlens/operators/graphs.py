@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         drawn = project(
             edges, "a", "b", lot_a=f"xxhash64({level}, a)", lot_b=f"xxhash64({level}, b)"
         )
-        roots = drawn.hint("rebalance", "a").mapInArrow(
+        roots = _dealt(drawn, "a").mapInArrow(
             partial(_contract_blocks, block_edges), "node string, root string"
         )
         # A node has at most one root per block.
@@ -96,7 +96,7 @@ def nearest_sources(
             blocks = project(components, a="node", block="component")
             pending = materialize(lookup(pending, blocks, "a"))
             edges = pending.select("a", "b", "block")
-        shorter = pending.hint("rebalance", "block").mapInArrow(
+        shorter = _dealt(pending, "block").mapInArrow(
             partial(_relax_blocks, block_edges), "node string, distance bigint, source string"
         )
         best = summarize(
@@ -119,6 +119,11 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
+def _dealt(edges: DataFrame, together: str) -> DataFrame:
+    """Evenly sized partitions in a fixed order, so that a retried task cuts the same blocks."""
+    return edges.hint("rebalance", together).sortWithinPartitions(together, "a", "b")
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup a partition into tables of at most ``size`` rows, which bounds a task's memory."""
     held: list[pa.RecordBatch] = []

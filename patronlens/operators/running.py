@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.functions.dates import MICROS_PER_HOUR
 from patronlens.operators.frames import fan_out, project, summarize, union_all
+from patronlens.operators.joins import lookup
 
 # Values are sliced on a logarithmic scale, which suits any magnitude without a look at the data.
 _SLICES_PER_E_FOLD = 4096
@@ -144,9 +145,6 @@ def exact_median(frame: DataFrame, key: str, value: str) -> DataFrame:
     The built-in aggregate holds every distinct value of a group in one task.
     """
     sizes = summarize(frame, [key], _size=f"count({value})")
-    middle = (
-        cumulative_counts(frame, [key], value)
-        .join(sizes, key)
-        .where("2 * rows_below <= _size AND _size <= 2 * rows_up_to")
-    )
+    ranked = lookup(cumulative_counts(frame, [key], value), sizes, key)
+    middle = ranked.where("2 * rows_below <= _size AND _size <= 2 * rows_up_to")
     return summarize(middle, [key], median=f"avg(double({value}))")

@@ -53,6 +53,7 @@ def layer_of(model: str) -> str:
 
 
 def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
+    """The table in which one environment keeps a model."""
     return store.schema(layer_of(model), environment).table(model)
 
 

@@ -4,7 +4,8 @@ WITH layouts(feed, kinds) AS (VALUES
   ('customers', 'tttttdtdtttttttb'), ('orders', 'ttstmmmmtttttt'), ('order_items', 'tttippmt'),
   ('transactions', 'tttsmtttttttttttb'), ('campaigns', 'tttttsssssm'), ('products', 'tttttpptbs')
 ), lines AS (
-  SELECT file_path, feed, arrived_at, kinds, unnest(regexp_split_to_array(body, '\r?\n')[2:]) AS line
+  SELECT file_path, feed, arrived_at, kinds,
+    unnest(regexp_split_to_array(body, '\r?\n')[2:]) AS line
   FROM landing_files JOIN layouts USING (feed)
 ), split AS (
   SELECT *, [if(trim(cell, ' ') IN ('NULL', 'null', 'N/A', ''), NULL, trim(cell, ' '))

@@ -3,7 +3,8 @@ WITH active AS (FROM fct_customer_value WHERE is_active),
 measured AS (
   SELECT customer_id, generate_subscripts(inputs, 1) AS feature, unnest(inputs) AS x
   FROM (SELECT customer_id, [recency_days, total_orders, total_revenue, avg_order_value,
-    email_click_rate, sessions_last_30d, cart_abandon_rate, discount_ratio, category_entropy] AS inputs
+    email_click_rate, sessions_last_30d, cart_abandon_rate, discount_ratio, category_entropy]
+      AS inputs
     FROM active)
 ), scaled AS (
   SELECT customer_id, list((x - low) / nullif(high - low, 0) ORDER BY feature) AS s

@@ -1,10 +1,12 @@
 -- needs: dim_customers, customer_fraud_signals, customer_payment_features
 SELECT *, international_txn_count > 0 AS has_international_txn,
   failed_txn_rate AS failed_txn_rate_norm, chargeback_rate AS chargeback_rate_norm,
-  night_activity_ratio AS night_activity_norm, least(unique_cards_30d, 10) / 10 AS card_velocity_norm,
+  night_activity_ratio AS night_activity_norm,
+  least(unique_cards_30d, 10) / 10 AS card_velocity_norm,
   least(unique_devices_30d, 5) / 5 AS device_velocity_norm,
   least(unique_countries_30d, 5) / 5 AS geo_velocity_norm,
-  least(rapid_repeat_txn_count, 10) / 10 AS rapid_txn_norm, fraud_signal_count / 7 AS fraud_signal_norm,
+  least(rapid_repeat_txn_count, 10) / 10 AS rapid_txn_norm,
+  fraud_signal_count / 7 AS fraud_signal_norm,
   least(max_customers_per_device, 20) / 20 AS device_sharing_norm,
   TIMESTAMP '2025-07-01 06:00:00' AS feature_created_at
 FROM (
@@ -16,4 +18,5 @@ FROM (
   FROM dim_customers
   LEFT JOIN customer_fraud_signals USING (customer_id)
   LEFT JOIN (SELECT customer_id, failed_txn_count_30d, chargeback_rate, unique_devices_30d,
-    unique_countries_30d, international_txn_count FROM customer_payment_features) USING (customer_id))
+    unique_countries_30d, international_txn_count
+      FROM customer_payment_features) USING (customer_id))

@@ -21,7 +21,8 @@ SELECT id AS order_id, lower(trim(n.customer_id, ' ')) AS customer_id, n.order_d
   (ifnull(n.total_amount, 0) - ifnull(n.discount_amount, 0))::DECIMAL(13, 2) AS net_revenue,
   n._loaded_at,
   CASE WHEN s.order_id IS NULL THEN 'inserted'
-    WHEN (n._loaded_at, n._source_file) IS DISTINCT FROM (s._loaded_at, s._source_file) THEN 'updated'
+    WHEN (n._loaded_at, n._source_file) IS DISTINCT
+      FROM (s._loaded_at, s._source_file) THEN 'updated'
     ELSE 'kept' END AS change
 FROM newest n LEFT JOIN stg_orders s ON s.order_id = id
 WHERE id IS NOT NULL AND n.customer_id IS NOT NULL

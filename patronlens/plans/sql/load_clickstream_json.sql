@@ -1,5 +1,6 @@
 WITH elements AS (
-  SELECT file_path, arrived_at, unnest(json_extract(if(json_valid(body), body, '[]'), '$[*]')) AS item
+  SELECT file_path, arrived_at,
+    unnest(json_extract(if(json_valid(body), body, '[]'), '$[*]')) AS item
   FROM landing_files
   WHERE feed = 'clickstream'
 ), texts AS (
@@ -12,7 +13,8 @@ WITH elements AS (
 )
 SELECT f[1] AS event_id, f[2] AS session_id, f[3] AS customer_id, f[4] AS anonymous_id,
   TRY_CAST(f[5] AS TIMESTAMP) AS event_timestamp, f[6] AS event_type, f[7] AS page_url,
-  f[8] AS product_id, f[9] AS category, f[10] AS search_term, f[11] AS device_type, f[12] AS channel,
+  f[8] AS product_id, f[9] AS category, f[10] AS search_term, f[11] AS device_type,
+  f[12] AS channel,
   f[13] AS referrer, TRY_CAST(f[14] AS INT) AS dwell_time_seconds, file_path AS _source_file,
   arrived_at AS _loaded_at
 FROM texts

@@ -9,12 +9,14 @@ SELECT customer_id, run_at AS valid_from,
   nullif(max(run_at) OVER same, '2025-07-01 06:00:00') + INTERVAL 1 MONTH AS valid_to,
   run_at AS updated_at, md5(customer_id || strftime(run_at, '|%Y-%m-%dT%H:%M:%S')) AS scd_id,
   email, first_name, last_name, loyalty_tier,
-  ifnull(list_position(['bronze', 'silver', 'gold', 'platinum'], loyalty_tier), 1) AS loyalty_tier_rank,
+  ifnull(list_position(['bronze', 'silver', 'gold', 'platinum'], loyalty_tier), 1)
+    AS loyalty_tier_rank,
   is_active, acquisition_channel, region, city, state, country,
   ['loyal', 'established', 'developing', 'new'][
     1 + len([b FOR b IN [30, 180, 365] IF run_at::DATE - signup_date <= b])] AS tenure_band,
   signup_date, _loaded_at
 FROM seen
-WINDOW same AS (PARTITION BY customer_id, loyalty_tier, is_active, acquisition_channel, region, city,
+WINDOW same AS (PARTITION BY customer_id, loyalty_tier, is_active, acquisition_channel, region,
+  city,
   state, stretch)
 QUALIFY run_at = min(run_at) OVER same

@@ -5,7 +5,8 @@ SELECT relation, column_name, missing_id, count(*) AS orphan_rows,
     WHEN 'order_id' THEN missing_id IN (SELECT order_id FROM order_versions)
     ELSE missing_id IN (SELECT product_id FROM product_versions) END AS seen_in_raw
 FROM (
-  SELECT 'orders', 'customer_id', customer_id FROM stg_orders ANTI JOIN stg_customers USING (customer_id)
+  SELECT 'orders', 'customer_id', customer_id
+    FROM stg_orders ANTI JOIN stg_customers USING (customer_id)
   UNION ALL SELECT 'transactions', 'customer_id', customer_id
     FROM stg_transactions ANTI JOIN stg_customers USING (customer_id)
   UNION ALL SELECT 'campaigns', 'customer_id', customer_id

@@ -9,7 +9,8 @@ FROM (
     FROM raw_customers WHERE email IS NULL
   UNION ALL SELECT 'raw_customers', 'signup_date', 'not_null', 'error', count(*)
     FROM raw_customers WHERE signup_date IS NULL
-  UNION ALL SELECT 'raw_customers', 'loyalty_tier', 'accepted_values', 'warn', count(DISTINCT loyalty_tier)
+  UNION ALL SELECT 'raw_customers', 'loyalty_tier', 'accepted_values', 'warn',
+      count(DISTINCT loyalty_tier)
     FROM raw_customers ANTI JOIN expected_values ON list_name = 'tiers' AND word = loyalty_tier
   UNION ALL SELECT 'raw_orders', 'order_id', 'unique', 'error', count(*)
     FROM (SELECT 1 FROM raw_orders GROUP BY order_id HAVING count(order_id) > 1)
@@ -19,8 +20,10 @@ FROM (
     FROM raw_orders WHERE customer_id IS NULL
   UNION ALL SELECT 'raw_orders', 'order_date', 'not_null', 'error', count(*)
     FROM raw_orders WHERE order_date IS NULL
-  UNION ALL SELECT 'raw_orders', 'order_status', 'accepted_values', 'error', count(DISTINCT order_status)
-    FROM raw_orders ANTI JOIN expected_values ON list_name = 'order statuses' AND word = order_status
+  UNION ALL SELECT 'raw_orders', 'order_status', 'accepted_values', 'error',
+      count(DISTINCT order_status)
+    FROM raw_orders ANTI JOIN expected_values
+      ON list_name = 'order statuses' AND word = order_status
   UNION ALL SELECT 'raw_order_items', 'order_item_id', 'unique', 'error', count(*)
     FROM (SELECT 1 FROM raw_order_items GROUP BY order_item_id HAVING count(order_item_id) > 1)
   UNION ALL SELECT 'raw_order_items', 'order_item_id', 'not_null', 'error', count(*)
@@ -35,8 +38,10 @@ FROM (
     FROM raw_transactions WHERE transaction_id IS NULL
   UNION ALL SELECT 'raw_transactions', 'customer_id', 'not_null', 'error', count(*)
     FROM raw_transactions WHERE customer_id IS NULL
-  UNION ALL SELECT 'raw_transactions', 'payment_status', 'accepted_values', 'error', count(DISTINCT payment_status)
-    FROM raw_transactions ANTI JOIN expected_values ON list_name = 'payment statuses' AND word = payment_status
+  UNION ALL SELECT 'raw_transactions', 'payment_status', 'accepted_values', 'error',
+      count(DISTINCT payment_status)
+    FROM raw_transactions ANTI JOIN expected_values
+      ON list_name = 'payment statuses' AND word = payment_status
   UNION ALL SELECT 'raw_clickstream', 'event_id', 'unique', 'error', count(*)
     FROM (SELECT 1 FROM raw_clickstream GROUP BY event_id HAVING count(event_id) > 1)
   UNION ALL SELECT 'raw_clickstream', 'event_id', 'not_null', 'error', count(*)
@@ -44,7 +49,8 @@ FROM (
   UNION ALL SELECT 'raw_clickstream', 'event_timestamp', 'not_null', 'error', count(*)
     FROM raw_clickstream WHERE event_timestamp IS NULL
   UNION ALL SELECT 'raw_campaigns', 'campaign_response_id', 'unique', 'error', count(*)
-    FROM (SELECT 1 FROM raw_campaigns GROUP BY campaign_response_id HAVING count(campaign_response_id) > 1)
+    FROM (SELECT 1 FROM raw_campaigns GROUP BY campaign_response_id
+      HAVING count(campaign_response_id) > 1)
   UNION ALL SELECT 'raw_campaigns', 'campaign_response_id', 'not_null', 'error', count(*)
     FROM raw_campaigns WHERE campaign_response_id IS NULL
   UNION ALL SELECT 'raw_campaigns', 'customer_id', 'not_null', 'error', count(*)

@@ -6,9 +6,11 @@ WITH records AS (
   FROM (
     SELECT 'CUSTOMERS', customer_id, precedence, email FROM customer_versions
     UNION ALL SELECT 'ORDERS', order_id, precedence, customer_id FROM order_versions
-    UNION ALL SELECT 'ORDER_ITEMS', order_item_id, precedence, order_id || product_id FROM item_versions
+    UNION ALL SELECT 'ORDER_ITEMS', order_item_id, precedence, order_id || product_id
+        FROM item_versions
     UNION ALL SELECT 'TRANSACTIONS', transaction_id, precedence, customer_id FROM payment_versions
-    UNION ALL SELECT 'CLICKSTREAM', event_id, precedence, event_timestamp::VARCHAR FROM event_versions
+    UNION ALL SELECT 'CLICKSTREAM', event_id, precedence, event_timestamp::VARCHAR
+        FROM event_versions
     UNION ALL SELECT 'CAMPAIGNS', campaign_response_id, precedence, customer_id || sent_at
       FROM message_versions
     UNION ALL SELECT 'PRODUCTS', product_id, precedence, product_name FROM product_versions

@@ -1,5 +1,6 @@
 -- needs: stg_campaigns
-SELECT campaign_id, mode(m.campaign_type ORDER BY m.campaign_type) AS campaign_type, count(*) AS sent,
+SELECT campaign_id, mode(m.campaign_type ORDER BY m.campaign_type) AS campaign_type,
+  count(*) AS sent,
   count(DISTINCT customer_id) AS customers,
   count(COLUMNS('^(opened|clicked|converted|unsubscribed)_at$')) AS "\1",
   avg(is_opened::INT) AS open_rate, avg(is_clicked::INT) AS click_rate,

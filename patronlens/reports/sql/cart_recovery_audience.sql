@@ -1,6 +1,7 @@
 -- needs: stg_customers, valid_orders, stg_order_items, stg_events, stg_campaigns
 SELECT * FROM (
-  SELECT customer_id, product_id, email, max(event_timestamp) AS last_added_at, count(*) AS times_added
+  SELECT customer_id, product_id, email, max(event_timestamp) AS last_added_at,
+    count(*) AS times_added
   FROM stg_customers JOIN stg_events USING (customer_id)
   WHERE is_active AND is_add_to_cart AND product_id IS NOT NULL
     AND event_timestamp BETWEEN '2025-06-24 06:00:00' AND '2025-07-01 06:00:00'

@@ -4,7 +4,8 @@ WITH calendar AS (
     unnest(generate_series(DATE '2024-07-01', DATE '2025-07-01', INTERVAL 1 DAY))::DATE AS date_day
   FROM (SELECT DISTINCT payment_method FROM stg_transactions WHERE transaction_date IS NOT NULL)
 )
-SELECT date_day, c.payment_method, count(*) FILTER (transaction_date_day = date_day) AS transactions,
+SELECT date_day, c.payment_method,
+  count(*) FILTER (transaction_date_day = date_day) AS transactions,
   count(*) FILTER (transaction_date_day = date_day AND is_chargeback) AS chargebacks,
   sum(if(transaction_date_day = date_day AND is_chargeback, amount, 0))::DECIMAL(22, 2)
     AS chargeback_amount,

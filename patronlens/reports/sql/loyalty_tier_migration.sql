@@ -4,7 +4,8 @@ WITH tiers AS (
   FROM daily_customers
   WHERE day(run_at) = 1
 ), moves AS (
-  SELECT month, ifnull(earlier.tier, 'ABSENT') AS from_tier, ifnull(later.tier, 'ABSENT') AS to_tier,
+  SELECT month, ifnull(earlier.tier, 'ABSENT') AS from_tier,
+    ifnull(later.tier, 'ABSENT') AS to_tier,
     count(*) AS customers
   FROM (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM tiers) earlier
   FULL JOIN tiers later USING (customer_id, month)

@@ -1,12 +1,11 @@
 """Readers for the input folder, which holds one Parquet file or folder per table.
 
-A store into which files have been loaded serves as an input folder too. Schemas are always
-declared, never inferred.
+A store into which files have been loaded serves as an input folder too, and where a folder is both,
+the loads add to its tables. Schemas are always declared, never inferred.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.expressions import literal
@@ -26,14 +25,13 @@ SEGMENT_SCHEMA = (
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    reader = spark.read.schema(schema)
-    try:
-        return reader.parquet(f"{data_dir}/{table}.parquet")
-    except AnalysisException:
-        loads = Table(spark, f"{data_dir}/{table}").current_writes()
-        if not loads:
-            raise
-        return reader.parquet(*(load.folder for load in loads))
+    loaded = Table(spark, f"{data_dir}/{table}", schema).read_if_written()
+    plain = f"{data_dir}/{table}.parquet"
+    if loaded is None:
+        return spark.read.schema(schema).parquet(plain)
+    if list_matching(spark, plain):
+        return spark.read.schema(schema).parquet(plain).unionByName(loaded)
+    return loaded
 
 
 def _stream(

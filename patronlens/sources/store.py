@@ -47,10 +47,10 @@ class Table:
     recognizes the work that it has done already.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schema: StructType | str | None = schema
 
     def writes(self, label: str = "*") -> list[Write]:
         """All finished writes, or those with one label, oldest first."""
@@ -86,26 +86,30 @@ class Table:
         if not writes:
             return None
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(each.folder for each in writes))
+        return reader.parquet(*(each.folder for each in writes), recursiveFileLookup=True)
 
     def replace(self, frame: DataFrame, label: str = "table", since: int = 0) -> DataFrame:
         """Put ``frame`` in place of the table, or of its writes from ``since`` on; return it."""
         return self._write(frame, self.next_number(), since, label)
 
-    def append(self, frame: DataFrame, label: str = "rows") -> DataFrame:
-        """Add rows, and return those rows as stored."""
+    def append(self, frame: DataFrame, label: str = "rows", split_by: str = "") -> DataFrame:
+        """Add rows, and return them as stored. Each value of ``split_by`` gets files of its own."""
         number = self.next_number()
-        return self._write(frame, number, number, label)
+        return self._write(frame, number, number, label, split_by)
 
     def append_once(self, frame: DataFrame, label: str) -> DataFrame:
         """Add rows unless a write with this label has finished before; return that write's rows."""
         stored = self.read_labelled(label)
         return self.append(frame, label) if stored is None else stored
 
-    def _write(self, frame: DataFrame, number: int, since: int, label: str) -> DataFrame:
+    def _write(
+        self, frame: DataFrame, number: int, since: int, label: str, split_by: str = ""
+    ) -> DataFrame:
         folder = f"{self.path}/{number:08d}-{since:08d}-{label}"
-        marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(folder)
+        writer = frame.write
+        if split_by:
+            writer = frame.withColumn("part", frame[split_by]).write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = frame.schema
         return self.read_writes([Write.at(folder)])
 
@@ -125,8 +129,9 @@ class Store:
             _log.info("No store was named; writing to %s", path)
         return cls(spark, path.rstrip("/"))
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+    def table(self, name: str, columns: str | None = None) -> Table:
+        """A table of the store. Without declared ``columns`` it has those of its files."""
+        return Table(self.spark, f"{self.path}/{name}", columns)
 
     def schema(self, layer: str | None, environment: str) -> Store:
         """The part of the store that holds one layer of one environment."""

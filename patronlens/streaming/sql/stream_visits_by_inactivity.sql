@@ -1,8 +1,10 @@
 -- needs: event_versions
 WITH paused AS (
   SELECT *, event_timestamp - INTERVAL 30 MINUTE
-    > lag(event_timestamp) OVER (PARTITION BY resolved_user_id ORDER BY event_timestamp) AS after_pause
-  FROM (SELECT *, ifnull(nullif(customer_id, ''), anonymous_id) AS resolved_user_id FROM event_versions)
+    > lag(event_timestamp) OVER (PARTITION BY resolved_user_id ORDER BY event_timestamp)
+      AS after_pause
+  FROM (SELECT *, ifnull(nullif(customer_id, ''), anonymous_id) AS resolved_user_id
+    FROM event_versions)
   WHERE resolved_user_id != '' AND event_timestamp IS NOT NULL
 )
 SELECT resolved_user_id, min(event_timestamp) AS visit_start, max(event_timestamp) AS visit_end,

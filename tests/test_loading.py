@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from patronlens.plans import loading
+from patronlens.sources import parsing
 from patronlens.sources.feeds import ORDER_ITEMS, PRODUCTS
-from patronlens.sources.parsing import parse_files
 from patronlens.sources.readers import read_landing, read_landing_folders, read_raw
 from patronlens.sources.store import Store, Table
+from tests.comparing import assert_matches_sql
 from tests.shops import NOW, ago, delivered, order
 
 
@@ -45,7 +46,7 @@ def test_csv_fields_must_fit_their_columns(spark, shop):
         ]
     )
     for feed, expected in ((ORDER_ITEMS, items), (PRODUCTS, products)):
-        records = parse_files(read_landing(spark, data_dir), feed)
+        records = parsing.parse_files(read_landing(spark, data_dir), feed)
         assert dict(records.select("record", "problem").collect()) == expected
 
 
@@ -74,6 +75,13 @@ def test_json_objects_are_rejected_alone_and_broken_files_whole(spark, shop, sto
     assert {row.record for row in rejects if row.problem == "not one JSON array"} == set(broken)
 
 
+@pytest.mark.parametrize("job", [loading.load_csv_feeds, loading.load_clickstream_json])
+def test_large_files_load_the_same_when_spread_over_tasks(spark, awkward_shop, monkeypatch, job):
+    monkeypatch.setattr(parsing, "LARGE_FILE_BYTES", 100)
+    assert parsing.has_large_file(read_landing(spark, awkward_shop))
+    assert_matches_sql(job(spark, awkward_shop), job.__name__, awkward_shop)
+
+
 @pytest.mark.parametrize("stopped_at", ["raw_order_items", "csv_load_reports"])
 def test_a_stopped_load_is_finished_without_loading_a_file_twice(
     spark, shop, store_dir, monkeypatch, stopped_at
@@ -82,10 +90,10 @@ def test_a_stopped_load_is_finished_without_loading_a_file_twice(
     data_dir = shop(files=[delivered("order_items/1", body), delivered("orders/empty", "")])
     append = Table.append
 
-    def stopping(table, *arguments):
+    def stopping(table, *arguments, **options):
         if table.path.endswith(stopped_at):
             raise InterruptedError
-        return append(table, *arguments)
+        return append(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "append", stopping)
