@@ -68,7 +68,10 @@ def stream_landing(
 
 
 def read_landing_folders(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Files that lie under ``landing_dir/<feed>/``, in the form of :func:`read_landing`."""
+    """Files that lie under ``landing_dir/<feed>/``, in the form of :func:`read_landing`.
+
+    Spark does not list files of zero bytes, so such a file waits until it has content.
+    """
     folders = {path.rsplit("/", 1)[1] for path in list_matching(spark, f"{landing_dir}/*")}
     feeds = [feed for feed in FEEDS if feed.name in folders]
     if not feeds:
