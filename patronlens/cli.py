@@ -75,6 +75,8 @@ def _run(arguments: argparse.Namespace) -> int:
     }
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
+    if arguments.resume and not arguments.as_of:
+        raise SystemExit("--resume needs the --as-of of the run that was stopped")
     if "as_of" in accepted:
         options.setdefault("as_of", wall_clock())
     return _deliver(job(_session(), arguments.input, **options), arguments)

@@ -29,6 +29,7 @@ from patronlens.operators.frames import derive, project, summarize
 from patronlens.operators.joins import widen
 from patronlens.sources.feeds import CLICKSTREAM, CUSTOMERS, ORDER_ITEMS, ORDERS, TRANSACTIONS
 from patronlens.sources.folders import materialize
+from patronlens.sources.store import Store
 
 # Counts, amounts and days have long tails, so the model sees their logarithms.
 _FEATURES = {
@@ -54,8 +55,32 @@ def churn_model(
 ) -> DataFrame:
     """Each earlier buyer's predicted chance to stop ordering, beside what really happened."""
     end = start_of_day(as_of)
-    examples = churn_examples(Models(spark, data_dir), days_before(end, horizon_days), end)
-    return predict_churn(materialize(examples))
+    cutoff = days_before(end, horizon_days)
+    examples = materialize(churn_examples(Models(spark, data_dir), cutoff, end))
+    probability = fit_churn(examples.where("split = 'train'"))
+    return project(examples, "customer_id", "split", "churned", churn_probability=probability)
+
+
+def churn_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    horizon_days: int = 90,
+) -> DataFrame:
+    """Store each buyer's chance to place no order in the days ahead, for win-back campaigns.
+
+    The model is learned from all buyers over the horizon that has just passed.
+    """
+    models, today = Models(spark, data_dir), start_of_day(as_of)
+    past = materialize(churn_examples(models, days_before(today, horizon_days), today))
+    forecast = project(
+        churn_examples(models, today, today),
+        "customer_id",
+        forecast_date=literal(today.date()),
+        churn_probability=fit_churn(past),
+    )
+    return Store.at(spark, store_dir).table("ML/churn_forecast").replace(forecast)
 
 
 def churn_examples(models: Models, cutoff: datetime, end: datetime) -> DataFrame:
@@ -103,20 +128,18 @@ def churn_examples(models: Models, cutoff: datetime, end: datetime) -> DataFrame
     )
 
 
-def predict_churn(examples: DataFrame) -> DataFrame:
-    """Fit a logistic regression to the training split of stored examples, and score them all."""
-    training = derive(examples.where("split = 'train'"), label="double(churned)")
-    churners, buyers = summarize(training, [], churners="count_if(churned)", n="count(*)").first()
-    if 0 < churners < buyers:
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
-        model = regression.fit(vectors.transform(training))
-        # The last digits of a fit depend on the order in which partial sums arrive.
-        intercept, *weights = (round(float(w), 5) for w in (model.intercept, *model.coefficients))
-        terms = (f"{literal(w)} * {name}" for w, name in zip(weights, _FEATURES, strict=True))
-        probability = f"1 / (1 + exp(-({literal(intercept)} + {' + '.join(terms)})))"
-    else:
+def fit_churn(examples: DataFrame) -> str:
+    """Fit a logistic regression to stored examples, and return it as SQL over the features."""
+    churners, buyers = examples.selectExpr("count_if(churned)", "count(*)").first()
+    if churners in (0, buyers):
         # With a single outcome there is nothing to tell apart, so all get the smoothed base rate.
-        probability = literal((churners + 1) / (buyers + 2))
-    return project(examples, "customer_id", "split", "churned", churn_probability=probability)
+        return literal((churners + 1) / (buyers + 2))
+
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
+    model = regression.fit(vectors.transform(derive(examples, label="double(churned)")))
+    # The last digits of a fit depend on the order in which partial sums arrive.
+    intercept, *weights = (round(float(w), 5) for w in (model.intercept, *model.coefficients))
+    terms = (f"{literal(w)} * {name}" for w, name in zip(weights, _FEATURES, strict=True))
+    return f"1 / (1 + exp(-({literal(intercept)} + {' + '.join(terms)})))"

@@ -44,7 +44,7 @@ def staging_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that facts refer to but that no customer, order or product has."""
-    return raw_tables.orphan_references({feed: read_raw(spark, data_dir, feed) for feed in FEEDS})
+    return raw_tables.orphan_references(partial(read_raw, spark, data_dir))
 
 
 def dq_source_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ def test_every_job_is_listed_with_a_description(capsys):
     ("arguments", "message"),
     [
         ("run stg_events --input nowhere --resume", "does not take resume"),
+        ("run daily_build --input nowhere --resume", "needs the --as-of"),
         ("metrics happiness --store nowhere", "Unknown metric happiness"),
     ],
 )

@@ -237,6 +237,15 @@ def test_the_churn_model_is_calibrated_and_keeps_up_with_recency(spark, large_sh
     assert abs(learned.mean() - lost.mean()) <= 0.05
 
 
+def test_a_forecast_made_90_days_ago_ranks_those_who_then_left_first(spark, large_shop):
+    forecast = churn.churn_forecast(spark, large_shop, as_of=ago(days=90)).toPandas()
+    outcomes = dict(churn.churn_model(spark, large_shop).select("customer_id", "churned").collect())
+    assert sorted(forecast.customer_id) == sorted(outcomes)
+    lost = forecast.customer_id.map(outcomes).to_numpy()
+    chances = forecast.churn_probability.to_numpy()
+    assert area_under_curve(chances[lost], chances[~lost]) >= 0.75
+
+
 def test_churn_features_know_nothing_from_the_cutoff_on(spark, shop):
     cutoff = ago(days=90)
 
@@ -258,3 +267,11 @@ def test_the_churn_model_copes_with_a_single_outcome(spark, shop):
     data_dir = shop(customers=[customer("b")], orders=[order("o1", "b", order_date=ago(days=99))])
     (row,) = churn.churn_model(spark, data_dir).collect()
     assert (row.split, row.churned, row.churn_probability) == ("train", True, 2 / 3)
+    assert churn.churn_forecast(spark, data_dir).collect() == [("b", NOW.date(), 2 / 3)]
+
+
+@pytest.mark.parametrize("job", [churn.churn_model, churn.churn_forecast])
+def test_churn_probabilities_are_valid_on_awkward_rows(spark, awkward_shop, job):
+    rows = job(spark, awkward_shop).collect()
+    assert len({row.customer_id for row in rows}) == len(rows) > 0
+    assert all(0 <= row.churn_probability <= 1 for row in rows)
