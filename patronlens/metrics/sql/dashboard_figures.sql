@@ -7,11 +7,21 @@ WITH figures AS (
     coalesce(loyalty_tier, age_band, acquisition_channel, 'None') AS label,
     count(*) AS total_customers, count(*) FILTER (is_active) AS active_customers,
     count(*) FILTER (risk_tier = 'MEDIUM') AS high_risk_customer_count,
-    avg(1 - is_active::INT) AS churn_rate, sum(COLUMNS('^total_revenue$|^revenue_last_')),
+    avg(1 - is_active::INT) AS churn_rate,
+    sum(total_revenue) AS total_revenue,
+    sum(revenue_last_30d) AS revenue_last_30d,
+    sum(revenue_last_90d) AS revenue_last_90d,
     avg(p.avg_order_value) FILTER (p.avg_order_value > 0) AS avg_order_value,
     sum(total_revenue) / nullif(active_customers, 0) AS revenue_per_active_customer,
-    avg(COLUMNS('^(customer_value|churn_risk|personalization)_score$|^recency_days$')) AS "avg_\0",
-    avg(COLUMNS('^(cart_abandon|email_open|email_click|failed_txn|chargeback)_rate$')) AS "avg_\0"
+    avg(customer_value_score) AS avg_customer_value_score,
+    avg(churn_risk_score) AS avg_churn_risk_score,
+    avg(personalization_score) AS avg_personalization_score,
+    avg(recency_days) AS avg_recency_days,
+    avg(cart_abandon_rate) AS avg_cart_abandon_rate,
+    avg(email_open_rate) AS avg_email_open_rate,
+    avg(email_click_rate) AS avg_email_click_rate,
+    avg(failed_txn_rate) AS avg_failed_txn_rate,
+    avg(chargeback_rate) AS avg_chargeback_rate
   FROM fct_customer_value p
   GROUP BY GROUPING SETS ((), loyalty_tier, age_band, acquisition_channel)
 )

@@ -26,6 +26,14 @@ WITH payments AS (
   FROM payments
   GROUP BY customer_id
 )
-SELECT *, list_sum(list_value(*COLUMNS('_flag$'))::INT[])::INT AS fraud_signal_count,
-  ['NORMAL', 'LOW', 'MEDIUM', 'MEDIUM', 'HIGH'][1 + least(fraud_signal_count, 4)] AS risk_tier
+SELECT *,
+  high_risk_device_flag::INT + multiple_cards_flag::INT + geo_velocity_flag::INT
+    + rapid_txn_flag::INT + high_night_activity_flag::INT + high_failure_rate_flag::INT
+    + has_chargeback_flag::INT AS fraud_signal_count,
+  CASE
+    WHEN fraud_signal_count >= 4 THEN 'HIGH'
+    WHEN fraud_signal_count >= 2 THEN 'MEDIUM'
+    WHEN fraud_signal_count = 1 THEN 'LOW'
+    ELSE 'NORMAL'
+  END AS risk_tier
 FROM flags

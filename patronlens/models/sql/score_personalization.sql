@@ -1,8 +1,11 @@
 -- needs: stg_customers, valid_orders, stg_order_items, stg_events, stg_campaigns
-SELECT *, 30 * has_category::INT
-  + 10 * (total_sessions > 0)::INT + 15 * (total_sessions > 5)::INT
-  + 10 * (total_campaigns_received > 0)::INT + 15 * (total_campaigns_received > 3)::INT
-  + 10 * (total_orders > 0)::INT + 10 * (total_orders > 5)::INT AS personalization_score
+SELECT *,
+  CASE WHEN has_category THEN 30 ELSE 0 END
+  + CASE WHEN total_sessions > 5 THEN 25 WHEN total_sessions > 0 THEN 10 ELSE 0 END
+  + CASE WHEN total_campaigns_received > 3 THEN 25 WHEN total_campaigns_received > 0 THEN 10
+      ELSE 0 END
+  + CASE WHEN total_orders > 5 THEN 20 WHEN total_orders > 0 THEN 10 ELSE 0 END
+    AS personalization_score
 FROM (
   SELECT customer_id,
     EXISTS (FROM valid_orders o JOIN stg_order_items USING (order_id)

@@ -17,7 +17,7 @@ SELECT DISTINCT ON (customer_id) customer_id, n AS total_orders, days::INT AS re
   ifnull((n - min(n) OVER w) / nullif(max(n) OVER w - min(n) OVER w, 0), 0) AS frequency_norm,
   ifnull((max(days) OVER w - days) / nullif(max(days) OVER w - min(days) OVER w, 0), 0)
     AS recency_norm,
-  ifnull(list_position(['bronze', 'silver', 'gold', 'platinum'], loyalty_tier), 1) / 4
+  CASE loyalty_tier WHEN 'platinum' THEN 4 WHEN 'gold' THEN 3 WHEN 'silver' THEN 2 ELSE 1 END / 4
     AS loyalty_norm,
   run_at AS feature_created_at
 FROM measured
