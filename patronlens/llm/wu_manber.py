@@ -36,7 +36,8 @@ class Patterns:
 
         # Equal patterns are stored once, each with the run of texts that it comes from.
         keys = self._key(hashes, ends)
-        order = np.argsort(keys, kind="stable")
+        spellings = words.spelling(np.arange(len(words))).dictionary_encode().indices.to_numpy()
+        order = np.lexsort([*(spellings[ends - back] for back in range(length)), keys])
         ends, self._texts = ends[order], np.repeat(texts, runs)[order]
         firsts = np.flatnonzero(np.r_[True, ~self._equal(words, ends[1:], ends[:-1])])
         self._keys, self._ends = keys[order][firsts], ends[firsts]
