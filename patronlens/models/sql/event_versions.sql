@@ -1,6 +1,7 @@
 -- Every loaded event row, cleaned. Among the rows of one id, the lowest precedence wins.
 SELECT
-  lower(trim(COLUMNS('_id$|_type$|^category$|^search_term$|^channel$'), ' ')),
+  lower(trim(COLUMNS(['event_id', 'session_id', 'customer_id', 'anonymous_id', 'event_type',
+    'product_id', 'category', 'search_term', 'device_type', 'channel']), ' ')),
   trim(COLUMNS(['page_url', 'referrer']), ' '),
   event_timestamp, ifnull(dwell_time_seconds, 0) AS dwell_time_seconds, _source_file, _loaded_at,
   row_number() OVER (ORDER BY r._loaded_at DESC NULLS FIRST, r.event_id DESC, r.session_id DESC,

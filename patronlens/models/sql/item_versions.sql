@@ -1,6 +1,6 @@
 -- Every loaded order line, cleaned. Among the rows of one id, the lowest precedence wins.
 SELECT
-  lower(trim(COLUMNS('_id$|^category$'), ' ')),
+  lower(trim(COLUMNS(['order_item_id', 'order_id', 'product_id', 'category']), ' ')),
   ifnull(quantity, 0) AS quantity,
   ifnull(COLUMNS(['unit_price', 'discount_amount']), 0)::DECIMAL(10, 2),
   ifnull(line_total, 0)::DECIMAL(12, 2) AS line_total, _source_file, _loaded_at,

@@ -2,12 +2,16 @@
 SELECT
   lower(trim(COLUMNS(['order_id', 'customer_id', 'order_status', 'payment_method', 'channel']),
     ' ')),
-  ifnull(COLUMNS('_amount$'), 0)::DECIMAL(12, 2),
+  ifnull(total_amount, 0)::DECIMAL(12, 2) AS total_amount,
+  ifnull(discount_amount, 0)::DECIMAL(12, 2) AS discount_amount,
+  ifnull(tax_amount, 0)::DECIMAL(12, 2) AS tax_amount,
+  ifnull(shipping_amount, 0)::DECIMAL(12, 2) AS shipping_amount,
   order_date, trim(promo_code, ' ') AS promo_code,
   array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(
     lower(trim(shipping_address_city, ' ')),
     '(?s).*?([ \t\n\r!?@"^#$&~_,.:;+\-*%/|\\\[\](){}<>]|$)')], '') AS shipping_city,
-  upper(trim(COLUMNS('shipping_address_(state|country)'), ' ')) AS "shipping_\1",
+  upper(trim(shipping_address_state, ' ')) AS shipping_state,
+  upper(trim(shipping_address_country, ' ')) AS shipping_country,
   _source_file, _loaded_at,
   row_number() OVER (ORDER BY r._loaded_at DESC NULLS FIRST, r.order_id DESC, r.customer_id DESC,
     r.order_date DESC, r.order_status DESC, r.total_amount DESC, r.discount_amount DESC,

@@ -1,6 +1,7 @@
 -- Every loaded payment row, cleaned. Among the rows of one id, the lowest precedence wins.
 SELECT
-  lower(trim(COLUMNS('_id$|^payment_|^device_type$|^merchant_category$'), ' ')),
+  lower(trim(COLUMNS(['transaction_id', 'order_id', 'customer_id', 'payment_method',
+    'payment_status', 'device_id', 'device_type', 'merchant_category']), ' ')),
   upper(trim(COLUMNS(['currency', 'geo_country']), ' ')),
   trim(COLUMNS(['card_bin', 'failure_reason', 'ip_address']), ' '),
   array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(

@@ -4,7 +4,8 @@ SELECT
   array_to_string([upper(word[1]) || word[2:] FOR word IN regexp_extract_all(
     lower(trim(COLUMNS(['product_name', 'brand']), ' ')),
     '(?s).*?([ \t\n\r!?@"^#$&~_,.:;+\-*%/|\\\[\](){}<>]|$)')], ''),
-  ifnull(COLUMNS('_price$'), 0)::DECIMAL(10, 2),
+  ifnull(base_price, 0)::DECIMAL(10, 2) AS base_price,
+  ifnull(cost_price, 0)::DECIMAL(10, 2) AS cost_price,
   is_active IS NOT FALSE AS is_active, created_at, _source_file, _loaded_at,
   row_number() OVER (ORDER BY r._loaded_at DESC NULLS FIRST, r.product_id DESC, r.product_name DESC,
     r.category DESC, r.subcategory DESC, r.brand DESC, r.base_price DESC, r.cost_price DESC,
