@@ -7,28 +7,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clock import DEFAULT_AS_OF
-from patronlens.ml.isolation import fit_forest
+from patronlens.ml.isolation import ROWS_PER_TREE, TREES, fit_forest
 from patronlens.models.catalog import Models
 from patronlens.models.features import FRAUD_NORMS
 from patronlens.operators.frames import arrange, derive
+from patronlens.operators.joins import lookup
 from patronlens.operators.running import cumulative_counts
+from patronlens.quality.checks import require_scaled
 from patronlens.sources.folders import materialize
-from patronlens.sources.store import Store
+from patronlens.sources.store import PRODUCTION, Store
+
+SCORES_TABLE = "fraud_anomaly_scores"
 
 _COPIED = ("fraud_signal_count", "risk_tier")
 
 
-def score_anomalies(fraud_features: DataFrame, seed: int = 0) -> DataFrame:
-    """Score and rank all rows of the fraud feature table; equal scores share a rank."""
+def score_anomalies(
+    fraud_features: DataFrame, trees: int = TREES, rows_per_tree: int = ROWS_PER_TREE, seed: int = 0
+) -> DataFrame:
+    """Score and rank all rows of the fraud feature table; equal scores share a rank.
+
+    Features that are null or outside 0 to 1 are refused.
+    """
     norms = list(FRAUD_NORMS)
     customers = materialize(fraud_features.select("customer_id", *_COPIED, *norms))
-    forest = fit_forest(customers, "customer_id", norms, seed=seed)
+    require_scaled(customers, norms)
+    forest = fit_forest(customers, "customer_id", norms, trees, rows_per_tree, seed)
     scored = materialize(
         customers.select("customer_id", *_COPIED, forest.score_column(norms).alias("anomaly_score"))
     )
     ordered = derive(scored, highest_first="-anomaly_score")
     return arrange(
-        ordered.join(cumulative_counts(ordered, [], "highest_first"), "highest_first"),
+        lookup(ordered, cumulative_counts(ordered, [], "highest_first"), "highest_first"),
         ["customer_id", "anomaly_score", "anomaly_rank", *_COPIED],
         anomaly_rank="rows_below + 1",
     )
@@ -39,7 +49,14 @@ def fraud_anomaly_scores(
     data_dir: str,
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    environment: str = PRODUCTION,
+    trees: int = TREES,
+    rows_per_tree: int = ROWS_PER_TREE,
 ) -> DataFrame:
-    """Score every customer's payment behaviour with an isolation forest and store the scores."""
-    scores = score_anomalies(Models(spark, data_dir, as_of)["feat_fraud_behavior"])
-    return Store.at(spark, store_dir).table("ML/fraud_anomaly_scores").replace(scores)
+    """Score every customer's payment behaviour with an isolation forest and store the scores.
+
+    Each of the ``trees`` learns from its own sample of ``rows_per_tree`` customers.
+    """
+    features = Models(spark, data_dir, as_of)["feat_fraud_behavior"]
+    table = Store.at(spark, store_dir).schema("ML", environment).table(SCORES_TABLE)
+    return table.replace(score_anomalies(features, trees, rows_per_tree))

@@ -8,22 +8,25 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.operators.frames import derive
+from patronlens.operators.frames import derive, project
 
 # The task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DEPTH = 8
-_SAMPLE_ROWS = 2**_DEPTH
+# The sizes that the method's authors recommend for data of any size.
+TREES, ROWS_PER_TREE = 100, 256
+
 _TREE_SCHEMA = "tree bigint, feature array<int>, cut array<double>, path array<double>"
 
 
@@ -45,9 +48,9 @@ class Forest(NamedTuple):
         total = np.zeros(len(points))
         for feature, cut, path in zip(self.feature, self.cut, self.path, strict=True):
             node = np.ones(len(points), np.int64)
-            for _ in range(_DEPTH):
+            for _ in range(len(path).bit_length() - 1):
                 node = 2 * node + (points[rows, feature[node]] > cut[node])
-            total += path[node - _SAMPLE_ROWS]
+            total += path[node - len(path)]
         return 2.0 ** (-total / max(len(self.path), 1))
 
     def score_column(self, features: Sequence[str]) -> Column:
@@ -58,25 +61,47 @@ class Forest(NamedTuple):
 
 
 def fit_forest(
-    rows: DataFrame, key: str, features: Sequence[str], trees: int = 100, seed: int = 0
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    trees: int = TREES,
+    rows_per_tree: int = ROWS_PER_TREE,
+    seed: int = 0,
 ) -> Forest:
-    """Grow a forest on stored rows with a unique ``key``."""
-    # Each row is offered to enough trees to fill their samples twice over: on large data, to one.
-    offers = min(trees, math.ceil(2 * trees * _SAMPLE_ROWS / max(rows.count(), 1)))
-    offered = derive(rows.select(key, *features), offer=f"explode(sequence(1, {offers}))")
-    dealt = derive(offered, tree=f"(pmod(xxhash64({seed}, {key}), {trees}) + offer) % {trees}")
-    order = f"PARTITION BY tree ORDER BY xxhash64({seed}, tree, {key}), {key}"
-    samples = derive(dealt, place=f"row_number() OVER ({order})").where(f"place <= {_SAMPLE_ROWS}")
+    """Grow ``trees`` trees, each on its own uniform sample of rows with a unique ``key``.
+
+    A tree takes the ``rows_per_tree`` rows with the lowest hash of its number and their key, or all
+    rows if there are fewer. Small samples are part of the method: they keep anomalies apart.
+    """
+    point = f"array({', '.join(features)})"
+    offers = project(
+        rows,
+        point=f"CAST({point} AS ARRAY<DOUBLE>)",
+        lots=f"transform(sequence(1, {trees}), tree -> xxhash64({seed}, tree, {key}))",
+    ).mapInArrow(partial(_lowest_lots, rows_per_tree), "tree long, lot long, point array<double>")
+    place = "row_number() OVER (PARTITION BY tree ORDER BY lot, point)"
+    samples = derive(offers, place=place).where(f"place <= {rows_per_tree}")
 
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
         tree = int(sample["tree"].iloc[0])
-        arrays = _grow_tree(sample[list(features)].to_numpy(), np.random.default_rng([seed, tree]))
+        arrays = _grow_tree(np.stack(sample["point"]), np.random.default_rng([seed, tree]))
         return pd.DataFrame([(tree, *arrays)])
 
     grown = sorted(samples.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect())
     return Forest(*(np.array([tree[name] for tree in grown]) for name in Forest._fields))
 
 
+def _lowest_lots(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tree, the only rows of a batch that can be in its sample."""
+    for batch in batches:
+        lots = batch["lots"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        last = min(size, len(lots)) - 1
+        rows, trees = np.nonzero(lots <= np.partition(lots, last, axis=0)[last])
+        yield pa.record_batch(
+            {"tree": trees, "lot": lots[rows, trees], "point": batch["point"].take(rows)}
+        )
+
+
 def _expected_path(rows: int) -> float:
     """The mean depth at which a search ends in a random binary tree over that many rows."""
     if rows <= 2:
@@ -87,16 +112,17 @@ def _expected_path(rows: int) -> float:
 def _grow_tree(
     sample: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    feature = np.zeros(_SAMPLE_ROWS, np.int32)
-    cut = np.full(_SAMPLE_ROWS, np.inf)
-    path = np.zeros(_SAMPLE_ROWS)
+    height = (len(sample) - 1).bit_length()
+    feature = np.zeros(2**height, np.int32)
+    cut = np.full(2**height, np.inf)
+    path = np.zeros(2**height)
     pending = [(1, 0, sample)]
     while pending:
         node, depth, points = pending.pop()
         lowest, highest = points.min(axis=0), points.max(axis=0)
         varying = np.flatnonzero(highest > lowest)
-        if depth == _DEPTH or not varying.size:
-            path[(node << (_DEPTH - depth)) - _SAMPLE_ROWS] = depth + _expected_path(len(points))
+        if depth == height or not varying.size:
+            path[(node << (height - depth)) - len(path)] = depth + _expected_path(len(points))
             continue
         feature[node] = chosen = varying[random.integers(varying.size)]
         drawn = random.uniform(lowest[chosen], highest[chosen])

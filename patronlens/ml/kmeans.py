@@ -1,28 +1,32 @@
-"""Reproducible k-means.
+"""Reproducible k-means over all rows.
 
-MLlib's result depends on how its input is partitioned, and it offers neither restarts nor given
-starting centers. Here the restarts compete on a small sample, and Lloyd's passes over all rows,
-one aggregation each, start from the winner. Only a few are needed from there.
+MLlib's result depends on how its input is partitioned, and it offers no restarts. Here several
+k-means++ starts are seeded, advanced and costed side by side, with one aggregation per pass. Sums
+are taken in fixed point, so no order of rows can change them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import literal
 from patronlens.functions.numbers import comparable
 from patronlens.operators.frames import derive, derive_once, project, summarize
+from patronlens.sources.folders import materialize
 
-_SAMPLE_POINTS = 2048
-_RESTARTS = 16
-_MOST_PASSES = 100
+# The task functions travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The passes end once no more than this share of the rows would change cluster.
-_SETTLED_SHARE = 0.01
+_UNIT = 2.0**-40
 
 
 class Clustering(NamedTuple):
@@ -35,88 +39,109 @@ class Clustering(NamedTuple):
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``distance`` to the mean of that cluster."""
         own_mean = (f"array({', '.join(map(literal, axis))})[cluster_id]" for axis in self.means.T)
+        placed = derive_once(rows, _point=_point(self.features))
+        axes = [f"_point[{axis}]" for axis in range(len(self.features))]
         return derive(
-            derive_once(rows, cluster_id=_nearest(self.features, self.centers)),
+            derive_once(placed, cluster_id=_nearest(axes, self.centers)).drop("_point"),
             distance=f"sqrt({_squared_distance(self.features, own_mean)})",
         )
 
 
-def fit_kmeans(rows: DataFrame, key: str, features: Sequence[str], k: int, seed: int) -> Clustering:
-    """Cluster the rows. With fewer than ``k`` distinct points, each is a cluster of its own."""
-    points, weights = _sample(rows, key, features, seed)
-    if not len(points):
-        nowhere = np.zeros((1, len(features)))
-        return Clustering(features, nowhere, nowhere)
-
-    random = np.random.default_rng(seed)
-    starts = [_fit_sample(points, weights, min(k, len(points)), random) for _ in range(_RESTARTS)]
-    _, best = min(starts, key=lambda start: start[0])
-    previous = centers = best[np.lexsort(best.T[::-1])]
-
-    for passes in range(_MOST_PASSES):
-        before = derive_once(rows, _before=_nearest(features, previous))
-        clusters = summarize(
-            derive_once(before, cluster_id=_nearest(features, centers)),
-            ["cluster_id"],
-            members="count(*)",
-            moved="count_if(cluster_id != _before)",
-            mean=f"array({', '.join(f'avg({name})' for name in features)})",
-        ).collect()
-        moved, members = (sum(each[name] for each in clusters) for name in ("moved", "members"))
-        emptied = len(clusters) < len(centers)
-        if passes and (moved <= _SETTLED_SHARE * members or emptied):
-            break
-        previous, centers = centers, centers.copy()
-        for cluster in clusters:
-            centers[cluster.cluster_id] = np.round(cluster.mean, 12)
-    return Clustering(features, previous, centers)
-
-
-def _sample(
-    rows: DataFrame, key: str, features: Sequence[str], seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points, with weights that estimate the whole.
-
-    Frequent points are certain to be drawn, yet cannot crowd the others out.
+def fit_kmeans(
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    k: int,
+    seed: int,
+    restarts: int = 8,
+    tolerance: float = 1e-4,
+    most_passes: int = 1000,
+) -> Clustering:
+    """Cluster rows with a unique ``key`` and features of about unit size.
+
+    The result is the cheapest start, once none of its centers moves by more than ``tolerance``. If
+    that takes over ``most_passes``, an error is raised. A cluster that loses all its members is
+    seeded again. With fewer than ``k`` distinct points, each is a cluster of its own.
     """
-    points = summarize(
-        project(rows, key, **{name: comparable(name) for name in features}),
-        features,
-        weight="count(*)",
-        priority=f"count(*) / (0.5 + (bit_xor(xxhash64({seed}, {key})) + 0.5) / power(2, 64))",
-    )
-    drawn = points.orderBy("priority", ascending=False).limit(_SAMPLE_POINTS + 1).collect()
-    table = np.array(drawn, dtype=float).reshape(len(drawn), len(features) + 2)
-    threshold = table[-1, -1] if len(drawn) > _SAMPLE_POINTS else 0
-    table = table[:_SAMPLE_POINTS]
-    return table[:, :-2], np.maximum(table[:, -2], threshold)
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centers of one k-means++ start, run until it converges on the sample."""
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        offsets = points[:, None] - centers
-        return np.einsum("pcf,pcf->pc", offsets, offsets)
-
-    centers = points[:0]
-    while len(centers) < k:
-        odds = weights * (distances(centers).min(axis=1) if len(centers) else 1)
-        centers = np.vstack([centers, random.choice(points, p=odds / odds.sum())])
-
-    nearest = distances(centers).argmin(axis=1)
-    for _ in range(_MOST_PASSES):
-        membership = (nearest == np.arange(k)[:, None]) * weights
-        means = np.einsum("cp,pf->cf", membership, points) / membership.sum(axis=1, keepdims=True)
-        before, nearest = nearest, distances(means).argmin(axis=1)
-        if len(np.unique(nearest)) < k:
-            break
+    points = materialize(project(rows, point=_point(features), lot=f"xxhash64({seed}, {key})"))
+    # A center that is still to be seeded lies at infinity, where it attracts no row.
+    centers = np.full((restarts, k, len(features)), np.inf)
+    draws = count()
+    for _ in range(most_passes):
+        centers = _seeded(points, centers, draws)
+        if not centers.size:
+            nowhere = np.zeros((1, len(features)))
+            return Clustering(features, nowhere, nowhere)
+        means, costs = _advanced(points, centers)
+        best = costs.argmin()
+        if np.linalg.norm(means[best] - centers[best], axis=1).max() <= tolerance:
+            return Clustering(features, centers[best], means[best])
         centers = means
-        if (nearest == before).all():
-            break
-    return float((weights * distances(centers).min(axis=1)).sum()), centers
+    raise RuntimeError(f"k-means has not converged within {most_passes} passes")
+
+
+def _seeded(points: DataFrame, centers: np.ndarray, draws: Iterator[int]) -> np.ndarray:
+    """Fill the open centers with rows drawn by squared distance; drop those that none can fill."""
+    while (unseeded := np.isinf(centers[:, :, 0])).any():
+        uniform = f"(shiftrightunsigned(xxhash64({next(draws)}, lot), 12) + 0.5D) / {2**52}"
+        bids = project(points, "point", wait=f"-ln({uniform})").mapInArrow(
+            partial(_best_bids, centers), "start long, bid double, point array<double>"
+        )
+        won = summarize(bids.where("bid > 0"), ["start"], point="max(struct(bid, point)).point")
+        seeds = [(start, point) for start, point in won.collect() if unseeded[start].any()]
+        if not seeds:
+            # Every row lies on a center of this start, so no start can be cheaper.
+            exact = unseeded.any(axis=1).argmax()
+            return centers[exact][None, ~unseeded[exact]]
+        for start, point in seeds:
+            centers[start, unseeded[start].argmax()] = point
+    return centers
+
+
+def _advanced(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of Lloyd's algorithm: the means of each start's clusters, and its cost."""
+    sums = np.zeros((*centers.shape[:2], centers.shape[2] + 2))
+    partial_sums = points.mapInArrow(partial(_cluster_sums, centers), "cell long, units long")
+    totals = summarize(partial_sums, ["cell"], units="double(sum(CAST(units AS DECIMAL(28, 0))))")
+    for cell, units in totals.collect():
+        sums.flat[cell] = units
+    members, costs, coordinates = sums[:, :, :1], sums[:, :, 1], sums[:, :, 2:]
+    means = np.divide(coordinates, members, out=np.full_like(centers, np.inf), where=members > 0)
+    return means, costs.sum(axis=1)
+
+
+def _squares(batch: pa.RecordBatch, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points of a batch, and their squared distances by start, cluster and point."""
+    points = batch["point"].flatten().to_numpy().reshape(-1, centers.shape[2])
+    axes = enumerate(np.ascontiguousarray(points.T))
+    return points, sum((values - centers[:, :, axis, None]) ** 2 for axis, values in axes)
+
+
+def _best_bids(centers: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The highest weight over an exponential wait falls to each row in proportion to its weight."""
+    for batch in batches:
+        _, squares = _squares(batch, centers)
+        bids = np.nan_to_num(squares.min(axis=1), posinf=1) / batch["wait"].to_numpy()
+        best = batch["point"].take(bids.argmax(axis=1))
+        yield pa.record_batch({"start": range(len(bids)), "bid": bids.max(axis=1), "point": best})
+
+
+def _cluster_sums(
+    centers: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per start and cluster: its members, their cost and the sums of their coordinates."""
+    for batch in batches:
+        points, squares = _squares(batch, centers)
+        sums = np.zeros((*centers.shape[:2], centers.shape[2] + 2), np.int64)
+        for start, own in enumerate(squares):
+            terms = np.column_stack([np.ones(len(points)), own.min(axis=0), points])
+            members = own.argmin(axis=0) == np.arange(len(own))[:, None]
+            sums[start] = members @ np.rint(terms / _UNIT).astype(np.int64)
+        yield pa.record_batch({"cell": np.arange(sums.size), "units": sums.ravel()})
+
+
+def _point(features: Sequence[str]) -> str:
+    return "array(" + ", ".join(f"double({comparable(name)})" for name in features) + ")"
 
 
 def _nearest(features: Sequence[str], centers: np.ndarray) -> str:

@@ -14,11 +14,13 @@ from patronlens.ml.kmeans import fit_kmeans
 from patronlens.models import features
 from patronlens.models.catalog import Models
 from patronlens.operators.frames import constant_rows, derive, project, summarize, union_all
-from patronlens.quality.checks import DataQualityError
+from patronlens.quality.checks import require_scaled
 from patronlens.quality.custom import SEGMENT_COUNT
 from patronlens.session import concurrently
 from patronlens.sources.readers import read_segments
-from patronlens.sources.store import Store, Table
+from patronlens.sources.store import PRODUCTION, Store, Table
+
+LABELS_TABLE = "customer_segments"
 
 _DESCRIBED = """
     customer_value_score churn_risk_score recency_days total_orders discount_ratio
@@ -36,12 +38,7 @@ def cluster_customers(customers: DataFrame, seed: int = 0) -> DataFrame:
     Features that are null or outside 0 to 1 would distort every distance, and are refused.
     """
     norms = features.SEGMENTATION_NORMS
-    unusable = summarize(
-        customers, [], **{name: f"count_if(({name} BETWEEN 0 AND 1) IS NOT TRUE)" for name in norms}
-    ).first()
-    if any(unusable):
-        names = ", ".join(name for name in norms if unusable[name])
-        raise DataQualityError(f"Features are null or outside 0 to 1: {names}")
+    require_scaled(customers, norms)
     return fit_kmeans(customers, "customer_id", norms, SEGMENT_COUNT, seed).assign(customers)
 
 
@@ -50,12 +47,13 @@ def customer_segments_kmeans(
     data_dir: str,
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Cluster the active customers into six behavioural segments and store the labels."""
     labels = _clustered(Models(spark, data_dir, as_of)).select(
         "customer_id", "cluster_id", "distance"
     )
-    return Store.at(spark, store_dir).table("ML/customer_segments").replace(labels)
+    return Store.at(spark, store_dir).schema("ML", environment).table(LABELS_TABLE).replace(labels)
 
 
 def segment_profiles(
@@ -87,14 +85,17 @@ def name_learned_segments(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     days: int = 2,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Give the clusters of each of the last ``days`` daily runs the names of the segment table.
 
     One row per run and cluster. ``kept_share`` is the share of its members who had the same name
     in the run before; it is null for a first run. The named customers of each run are stored, and
-    a run that is stored already is not made again.
+    a run that is stored already is not made again. ``named_segments`` holds the run with the latest
+    date, in whatever order the runs were made.
     """
-    table = Store.at(spark, store_dir).table("ML/named_segments")
+    learned = Store.at(spark, store_dir).schema("ML", environment)
+    table, current = learned.table("named_segment_runs"), learned.table("named_segments")
     segments = read_segments(spark, data_dir)
     runs = [days_before(as_of, back) for back in reversed(range(days))]
     named = {run: table.read_labelled(_label(run)) for run in runs}
@@ -104,6 +105,9 @@ def name_learned_segments(
     )
     for run, clustered in zip(missing, clusterings, strict=True):
         named[run] = store_named_clusters(table, clustered, segments, run)
+    latest = max(write.label for write in table.writes())
+    if not current.writes(latest):
+        current.replace(table.read_labelled(latest), latest)
 
     kept = "count_if(previous_id = segment_id) / count(*)"
     figures = {
@@ -126,21 +130,22 @@ def store_named_clusters(
     """Give each cluster a segment of its own, and store the customers under those segments.
 
     Cluster numbers mean nothing from one run to the next, so a name follows its customers: the
-    pairing keeps as much of each cluster as possible under its previous name. What that leaves
-    open goes to the segment whose bounds lie nearest to the cluster's mean scores.
+    pairing keeps as much of each cluster as possible under its name of the latest earlier day. What
+    that leaves open goes to the segment whose bounds lie nearest to the cluster's mean scores.
     """
     members = clustered.select("customer_id", "cluster_id", *_SCORES)
-    stored = table.read_if_written()
-    if stored is None:
-        members = derive(members, previous_id="bigint(NULL)")
-    else:
+    earlier = [write.label for write in table.writes() if write.label < _label(as_of)]
+    if earlier:
+        stored = table.read_labelled(max(earlier))
         previous = project(stored, "customer_id", previous_id="segment_id")
         members = members.join(previous, "customer_id", "left")
+    else:
+        members = derive(members, previous_id="bigint(NULL)")
 
     pairing = best_pairing(_merits(members, segments))
     chosen = constant_rows(table.spark, "cluster_id int, segment_id bigint", pairing.items())
     named = derive(members.join(chosen, "cluster_id", "left"), run_date=literal(as_of.date()))
-    return table.replace(named, _label(as_of))
+    return table.append(named, _label(as_of))
 
 
 def best_pairing(merits: Mapping[tuple[int, int], float]) -> dict[int, int]:

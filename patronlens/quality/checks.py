@@ -35,17 +35,30 @@ class Check:
     values: tuple[Value, ...] = ()
     parent: str | None = None
 
+    @property
+    def row_fails(self) -> str | None:
+        """SQL for whether a row fails, for the tests that need no look at other rows."""
+        return {
+            "not_null": f"{self.column} IS NULL",
+            "in_range": f"{self.column} < 0 OR {self.column} > 1",
+        }.get(self.test)
+
     @property
     def evidence(self) -> str:
-        """SQL for the text under which a row is counted; null for a row that cannot fail."""
+        """For the other tests, SQL for the text under which a row is counted; null if it passes."""
         value = f"string({self.column})"
-        return {
-            "not_null": f"IF({self.column} IS NULL, '', NULL)",
-            "in_range": f"IF({self.column} < 0 OR {self.column} > 1, '', NULL)",
-            "accepted_values": f"IF({one_of(self.column, self.values)}, NULL, {value})",
-            "unique": value,
-            "relationships": value,
-        }[self.test]
+        listed = one_of(self.column, self.values)
+        return f"IF({listed}, NULL, {value})" if self.test == "accepted_values" else value
+
+
+def require_scaled(rows: DataFrame, features: Sequence[str]) -> None:
+    """Refuse features that are null or outside 0 to 1, which would distort any model."""
+    unusable = summarize(
+        rows, [], **{name: f"count_if(({name} BETWEEN 0 AND 1) IS NOT TRUE)" for name in features}
+    ).first()
+    if any(unusable):
+        names = ", ".join(name for name in features if unusable[name])
+        raise DataQualityError(f"Features are null or outside 0 to 1: {names}")
 
 
 def columns_read(checks: Sequence[Check]) -> dict[str, list[str]]:
@@ -62,22 +75,32 @@ def run_checks(checks: Sequence[Check], relation: Callable[[str], DataFrame]) ->
 
     Each table is scanned once, and all evidence meets in one aggregation by check and value.
     Parents of references add their keys to it, so even those tests need no join, and a hot value
-    is combined before the shuffle.
+    is combined before the shuffle. The tests of single rows share one piece of evidence, which
+    lists those that the row fails.
     """
     exhibits: dict[str, list[dict[str, str]]] = defaultdict(list)
+    row_tests: dict[str, list[str]] = defaultdict(list)
     for number, check in enumerate(checks):
+        if check.row_fails:
+            row_tests[check.relation].append(f"IF({check.row_fails}, '{number}', NULL)")
+            continue
         exhibit = {"number": str(number), "value": check.evidence}
         exhibits[check.relation].append({**exhibit, "from_parent": "false"})
         if check.parent:
             exhibits[check.parent].append({**exhibit, "from_parent": "true"})
+    for name, tests in row_tests.items():
+        failed = f"nullif(concat_ws(',', {', '.join(tests)}), '')"
+        exhibits[name].append({"number": "int(NULL)", "value": failed, "from_parent": "false"})
     evidence = union_all(fan_out(relation(name), [], rows) for name, rows in exhibits.items())
 
-    values = summarize(
+    counted = summarize(
         evidence.where("value IS NOT NULL"),
         ["number", "value"],
         occurrences="count(*)",
         in_parent="bool_or(from_parent)",
     )
+    numbers = "IF(number IS NULL, CAST(split(value, ',') AS ARRAY<INT>), array(number))"
+    values = project(counted, "occurrences", "in_parent", number=f"explode({numbers})")
     findings = summarize(
         values.where("NOT in_parent"),
         ["number"],

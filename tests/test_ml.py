@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from patronlens.ml import anomalies, churn, recommendations, segments
+from patronlens.ml import anomalies, churn, isolation, kmeans, recommendations, segments
 from patronlens.models.catalog import Models
 from patronlens.models.features import FRAUD_NORMS, SEGMENTATION_NORMS
 from patronlens.operators.frames import constant_rows
@@ -69,6 +69,30 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert first == second
 
 
+def test_a_tiny_distant_cluster_is_found_among_many_points(spark):
+    crowd = "id % 2 / 10 + id / 1e8"
+    rows = spark.range(60_000).selectExpr("id", f"IF(id % 20000 = 7, 1D, {crowd}) AS x")
+    sizes = kmeans.fit_kmeans(rows, "id", ["x"], 3, seed=0).assign(rows).groupBy("cluster_id")
+    assert sorted(size for _, size in sizes.count().collect()) == [3, 29_997, 30_000]
+
+
+def test_an_emptied_cluster_is_seeded_again(spark, monkeypatch):
+    def misplaced(points, centers):
+        monkeypatch.undo()
+        centers[:, 0] = 99
+        return kmeans._advanced(points, centers)
+
+    monkeypatch.setattr(kmeans, "_advanced", misplaced)
+    rows = spark.range(40).selectExpr("id", "id % 2 AS x")
+    assert sorted(kmeans.fit_kmeans(rows, "id", ["x"], 2, seed=0).means.ravel()) == [0, 1]
+
+
+def test_passes_that_do_not_converge_raise(spark):
+    rows = spark.range(100).selectExpr("id", "id / 100 AS x")
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmeans.fit_kmeans(rows, "id", ["x"], 3, seed=0, most_passes=1)
+
+
 @pytest.mark.parametrize("distinct", [0, 1, 4, 6])
 def test_few_distinct_customers_are_each_a_cluster(spark, distinct):
     values = [n / 10 for n in range(distinct)]
@@ -115,6 +139,15 @@ def test_most_customers_keep_their_segment_name_overnight(spark, sample_shop):
     assert np.average([r.kept_share for r in today], weights=[r.customers for r in today]) > 0.8
 
 
+def test_a_backfilled_day_leaves_the_current_names_alone(spark, shop, store_dir):
+    data_dir = shop(customers=[customer("a")], segments=[segment(0, 0, 100, 100)])
+    segments.name_learned_segments(spark, data_dir, store_dir, NOW, days=1)
+    (older,) = segments.name_learned_segments(spark, data_dir, store_dir, ago(days=5), 1).collect()
+    assert older.kept_share is None
+    current = Table(spark, f"{store_dir}/ML/named_segments").read()
+    assert [row.run_date for row in current.collect()] == [NOW.date()]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_pairing_of_clusters_and_segments_is_the_best(seed):
     random = Random(seed)
@@ -145,6 +178,14 @@ def test_anomaly_scores_are_reproducible_and_equal_for_equal_customers(spark, or
     assert (rows[-1].customer_id, rows[-1].anomaly_rank) == ("odd", 1)
 
 
+def test_each_tree_draws_its_own_sample_from_all_rows(spark):
+    rows = spark.range(0, 30_000, 1, 5).selectExpr("id", "id / 30000 AS x")
+    forest = isolation.fit_forest(rows, "id", ["x"], trees=40, rows_per_tree=2)
+    assert forest.path.shape == (40, 2)
+    cuts = forest.cut[:, 1]
+    assert len(set(cuts)) == 40 and cuts.min() < 0.25 and cuts.max() > 0.75
+
+
 def test_recommendations_are_the_exact_best_of_the_model(spark):
     random = Random(4)
     shelves = {f"p{n:02}": random.choice(["a", "b", "c", None]) for n in range(30)}
