@@ -13,6 +13,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Streams accept rows of any age, so their state has to live outside the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -21,11 +29,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The profile alone has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streams accept rows of any age, so their state has to live outside the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_SETTINGS,
 }
 
 _CONCURRENT_JOBS = 8

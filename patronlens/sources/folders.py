@@ -31,6 +31,14 @@ def list_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(listed.mkString("\n").split("\n"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file under a draft name, then rename it, so no reader sees half of it."""
     file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.expressions import literal
-from patronlens.operators.frames import project, union_all
+from patronlens.operators.frames import derive, project, summarize, union_all
 from patronlens.sources.feeds import FEEDS, Feed
-from patronlens.sources.folders import list_matching
+from patronlens.sources.folders import list_matching, materialize
 from patronlens.sources.store import Table
 
 LANDING_TABLE = "landing_files"
@@ -56,36 +56,52 @@ def stream_raw(
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered files, one row each with the whole text in ``body``."""
-    return _read(spark, data_dir, LANDING_TABLE, LANDING_SCHEMA)
+    """Delivered files. Here each is one row, whose ``body`` has all lines from ``first_line`` 0."""
+    return derive(_read(spark, data_dir, LANDING_TABLE, LANDING_SCHEMA), first_line="0L")
 
 
 def stream_landing(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Delivered files as a stream."""
-    return _stream(spark, data_dir, LANDING_TABLE, LANDING_SCHEMA, files_per_batch)
+    files = _stream(spark, data_dir, LANDING_TABLE, LANDING_SCHEMA, files_per_batch)
+    return derive(files, first_line="0L")
 
 
-def read_landing_folders(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_landing_folders(
+    spark: SparkSession, landing_dir: str, known: DataFrame | None = None
+) -> DataFrame:
     """Files that lie under ``landing_dir/<feed>/``, in the form of :func:`read_landing`.
 
-    Spark does not list files of zero bytes, so such a file waits until it has content.
+    A CSV file of any size is split among tasks and has a row per line. A JSON file is one array,
+    which is valid or not as a whole, and has one row. Files whose ``file_path`` is ``known`` are
+    left out. Spark does not list files of zero bytes, so such a file waits until it has content.
     """
     folders = {path.rsplit("/", 1)[1] for path in list_matching(spark, f"{landing_dir}/*")}
     feeds = [feed for feed in FEEDS if feed.name in folders]
     if not feeds:
         raise FileNotFoundError(f"{landing_dir} has no folder that is named after a feed")
+    lines = union_all(_lines_of(spark, f"{landing_dir}/{feed.name}", feed) for feed in feeds)
+    lines = materialize(lines if known is None else lines.join(known, "file_path", "left_anti"))
+
+    # A task counts the lines of its block, and the counts of a file's blocks are then chained.
+    blocks = summarize(lines, ["file_path", "block"], lines="count(*)", first="min(counter)")
+    shift = "sum(lines) OVER (PARTITION BY file_path ORDER BY block) - lines - first"
+    joined = lines.join(derive(blocks, shift=shift), ["file_path", "block"])
+    return project(joined, "file_path", "feed", "arrived_at", "body", first_line="counter + shift")
+
+
+def _lines_of(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    whole = feed.file_format == "json"
     modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
-    return union_all(
-        project(
-            spark.read.text(f"{landing_dir}/{feed.name}", wholetext=True, recursiveFileLookup=True),
-            file_path="_metadata.file_path",
-            feed=literal(feed.name),
-            arrived_at=f"convert_timezone('UTC', {modified})",
-            body="value",
-        )
-        for feed in feeds
+    return project(
+        spark.read.text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True),
+        file_path="_metadata.file_path",
+        feed=literal(feed.name),
+        arrived_at=f"convert_timezone('UTC', {modified})",
+        body=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+        block="_metadata.file_block_start",
+        counter="monotonically_increasing_id()",
     )
 
 

@@ -1,21 +1,25 @@
 """Output tables on plain Parquet.
 
-Every write goes to a new numbered folder, which counts once Spark has marked it as finished. So a
-stopped job leaves the table as it was, a job can read the table that it is replacing, and nothing
-is ever overwritten or deleted. A table has one writer at a time.
+Every write goes to a draft folder, which gets its numbered name only once it is complete. So a
+stopped job leaves the table as it was for jobs and streams, a job can read the table that it is
+replacing, and nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronlens.sources.folders import fresh_folder, list_matching
+from patronlens.functions.expressions import literal
+from patronlens.operators.frames import derive, union_all
+from patronlens.sources.folders import fresh_folder, list_matching, rename
 
 PRODUCTION = "prod"
 
@@ -44,12 +48,20 @@ class Table:
     """A table that is replaced as a whole or appended to.
 
     A write may carry a label, such as a run time or batch number, by which a resumed job
-    recognizes the work that it has done already.
+    recognizes the work that it has done already. A table with a ``time_column`` is partitioned by
+    its month, and sorted by it within each file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        time_column: str | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.time_column = time_column
         self._schema: StructType | str | None = schema
 
     def writes(self, label: str = "*") -> list[Write]:
@@ -58,14 +70,18 @@ class Table:
         return [Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def current_writes(self) -> list[Write]:
-        """The writes that make up the table now. The folders of all others may be expired."""
+        """The writes that make up the table now."""
         current: list[Write] = []
         for write in self.writes():
             current = [*(each for each in current if each.number < write.since), write]
         return current
 
+    def replaced_writes(self) -> list[Write]:
+        """The other writes, whose folders can be expired once no running job reads them."""
+        return sorted(set(self.writes()) - set(self.current_writes()))
+
     def next_number(self) -> int:
-        """A number that no write has used, finished or not."""
+        """A number that no write has used."""
         folders = list_matching(self.spark, f"{self.path}/[0-9]*")
         return Write.at(folders[-1]).number + 1 if folders else 1
 
@@ -82,36 +98,95 @@ class Table:
         """The rows of the newest finished write with this label, if there is one."""
         return self.read_writes(self.writes(label)[-1:])
 
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows from a time on. The partitions of earlier months are not opened."""
+        rows = union_all(self.spark.read.parquet(write.folder) for write in self.current_writes())
+        recent = f"part >= {moment:%Y%m} AND {self.time_column} >= {literal(moment)}"
+        return rows.where(recent).drop("part")
+
     def read_writes(self, writes: Sequence[Write]) -> DataFrame | None:
-        if not writes:
-            return None
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(each.folder for each in writes), recursiveFileLookup=True)
+        return self._read_folders(*(each.folder for each in writes)) if writes else None
+
+    def replace(
+        self,
+        frame: DataFrame,
+        label: str = "table",
+        since: int = 0,
+        approve: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Put ``frame`` in place of the table, or of its writes from ``since`` on; return it.
 
-    def replace(self, frame: DataFrame, label: str = "table", since: int = 0) -> DataFrame:
-        """Put ``frame`` in place of the table, or of its writes from ``since`` on; return it."""
-        return self._write(frame, self.next_number(), since, label)
+        ``approve`` is shown the written rows first. If it raises, the table stays as it was.
+        """
+        draft = self._draft(frame)
+        if approve:
+            approve(self._read_folders(draft))
+        return self._commit(draft, self.next_number(), since, label)
 
     def append(self, frame: DataFrame, label: str = "rows", split_by: str = "") -> DataFrame:
         """Add rows, and return them as stored. Each value of ``split_by`` gets files of its own."""
         number = self.next_number()
-        return self._write(frame, number, number, label, split_by)
+        return self._commit(self._draft(frame, split_by), number, number, label)
 
     def append_once(self, frame: DataFrame, label: str) -> DataFrame:
         """Add rows unless a write with this label has finished before; return that write's rows."""
         stored = self.read_labelled(label)
         return self.append(frame, label) if stored is None else stored
 
-    def _write(
-        self, frame: DataFrame, number: int, since: int, label: str, split_by: str = ""
-    ) -> DataFrame:
-        folder = f"{self.path}/{number:08d}-{since:08d}-{label}"
+    def _read_folders(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _draft(self, frame: DataFrame, split_by: str = "") -> str:
+        draft = f"{self.path}/draft-{uuid.uuid4().hex}"
         writer = frame.write
-        if split_by:
-            writer = frame.withColumn("part", frame[split_by]).write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if time := self.time_column:
+            monthly = derive(frame, part=f"coalesce(year({time}) * 100 + month({time}), 0)")
+            writer = monthly.sortWithinPartitions("part", time).write.partitionBy("part")
+        elif split_by:
+            writer = derive(frame, part=split_by).write.partitionBy("part")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+        if time and not list_matching(self.spark, f"{draft}/part=*"):
+            # No rows means no partitions, but readers need one file to learn the columns.
+            frame.limit(0).write.parquet(f"{draft}/part=0")
         self._schema = frame.schema
-        return self.read_writes([Write.at(folder)])
+        return draft
+
+    def _commit(self, draft: str, number: int, since: int, label: str) -> DataFrame:
+        folder = f"{self.path}/{number:08d}-{since:08d}-{label}"
+        rename(self.spark, draft, folder)
+        return self._read_folders(folder)
+
+
+@dataclass(frozen=True)
+class Export:
+    """A table for outside readers: plain Parquet with a folder ``<column>=<date>`` per day.
+
+    Drafts, and the days that reruns have replaced, are kept beside it in ``<path>_versions``.
+    """
+
+    spark: SparkSession
+    path: str
+    column: str
+
+    def replace_days(self, frame: DataFrame, days: Iterable[date]) -> DataFrame:
+        """Make the frame's rows of these days all that the days hold; return them as stored."""
+        version = f"{self.path}_versions/{uuid.uuid4().hex}"
+        frame.write.partitionBy(self.column).parquet(f"{version}/draft")
+        names = {f"{self.column}={day}" for day in days}
+        stored, drafted = (self._days_in(each) & names for each in (self.path, f"{version}/draft"))
+        for name in sorted(stored | drafted):
+            if name in stored:
+                rename(self.spark, f"{self.path}/{name}", f"{version}/replaced/{name}")
+            if name in drafted:
+                rename(self.spark, f"{version}/draft/{name}", f"{self.path}/{name}")
+        if not drafted:
+            return frame.limit(0)
+        reader = self.spark.read.schema(frame.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in drafted)).select(frame.columns)
+
+    def _days_in(self, folder: str) -> set[str]:
+        return {path.rsplit("/", 1)[1] for path in list_matching(self.spark, f"{folder}/*=*")}
 
 
 @dataclass(frozen=True)
@@ -129,9 +204,14 @@ class Store:
             _log.info("No store was named; writing to %s", path)
         return cls(spark, path.rstrip("/"))
 
-    def table(self, name: str, columns: str | None = None) -> Table:
+    def table(self, name: str, columns: str | None = None, time_column: str | None = None) -> Table:
         """A table of the store. Without declared ``columns`` it has those of its files."""
-        return Table(self.spark, f"{self.path}/{name}", columns)
+        return Table(self.spark, f"{self.path}/{name}", columns, time_column)
+
+    def export(self, name: str, date_column: str, environment: str = PRODUCTION) -> Export:
+        """A dated export of the store, which outside production has a prefix like the schemas."""
+        prefix = "" if environment == PRODUCTION else f"{environment}_"
+        return Export(self.spark, f"{self.path}/{prefix}{name}", date_column)
 
     def schema(self, layer: str | None, environment: str) -> Store:
         """The part of the store that holds one layer of one environment."""

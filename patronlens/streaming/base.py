@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from patronlens.models.staging import clean_rows
+from patronlens.session import STREAM_SETTINGS
 from patronlens.sources.feeds import Feed
 from patronlens.sources.readers import stream_raw
 from patronlens.sources.store import Store
-from patronlens.streaming.tables import Arrivals, KeyedTable
+from patronlens.streaming.tables import LAST_CHANGE, Arrivals, KeyedTable
 
 
 class LiveTable(ABC):
@@ -26,6 +27,7 @@ class LiveTable(ABC):
 
     name: ClassVar[str]
     keys: ClassVar[Sequence[str]]
+    merged_row: ClassVar[str] = LAST_CHANGE
 
     def __init__(
         self,
@@ -39,7 +41,7 @@ class LiveTable(ABC):
         self.files_per_batch = files_per_batch
         self.store = Store.at(spark, store_dir)
         self.own = Store(spark, f"{self.store.path}/LIVE/{self.name}")
-        self.rows = KeyedTable(self.own.table("rows"), self.keys)
+        self.rows = KeyedTable(self.own.table("rows"), self.keys, self.merged_row)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -53,7 +55,13 @@ class LiveTable(ABC):
         self.rows.upsert(batch)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Poll at an interval such as ``"1 minute"``, or else stop once nothing is left to read."""
+        """Poll at an interval such as ``"1 minute"``, or else stop once nothing is left to read.
+
+        State is kept in RocksDB, unless the session has chosen a provider of its own.
+        """
+        for name, value in STREAM_SETTINGS.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.changes()

@@ -17,6 +17,7 @@ from patronlens.reports.marketing import activation_rows
 from patronlens.sources.feeds import CLICKSTREAM
 from patronlens.sources.store import Table
 from patronlens.streaming.base import LiveTable
+from patronlens.streaming.tables import Arrivals, KeyedTable
 
 
 class AbandonedCarts(LiveTable):
@@ -62,83 +63,120 @@ class AbandonedCarts(LiveTable):
 class Visits(LiveTable):
     """Each visitor's events cut into visits that end after 30 idle minutes.
 
-    Events in one half-hour slot always belong to one visit. So a batch is reduced to its slots and
-    merged with the visitor's stored visits, in a window that the calendar bounds. Only the visits
-    that it has touched are counted again.
+    Events in one half-hour slot always belong to one visit. So a batch is reduced to its slots,
+    which are merged with the stored visits that reach into their days, and their counts are added.
+    Spark's state lets an event id count once per slot. It also notices the rare ids that are seen
+    in several slots, and only those are looked at again when a visit grows.
     """
 
     name = "visits"
     keys = ("resolved_user_id", "visit_start")
 
     _IDLE_SECONDS = 30 * 60
-    _SLOTS_PER_DAY = 24 * 60 * 60 // _IDLE_SECONDS
+    _COUNTED = {"events": "NOT as_purchase", "purchases": "as_purchase"}
 
     def changes(self) -> DataFrame:
         columns = ("customer_id", "anonymous_id", "event_timestamp", "event_type")
         events = self.clean_stream(CLICKSTREAM, *columns)
-        return project(
+        sightings = project(
             events.where(f"{VISITOR} != '' AND event_timestamp IS NOT NULL"),
             "event_id",
             "event_timestamp",
             resolved_user_id=VISITOR,
-            is_purchase=is_event("purchase"),
             slot=self._slot("event_timestamp"),
             period=epoch_day("event_timestamp"),
+            as_purchase=f"explode(IF({is_event('purchase')}, array(false, true), array(false)))",
         )
+        times = sightings.drop("event_id", "as_purchase")
+        first_in_slot = sightings.drop("event_timestamp").dropDuplicates()
+        scattered = summarize(
+            sightings, ["resolved_user_id", "event_id", "as_purchase"], slots="collect_set(slot)"
+        )
+        return union_all([times, first_in_slot, scattered.where("size(slots) > 1")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = self.record(batch, batch_id)
-        pieces = self._pieces(log.new)
-        visits = summarize(pieces, self.keys, visit_end="max(until)", grew="bool_or(is_new)")
-        covered = f"explode(sequence({self._slot('visit_start')}, {self._slot('visit_end')}))"
-        slots = derive(visits.where("grew"), slot=covered)
-        days = derive(slots, period=f"floor(slot / {self._SLOTS_PER_DAY})")
-        events = summarize(
-            log.near(log.everything, days, "resolved_user_id").join(
-                slots, ["resolved_user_id", "slot"]
-            ),
-            [*self.keys, "visit_end", "event_id"],
-            is_purchase="bool_or(is_purchase)",
+        log, label = self.record(batch, batch_id), f"batch{batch_id}"
+        if self.rows.table.writes(label):
+            return
+        scattered = KeyedTable(
+            self.own.table("scattered_ids"), ["resolved_user_id", "event_id", "as_purchase", "slot"]
+        )
+        scattered.upsert(project(log.new, *scattered.keys[:-1], slot="explode(slots)"))
+
+        pieces = self._pieces(log)
+        counts = {f"slot_{name}": f"sum(slot_{name})" for name in self._COUNTED}
+        merged = summarize(
+            pieces, self.keys, visit_end="max(until)", **counts, grew="bool_or(is_new)"
         )
-        changes = summarize(
-            events, [*self.keys, "visit_end"], events="count(*)", purchases="count_if(is_purchase)"
+        visits = self._with_surplus(merged.where("grew").drop("grew"), scattered)
+        absorbed = project(
+            pieces.where("NOT is_new AND since != visit_start"),
+            "resolved_user_id",
+            visit_start="since",
+            visit_end="until",
         )
-        if not log.all_new:
-            absorbed = pieces.where("NOT is_new AND since != visit_start")
-            gone = project(absorbed, "resolved_user_id", visit_start="since")
-            changes = union_all([changes, gone])
-        self.rows.upsert(changes, deleted="visit_end IS NULL")
-
-    def _pieces(self, arrived: DataFrame) -> DataFrame:
-        """New slots and stored visits of the batch's visitors, each with its visit's start."""
+        changes = derive(union_all([visits, absorbed]), period=epoch_day("visit_end"))
+        self.rows.upsert(changes, deleted="slot_events IS NULL", label=label)
+
+    def read(self) -> DataFrame:
+        counts = {name: f"slot_{name} - coalesce(surplus_{name}, 0)" for name in self._COUNTED}
+        return project(self.rows.read(), *self.keys, "visit_end", **counts)
+
+    def _pieces(self, log: Arrivals) -> DataFrame:
+        """New slots and the stored visits near them, each with its visit's start."""
         pieces = summarize(
-            arrived,
+            log.new.where("slots IS NULL"),
             ["resolved_user_id", "slot"],
             since="min(event_timestamp)",
             until="max(event_timestamp)",
+            **{f"slot_{name}": f"count_if({kind})" for name, kind in self._COUNTED.items()},
             is_new="true",
         )
-        stored = self.rows.matching(arrived, ["resolved_user_id"])
-        if stored is not None:
-            known = project(
-                stored, "resolved_user_id", since="visit_start", until="visit_end", is_new="false"
-            )
-            pieces = union_all([pieces, known])
+        if not log.all_new and (days := log.periods(before=1, after=1)):
+            # A visit's period is the day of its end, which only ever moves forward.
+            covers = f"day BETWEEN {epoch_day('visit_start')} AND period"
+            listed = ", ".join(map(str, days))
+            within = f"period >= {days[0]} AND exists(array({listed}), day -> {covers})"
+            stored = self.rows.matching(log.new, "resolved_user_id", within)
+            known = derive(stored, since="visit_start", until="visit_end", is_new="false")
+            pieces = union_all([pieces, known.drop("visit_start", "visit_end")])
         in_order = "PARTITION BY resolved_user_id ORDER BY since, is_new"
         earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         continues = f"since <= max(until) OVER ({earlier}) + INTERVAL {self._IDLE_SECONDS} SECONDS"
         marked = derive(pieces, opens_at=f"IF({continues}, NULL, since)")
         return derive(marked, visit_start=f"max(opens_at) OVER ({in_order})")
 
+    def _with_surplus(self, visits: DataFrame, scattered: KeyedTable) -> DataFrame:
+        """Add by how much ids that lie in several slots of a visit have been counted too often."""
+        first, last = self._slot("visit_start"), self._slot("visit_end")
+        earliest = summarize(visits, [], slot=f"coalesce(min({first}), 0)").first().slot
+        covered = project(visits, *self.keys, slot=f"explode(sequence({first}, {last}))")
+        sightings = scattered.matching(visits, "resolved_user_id", f"slot >= {earliest}")
+        ids = summarize(
+            sightings.join(covered, ["resolved_user_id", "slot"]),
+            [*self.keys, "event_id", "as_purchase"],
+            surplus="count(*) - 1",
+        )
+        sums = {f"surplus_{n}": f"sum(IF({kind}, surplus, 0))" for n, kind in self._COUNTED.items()}
+        return visits.join(summarize(ids, self.keys, **sums), list(self.keys), "left")
+
     def _slot(self, timestamp: str) -> str:
         return f"floor({epoch_second(timestamp)} / {self._IDLE_SECONDS})"
 
 
 class OfferDecisions(LiveTable):
-    """An offer and a channel for each add-to-cart event, from the stored ``offers``."""
+    """An offer and a channel for each add-to-cart event, from the stored ``offers``.
+
+    A batch never reads earlier decisions. Where an event comes again, the table keeps its first
+    decision and its earliest time.
+    """
 
     name = "offer_decisions"
     keys = ("event_id", "customer_id")
+    merged_row = """struct(
+        event_id, customer_id, min(event_timestamp) AS event_timestamp,
+        min_by(decision, _write) AS decision, false AS _deleted, min(_write) AS _write
+    )"""
 
     @property
     def offers(self) -> Table:
@@ -162,16 +200,16 @@ class OfferDecisions(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         carts = summarize(batch, self.keys, event_timestamp="min(event_timestamp)")
-        stored = self.rows.matching(batch, self.keys)
-        if stored is not None:
-            decided = project(stored, *self.keys, decided_for="event_timestamp")
-            carts = carts.join(decided, list(self.keys), "left").where(
-                "coalesce(event_timestamp < decided_for, true)"
-            )
         fallback = {
             "is_known": False,
             "recommended_offer_type": DEFAULT_OFFER,
             "recommended_channel": DEFAULT_CHANNEL,
         }
         offered = lookup(carts, derive(self.offers.read(), is_known="true"), "customer_id", "left")
-        self.rows.upsert(offered.select(*self.keys, "event_timestamp", *fallback).fillna(fallback))
+        decision = f"struct({', '.join(fallback)})"
+        self.rows.upsert(
+            project(offered.fillna(fallback), *self.keys, "event_timestamp", decision=decision)
+        )
+
+    def read(self) -> DataFrame:
+        return self.rows.read().select(*self.keys, "event_timestamp", "decision.*")

@@ -9,8 +9,8 @@ from patronlens.functions.expressions import literal
 from patronlens.functions.numbers import money_sum
 from patronlens.models.rules import has_status
 from patronlens.models.staging import cleaned, versions, winners
-from patronlens.operators.frames import project, summarize, union_all
-from patronlens.plans.loading import store_records
+from patronlens.operators.frames import project, summarize
+from patronlens.plans.loading import load_new_files
 from patronlens.sources.feeds import TRANSACTIONS
 from patronlens.sources.readers import stream_landing
 from patronlens.streaming.base import LiveTable
@@ -19,6 +19,7 @@ from patronlens.streaming.base import LiveTable
 class PaymentFileLoads(LiveTable):
     """Loads each payment file into the store's raw table once, and totals the loads by hour.
 
+    A file that a batch job has loaded into the same store is counted, but not loaded again.
     Totals are stored per batch, so a repeated batch replaces its own and nothing counts twice.
     """
 
@@ -30,18 +31,9 @@ class PaymentFileLoads(LiveTable):
         return files.where(f"feed = {literal(TRANSACTIONS.name)}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = store_records(self.store, batch, [TRANSACTIONS], f"batch{batch_id}")
-        parts = [
-            project(batch, arrival_hour=hour_start("arrived_at"), files="1"),
-            project(loaded.rejects, arrival_hour=hour_start("arrived_at"), rows_rejected="1"),
-            project(
-                loaded.rows[TRANSACTIONS],
-                arrival_hour=hour_start("_loaded_at"),
-                rows_loaded="1",
-                amount_loaded="amount",
-            ),
-        ]
-        self.rows.upsert(_hourly_totals(union_all(parts), batch_id=f"{batch_id}L"))
+        report = load_new_files(self.store, batch, TRANSACTIONS.file_format)
+        files = project(batch, "file_path", arrival_hour=hour_start("arrived_at"), files="1")
+        self.rows.upsert(_hourly_totals(files.join(report, "file_path"), batch_id=f"{batch_id}L"))
 
     def read(self) -> DataFrame:
         return _hourly_totals(self.rows.read())

@@ -67,40 +67,46 @@ class RapidRepeatAlerts(LiveTable):
     """Payments that follow the same customer's previous one within a minute.
 
     A new version can move a payment to another time or customer, which changes alerts at both
-    places. So a batch recomputes the days around every place that its payments have ever had.
+    places. Spark's state holds each payment's winning version and the days that it has ever been
+    dated on, and the winner is logged under all of them. So the log of a few days is enough to tell
+    which payments are in them now, and a batch reads only the days around its own.
     """
 
     name = "rapid_repeat_alerts"
-    keys = ("transaction_id",)
+    keys = ("transaction_id", "period")
 
     def changes(self) -> DataFrame:
-        rows = versions(self.raw_stream(TRANSACTIONS), TRANSACTIONS, _WHO_AND_WHEN)
-        values = cleaned(TRANSACTIONS, _WHO_AND_WHEN)
-        return derive(
-            rows, customer_id=values["customer_id"], period=epoch_day(values["transaction_date"])
+        payments = summarize(
+            versions(self.raw_stream(TRANSACTIONS), TRANSACTIONS, _WHO_AND_WHEN),
+            ["record_id"],
+            version="max(version)",
+            days=f"collect_set({epoch_day('version.transaction_date')})",
         )
+        customer = cleaned(TRANSACTIONS, _WHO_AND_WHEN)["customer_id"]
+        return derive(payments, customer_id=customer, period="explode(days)").drop("days")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.record(batch, batch_id)
-
-        def all_versions(of: DataFrame) -> DataFrame:
-            return of if log.all_new else log.everything.join(of, "record_id", "left_semi")
-
-        touched = all_versions(log.new)
-        context = all_versions(log.near(log.everything, touched, "customer_id", before=1, after=1))
+        touched = log.near(log.everything, log.new, "record_id")
+        neighbours = log.near(log.everything, touched, "customer_id", before=1, after=1)
+        context = log.near(log.everything, neighbours, "record_id", before=1, after=1)
         payments = project(winners(context), **cleaned(TRANSACTIONS, _WHO_AND_WHEN))
         gaps = derive(
             _with_rapid_gaps(payments.where(all_filled(_WHO_AND_WHEN))),
             period=epoch_day("transaction_date"),
         )
-        verdicts = log.near(gaps, touched, "customer_id", after=1).select(gaps.columns[:-1])
+        verdicts = log.near(gaps, touched, "customer_id", after=1)
         changes = verdicts.where("gap_seconds IS NOT NULL")
 
-        judged = union_all([verdicts, project(log.new, transaction_id="record_id")])
-        earlier = self.rows.matching(judged, self.keys)
-        if earlier is not None:
+        if not log.all_new and (days := log.periods(after=1)):
+            judged = union_all([verdicts, project(log.new, transaction_id="record_id")])
+            within = f"period IN ({', '.join(map(str, days))})"
+            earlier = self.rows.matching(judged, "transaction_id", within)
             changes = changes.join(earlier.select(*self.keys), list(self.keys), "full")
-        self.rows.upsert(changes, deleted="gap_seconds IS NULL")
+        self.rows.upsert(changes.select(gaps.columns), deleted="gap_seconds IS NULL")
+
+    def read(self) -> DataFrame:
+        return self.rows.read().drop("period")
 
 
 def _with_rapid_gaps(payments: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,8 @@ from patronlens.sources.store import Table
 # Once a table consists of this many writes, the newest are folded into one.
 FOLD_AFTER_WRITES = 32
 
+LAST_CHANGE = "max_by(struct(*), _write)"
+
 
 def _fold_small_writes(table: Table, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Keep the number of folders low.
@@ -30,19 +33,22 @@ def _fold_small_writes(table: Table, merge: Callable[[DataFrame], DataFrame]) ->
 
 
 class KeyedTable:
-    """A table that is updated by appending changes; the last change to a key wins.
+    """A table that is updated by appending changes, which ``merged_row`` aggregates per key.
 
-    Appending the same changes twice is harmless, so a batch can be repeated after a failure.
+    By default the last change wins. Appending the same changes twice is then harmless, so a batch
+    can be repeated after a failure. Folded files are sorted by ``period``, if rows have one.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]) -> None:
+    def __init__(self, table: Table, keys: Sequence[str], merged_row: str = LAST_CHANGE) -> None:
         self.table = table
         self.keys = list(keys)
+        self._merged_row = merged_row
 
-    def upsert(self, changes: DataFrame, deleted: str = "false") -> None:
+    def upsert(self, changes: DataFrame, deleted: str = "false", label: str = "rows") -> None:
         """Store at most one change per key. Rows for which ``deleted`` holds remove their key."""
-        self.table.append(derive(changes, _deleted=deleted, _write=str(self.table.next_number())))
-        _fold_small_writes(self.table, self._last_changes)
+        stamped = derive(changes, _deleted=deleted, _write=str(self.table.next_number()))
+        self.table.append(stamped, label)
+        _fold_small_writes(self.table, lambda rows: _by_period(self._last_changes(rows)))
 
     def read(self) -> DataFrame:
         writes = self.table.current_writes()
@@ -51,25 +57,32 @@ class KeyedTable:
         changes = self.table.read_writes(writes)
         return _remaining(self._last_changes(changes) if len(writes) > 1 else changes)
 
-    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """The rows that agree with a wanted row in some key columns; None before the first write.
+    def matching(self, wanted: DataFrame, key: str, within: str) -> DataFrame | None:
+        """The rows that agree with a wanted row in a key column; None before the first write.
 
-        Other rows are dropped as they are scanned, before any changes are compared.
+        Only changes that meet the condition ``within`` are scanned. If it holds for one change to
+        a key, it has to hold for all later ones.
         """
         changes = self.table.read_if_written()
         if changes is None:
             return None
-        found = changes.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+        found = changes.where(within).join(wanted.select(key).distinct(), key, "left_semi")
         return _remaining(self._last_changes(found))
 
     def _last_changes(self, changes: DataFrame) -> DataFrame:
-        return summarize(changes, self.keys, _row="max_by(struct(*), _write)").select("_row.*")
+        return summarize(changes, self.keys, _row=self._merged_row).select("_row.*")
 
 
 def _remaining(last_changes: DataFrame) -> DataFrame:
     return last_changes.where("NOT _deleted").drop("_deleted", "_write")
 
 
+def _by_period(rows: DataFrame) -> DataFrame:
+    if "period" not in rows.columns:
+        return rows
+    return rows.hint("rebalance", "period").sortWithinPartitions("period")
+
+
 class Arrivals:
     """A batch beside everything that its stream has received, for results that late rows change.
 
@@ -85,10 +98,13 @@ class Arrivals:
     @classmethod
     def record(cls, log: Table, batch: DataFrame, batch_id: int) -> Arrivals:
         """Add a batch to the log, unless an earlier attempt has done so."""
-        _fold_small_writes(
-            log, lambda rows: rows.hint("rebalance", "period").sortWithinPartitions("period")
-        )
-        new = log.append_once(batch.sortWithinPartitions("period"), f"batch{batch_id}")
+        _fold_small_writes(log, _by_period)
+        new = log.read_labelled(f"batch{batch_id}")
+        if new is None:
+            new = log.append(batch.sortWithinPartitions("period"), f"batch{batch_id}")
+        else:
+            # Spark saves the state of a stream only if every attempt computes its batch.
+            batch.write.format("noop").mode("append").save()
         return cls(new, log.read() if batch_id else new)
 
     @property
@@ -96,14 +112,26 @@ class Arrivals:
         """Whether this is the first batch, for which nothing has to be looked up."""
         return self.new is self.everything
 
+    @cached_property
+    def _new_periods(self) -> list[int]:
+        # The calendar bounds their number.
+        return [row.period for row in self.new.select("period").dropna().distinct().collect()]
+
+    def periods(self, before: int = 0, after: int = 0) -> list[int]:
+        """The periods of the batch and those within some distance of them, in order."""
+        steps = range(-before, after + 1)
+        return sorted({period + step for period in self._new_periods for step in steps})
+
     def near(
         self, rows: DataFrame, touched: DataFrame, key: str, before: int = 0, after: int = 0
     ) -> DataFrame:
-        """The rows that share a key with a touched row and lie within some periods of it."""
+        """The rows that share a key with a touched row and lie within some periods of it.
+
+        Only the periods that lie as near to those of the batch are read.
+        """
         if self.all_new:
             return rows
         spread = f"explode(sequence(period - {before}, period + {after}))"
         scope = project(touched, key, period=spread).distinct()
-        # The calendar bounds the number of periods.
-        periods = [row.period for row in scope.select("period").distinct().collect()]
-        return rows.where(rows["period"].isin(periods)).join(scope, [key, "period"], "left_semi")
+        nearby = rows.where(rows["period"].isin(self.periods(before, after)))
+        return nearby.join(scope, [key, "period"], "left_semi")

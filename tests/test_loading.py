@@ -11,7 +11,6 @@ from patronlens.sources import parsing
 from patronlens.sources.feeds import ORDER_ITEMS, PRODUCTS
 from patronlens.sources.readers import read_landing, read_landing_folders, read_raw
 from patronlens.sources.store import Store, Table
-from tests.comparing import assert_matches_sql
 from tests.shops import NOW, ago, delivered, order
 
 
@@ -75,11 +74,12 @@ def test_json_objects_are_rejected_alone_and_broken_files_whole(spark, shop, sto
     assert {row.record for row in rejects if row.problem == "not one JSON array"} == set(broken)
 
 
-@pytest.mark.parametrize("job", [loading.load_csv_feeds, loading.load_clickstream_json])
-def test_large_files_load_the_same_when_spread_over_tasks(spark, awkward_shop, monkeypatch, job):
-    monkeypatch.setattr(parsing, "LARGE_FILE_BYTES", 100)
-    assert parsing.has_large_file(read_landing(spark, awkward_shop))
-    assert_matches_sql(job(spark, awkward_shop), job.__name__, awkward_shop)
+def test_both_formats_keep_their_rejects_in_one_store(spark, shop, store_dir):
+    data_dir = shop(files=[delivered("orders/1", "header\nshort"), delivered("clickstream/1", "[")])
+    loading.load_csv_feeds(spark, data_dir, store_dir)
+    loading.load_clickstream_json(spark, data_dir, store_dir)
+    rejects = Store(spark, store_dir).table(loading.REJECTED_RECORDS).read().collect()
+    assert sorted(row.record for row in rejects) == ["[", "short"]
 
 
 @pytest.mark.parametrize("stopped_at", ["raw_order_items", "csv_load_reports"])
@@ -114,7 +114,7 @@ def test_a_stopped_load_is_finished_without_loading_a_file_twice(
 def test_order_files_can_be_merged_late_and_twice(spark, shop, store_dir):
     def file(name, arrived_at, **buyers):
         lines = (f"{order_id},{buyer},,shipped,5,,,,,,,,," for order_id, buyer in buyers.items())
-        return delivered(f"orders/{name}", "\n".join(["header", *lines]), arrived_at)
+        return delivered(f"orders/{name}", "\n".join(["header", *lines, "short"]), arrived_at)
 
     data_dir = shop(
         orders=[order("kept", "a"), order("moved", "a"), order("gone", "a"), order("healed", None)],
@@ -129,12 +129,28 @@ def test_order_files_can_be_merged_late_and_twice(spark, shop, store_dir):
         ("moved", "b", Decimal(5), "updated"),
         ("new", "a", Decimal(5), "inserted"),
     ]
-
-
-def test_files_are_read_from_a_folder_per_feed(spark, tmp_path):
-    (tmp_path / "orders" / "today").mkdir(parents=True)
-    (tmp_path / "orders" / "today" / "1.csv").write_bytes(b"header\r\nline\n")
-    (file,) = read_landing_folders(spark, str(tmp_path)).collect()
-    assert file.file_path.endswith("orders/today/1.csv")
-    assert (file.feed, file.body) == ("orders", "header\r\nline\n")
-    assert isinstance(file.arrived_at, datetime)
+    rejects = Store(spark, store_dir).table(loading.MERGED_ORDER_FILES).read().dropna()
+    assert sorted(row.file_path for row in rejects.collect()) == ["orders/newer", "orders/older"]
+
+
+def test_a_csv_file_is_split_among_tasks_and_loaded_once(spark, configure, tmp_path, store_dir):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = ["", *(f"i{n},o,p,1,1,1,1,c" if n % 100 else f"bad {n}" for n in range(2, 301)), ""]
+    landing, store = tmp_path / "landing", Store(spark, store_dir)
+    (landing / "order_items" / "today").mkdir(parents=True)
+    (landing / "order_items" / "today" / "1.csv").write_bytes("\r\n".join(lines).encode())
+    (landing / "clickstream").mkdir()
+    (landing / "clickstream" / "1.json").write_text(json.dumps([{"event_id": "e"}], indent=1))
+
+    for expected_rows in (301, 0):
+        files = read_landing_folders(spark, str(landing), loading.archived_paths(store))
+        assert files.count() == expected_rows
+        (csv,), (events,) = (
+            loading.load_new_files(store, files, each).collect() for each in loading.FILE_FORMATS
+        )
+        assert csv.file_path.endswith("order_items/today/1.csv")
+        assert (csv.rows_loaded, csv.rows_rejected, events.rows_loaded) == (296, 3, 1)
+    rejects = store.table(loading.REJECTED_RECORDS).read().select("record_number", "record")
+    assert dict(rejects.collect()) == {n: f"bad {n}" for n in (100, 200, 300)}
+    loaded = read_raw(spark, store_dir, ORDER_ITEMS).collect()
+    assert {(row.category, type(row._loaded_at)) for row in loaded} == {("c", datetime)}

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from patronlens.operators.frames import constant_rows
 from patronlens.sources.folders import materialize, publish_text, shared_folder
-from patronlens.sources.store import Table, schema_name
+from patronlens.sources.store import Export, Table, schema_name
 from patronlens.streaming import tables
 
 
@@ -22,6 +23,17 @@ def test_replacing_and_appending(spark, store_dir):
     table.append_once(spark.range(1), "first")
     table.append_once(spark.range(5), "first")
     assert ids(Table(spark, store_dir).read()) == [0, 10, 11]
+    assert [write.number for write in table.replaced_writes()] == [1]
+
+
+def test_an_export_replaces_exactly_the_days_that_are_named(spark, store_dir):
+    first, second, third = (date(2025, 7, day) for day in (1, 2, 3))
+    export, columns = Export(spark, store_dir, "day"), "id int, day date"
+    rows = constant_rows(spark, columns, [(1, first), (2, second), (3, third)])
+    export.replace_days(rows, [first, second, third])
+    rerun = constant_rows(spark, columns, [(4, first), (5, second)])
+    assert export.replace_days(rerun, [second, third]).collect() == [(5, second)]
+    assert ids(spark.read.parquet(store_dir)) == [1, 5]
 
 
 def test_a_write_that_did_not_finish_is_not_seen(spark, store_dir):

@@ -1,16 +1,23 @@
 """Live tables must end up the same however their input is cut up, ordered and interrupted."""
 
+import re
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from patronlens.operators.frames import constant_rows
+from patronlens.plans.loading import load_csv_feeds
 from patronlens.sources.feeds import TRANSACTIONS
 from patronlens.sources.readers import read_raw
+from patronlens.sources.store import Store, Table
 from patronlens.streaming import browsing, ingest, jobs, payments, tables
 from tests.comparing import assert_matches_sql
-from tests.shops import NOW, ago, awkward_rows, delivered, event, payment
+from tests.shops import NOW, ago, awkward_rows, delivered, event, payment, write_shop
+
+# The payment is made up for the tests.
+PAYMENT_FILE = "header\nT1,,A,2025-07-01 05:00:00,12.50,usd,,001234,failed,,,,,,,,false"
 
 LIVE_TABLES = {
     "stream_landing_ingest": ingest.PaymentFileLoads,
@@ -21,11 +28,14 @@ LIVE_TABLES = {
     "stream_order_payment_match": payments.OrderPaymentMatches,
     "stream_abandoned_carts": browsing.AbandonedCarts,
     "stream_visits_by_inactivity": browsing.Visits,
+    "stream_offer_decisions": browsing.OfferDecisions,
 }
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_batches_with_a_crash_and_a_fold(spark, shop, store_dir, monkeypatch, name):
+def test_shuffled_batches_with_a_crash_and_a_fold(
+    spark, shop, tmp_path, store_dir, monkeypatch, name
+):
     class Crashing(LIVE_TABLES[name]):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
@@ -44,6 +54,7 @@ def test_shuffled_batches_with_a_crash_and_a_fold(spark, shop, store_dir, monkey
         }
         return shop(**shares)
 
+    Crashing(spark, write_shop(tmp_path / "whole", **everything), store_dir).prepare(NOW)
     deliver(0, 0.7)
     with pytest.raises(StreamingQueryException):
         Crashing(spark, deliver(0.7, 0.97), store_dir, files_per_batch=1).catch_up()
@@ -84,9 +95,10 @@ def test_an_offer_is_decided_once_for_the_earliest_version_of_an_event(spark, sh
         return sorted(table.collect())
 
     schema = "customer_id string, recommended_offer_type string, recommended_channel string"
-    offers = constant_rows(spark, schema, [("a", "winback_offer", "sms")])
-    browsing.OfferDecisions(spark, shop(), store_dir).offers.replace(offers)
+    offers = browsing.OfferDecisions(spark, shop(), store_dir).offers
+    offers.replace(constant_rows(spark, schema, [("a", "winback_offer", "sms")]))
     decide(event("e1", "a", NOW), event("e2", "b", ago(days=1)), event("e3", "", NOW))
+    offers.replace(constant_rows(spark, schema, [("a", "loyalty_reward", "push")]))
     assert decide(event("E1", "A", ago(days=2)), event("e2", "b", NOW)) == [
         ("e1", "a", ago(days=2), True, "winback_offer", "sms"),
         ("e2", "b", ago(days=1), False, "new_arrival", "email"),
@@ -94,10 +106,70 @@ def test_an_offer_is_decided_once_for_the_earliest_version_of_an_event(spark, sh
 
 
 def test_ingested_files_feed_the_next_stream(spark, shop, store_dir):
-    record = "T1,,A,2025-07-01 05:00:00,12.50,usd,,001234,failed,,,,,,,,false"
-    data_dir = shop(files=[delivered("transactions/1", f"header\n{record}")])
+    data_dir = shop(files=[delivered("transactions/1", PAYMENT_FILE)])
     for _ in range(2):
         jobs.stream_landing_ingest(spark, data_dir, store_dir)
     assert read_raw(spark, store_dir, TRANSACTIONS).select("card_bin").collect() == [("001234",)]
     current = jobs.stream_transactions_upsert(spark, store_dir, store_dir)
     assert current.select("transaction_id", "is_failed").collect() == [("t1", True)]
+
+
+def test_a_batch_load_and_a_stream_load_each_file_once(spark, shop, store_dir):
+    load_csv_feeds(spark, shop(files=[delivered("transactions/1", PAYMENT_FILE)]), store_dir)
+    data_dir = shop(files=[delivered("transactions/2", PAYMENT_FILE)])
+    (totals,) = jobs.stream_landing_ingest(spark, data_dir, store_dir).collect()
+    assert load_csv_feeds(spark, data_dir, store_dir).count() == totals.rows_loaded == 2
+    assert read_raw(spark, store_dir, TRANSACTIONS).count() == 2
+
+
+def test_a_stream_ignores_a_write_that_was_torn(spark, shop, store_dir):
+    def tear(written):
+        # A made-up fragment of a Parquet file, as a killed job would leave it.
+        Path(written.inputFiles()[0].removeprefix("file://")).write_bytes(b"PAR1")
+        raise InterruptedError
+
+    rows = read_raw(spark, shop(transactions=[payment("t1", "a", NOW)]), TRANSACTIONS)
+    table = Store(spark, store_dir).table(TRANSACTIONS.table)
+    table.append(rows)
+    with pytest.raises(InterruptedError):
+        table.replace(rows, approve=tear)
+    assert jobs.stream_transactions_upsert(spark, store_dir, store_dir).count() == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_rapid_repeat_alerts", "stream_visits_by_inactivity", "stream_offer_decisions"]
+)
+def test_a_later_batch_reads_only_the_history_near_it(
+    spark, configure, shop, store_dir, monkeypatch, name
+):
+    def deliver(times):
+        data_dir = shop(
+            transactions=[payment(f"t{at}", "kiosk", at) for at in times],
+            clickstream=[event(f"e{at}", "kiosk", at, event_type="add_to_cart") for at in times],
+        )
+        return data_dir, getattr(jobs, name)(spark, data_dir, store_dir)
+
+    def recording(table, frame, *arguments):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return append(table, frame, *arguments)
+
+    configure({"spark.sql.maxMetadataStringLength": "9999"})
+    deliver([ago(minutes=20 * step) for step in range(1, 1000)])
+    plans, append = [], Table.append
+    monkeypatch.setattr(Table, "append", recording)
+    data_dir, table = deliver([ago(minutes=19.5)])
+    assert_matches_sql(table, name, data_dir)
+
+    scan = r"FileScan .*/(arrivals|rows)/00000001.*PushedFilters: (.*)"
+    history = re.findall(scan, "".join(plans))
+    assert all(re.search(r"(In|EqualTo|GreaterThanOrEqual)\(period", each) for _, each in history)
+    read = {"stream_rapid_repeat_alerts": {"arrivals", "rows"}, "stream_offer_decisions": set()}
+    assert {table for table, _ in history} == read.get(name, {"rows"})
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, shop, store_dir):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    query = ingest.CurrentPayments(plain, shop(), store_dir).start()
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress)
