@@ -6,21 +6,37 @@ import argparse
 import atexit
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.graph import devices, identities
 from patronlens.metrics import jobs as metric_jobs
-from patronlens.metrics.semantic import GRAINS, SEMANTIC_LAYER, SEMANTIC_VIEW, MetricQuery
-from patronlens.ml import anomalies, churn, recommendations, segments
+from patronlens.metrics.semantic import (
+    AGGREGATIONS,
+    GRAINS,
+    SEMANTIC_LAYER,
+    SEMANTIC_VIEW,
+    FactQuery,
+    MetricQuery,
+)
+from patronlens.ml import anomalies, churn, consumers, recommendations, segments
 from patronlens.models import jobs as model_jobs
 from patronlens.models.catalog import Models
 from patronlens.operators.frames import summarize, union_all
-from patronlens.plans import build, loading, publishing
+from patronlens.plans import build, loading, publishing, releasing, routine
 from patronlens.plans.audit import wall_clock
 from patronlens.quality import jobs as quality_jobs
-from patronlens.reports import commerce, estimates, executive, marketing, risk, segmentation
+from patronlens.reports import (
+    commerce,
+    escalations,
+    estimates,
+    executive,
+    marketing,
+    risk,
+    segmentation,
+)
 from patronlens.session import create_session
 from patronlens.sources.readers import SEGMENT_TABLE, read_landing_folders, read_segments_csv
 from patronlens.sources.store import PRODUCTION, Store
@@ -28,9 +44,9 @@ from patronlens.streaming import jobs as stream_jobs
 from patronlens.streaming.base import LiveTable
 
 _JOB_MODULES = (
-    *(loading, build, publishing, model_jobs, quality_jobs, metric_jobs),
-    *(segmentation, executive, marketing, risk, commerce, estimates),
-    *(segments, anomalies, recommendations, churn, devices, identities, stream_jobs),
+    *(loading, build, publishing, releasing, routine, model_jobs, quality_jobs, metric_jobs),
+    *(segmentation, executive, marketing, risk, escalations, commerce, estimates),
+    *(segments, anomalies, consumers, recommendations, churn, devices, identities, stream_jobs),
 )
 
 
@@ -79,14 +95,16 @@ def _run(arguments: argparse.Namespace) -> int:
         raise SystemExit("--resume needs the --as-of of the run that was stopped")
     if "as_of" in accepted:
         options.setdefault("as_of", wall_clock())
-    return _deliver(job(_session(), arguments.input, **options), arguments)
+    result = job(_session(), arguments.input, **options)
+    _deliver(result, arguments)
+    return int(job is build.ci_validation_build and not result.where("status = 'failed'").isEmpty())
 
 
 def _load(arguments: argparse.Namespace) -> int:
     """Load new files from a folder per feed into a store, which can then serve as input."""
     store = Store.at(_session(), arguments.store_dir)
-    files = read_landing_folders(store.spark, arguments.landing)
-    reports = union_all(loading.load_new_files(store, files, each) for each in ("csv", "json"))
+    files = read_landing_folders(store.spark, arguments.landing, loading.archived_paths(store))
+    reports = union_all(loading.load_new_files(store, files, each) for each in loading.FILE_FORMATS)
     if arguments.segments:
         store.table(SEGMENT_TABLE).replace(read_segments_csv(store.spark, arguments.segments))
     totals = {name: f"sum({name})" for name in ("rows_loaded", "rows_rejected")}
@@ -94,6 +112,37 @@ def _load(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _refresh(arguments: argparse.Namespace) -> int:
+    """Load new files into a store, rebuild and test it, and export the dashboard and the feed."""
+    store = Store.at(_session(), arguments.store_dir)
+    files = read_landing_folders(store.spark, arguments.landing, loading.archived_paths(store))
+    return _deliver(routine.refresh_store(store, files, arguments.as_of or wall_clock()), arguments)
+
+
+def _publish(arguments: argparse.Namespace) -> int:
+    """Publish one mart or feature table; the exit status tells whether it passed its tests."""
+    store = Store.at(_session(), arguments.store_dir)
+    models = Models(store.spark, arguments.input, arguments.as_of or wall_clock())
+    return _verdict(releasing.publish_table(models, arguments.table, store, arguments.environment))
+
+
+def _test(arguments: argparse.Namespace) -> int:
+    """Test tables as they are stored; the exit status tells whether they passed."""
+    store = Store.at(_session(), arguments.store_dir)
+    return _verdict(
+        releasing.check_stored_tables(
+            store, arguments.tables, arguments.environment, core_only=not arguments.all_tests
+        )
+    )
+
+
+def _score(arguments: argparse.Namespace) -> int:
+    """Cluster, score for anomalies and export the feed from the stored feature tables alone."""
+    store = Store.at(_session(), arguments.store_dir)
+    consumers.run_consumers(store, arguments.as_of or wall_clock(), arguments.environment)
+    return 0
+
+
 def _validate(arguments: argparse.Namespace) -> int:
     """Build and test all models outside production; the exit status tells whether they passed."""
     spark = _session()
@@ -117,8 +166,19 @@ def _follow(arguments: argparse.Namespace) -> int:
 def _metrics(arguments: argparse.Namespace) -> int:
     """Answer a metric query from the profile that the daily build has stored."""
     vocabulary = SEMANTIC_VIEW if arguments.view else SEMANTIC_LAYER
+    names = ("metrics", "by", "grain", "between", "fill_gaps")
+    options = {name: getattr(arguments, name) for name in names}
+    return _answer(partial(MetricQuery, **options, vocabulary=vocabulary), arguments)
+
+
+def _facts(arguments: argparse.Namespace) -> int:
+    """Aggregate facts of the semantic view from the profile that the daily build has stored."""
+    return _answer(partial(FactQuery, arguments.facts, arguments.by, arguments.how), arguments)
+
+
+def _answer(question: Callable[[], MetricQuery | FactQuery], arguments: argparse.Namespace) -> int:
     try:
-        query = MetricQuery(arguments.metrics, arguments.by, {}, arguments.grain, vocabulary)
+        query = question()
     except ValueError as error:
         raise SystemExit(str(error)) from error
     store = Store.at(_session(), arguments.store_dir)
@@ -126,6 +186,13 @@ def _metrics(arguments: argparse.Namespace) -> int:
     return _deliver(query.run(profile.where(arguments.where)), arguments)
 
 
+def _verdict(outcome: releasing.Outcome) -> int:
+    # There is a row per test.
+    for test in outcome.report.where("failures > 0").collect():
+        print(f"{test.status:7}{test.relation}.{test.column_name} {test.test}: {test.failures}")
+    return 0 if outcome.passed else 1
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> int:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -145,16 +212,22 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(_list)
-    run, load, validate, follow, metrics = map(command, (_run, _load, _validate, _follow, _metrics))
+    run, load, refresh, publish = map(command, (_run, _load, _refresh, _publish))
+    test, score, validate, follow = map(command, (_test, _score, _validate, _follow))
+    metrics, facts = map(command, (_metrics, _facts))
 
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("--environment", help="prod, or a prefix for all schemas")
     run.add_argument("--full-refresh", action="store_true", help="rebuild feature tables")
     run.add_argument("--resume", action="store_true", help="keep what this run time has stored")
 
-    load.add_argument("--landing", required=True, help="the folder with a folder per feed")
     load.add_argument("--segments", help="a CSV file that replaces the segment table")
 
+    published = releasing.PUBLISHED_TABLES
+    publish.add_argument("table", choices=published)
+    test.add_argument("--tables", nargs="+", choices=published, default=published)
+    test.add_argument("--all-tests", action="store_true", help="not only the core tests")
+
     validate.add_argument("--environment", default="ci", help="a prefix for all schemas")
 
     follow.add_argument("table", choices=LIVE_TABLES)
@@ -162,19 +235,29 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 
     metrics.add_argument("metrics", nargs="+")
-    metrics.add_argument("--by", nargs="+", default=[], help="dimensions to group by")
-    metrics.add_argument("--where", default="true", help="a SQL condition on profile columns")
     metrics.add_argument("--grain", choices=GRAINS, default="day", help="of time dimensions")
+    metrics.add_argument("--between", nargs=2, type=date.fromisoformat, help="days of last order")
+    metrics.add_argument("--fill-gaps", action="store_true", help="add the empty periods")
     metrics.add_argument("--view", action="store_true", help="use the semantic view's names")
-    metrics.add_argument("--environment", default=PRODUCTION)
 
-    for each in (run, load, validate, follow, metrics):
-        needed = each in (load, follow, metrics)
+    facts.add_argument("facts", nargs="+")
+    facts.add_argument("--how", nargs="+", choices=AGGREGATIONS, default=AGGREGATIONS)
+
+    for each in (run, load, refresh, publish, test, score, validate, follow, metrics, facts):
+        needed = each not in (run, validate)
         each.add_argument("--store", dest="store_dir", required=needed, help="the output folder")
-    for each in (run, validate, follow):
+    for each in (load, refresh):
+        each.add_argument("--landing", required=True, help="the folder with a folder per feed")
+    for each in (run, publish, validate, follow):
         each.add_argument("--input", required=True, help="the folder of raw tables")
+    for each in (run, refresh, publish, score, validate, follow):
         each.add_argument("--as-of", type=datetime.fromisoformat, help="default: now, in UTC")
-    for each in (run, metrics):
+    for each in (publish, test, score, metrics, facts):
+        each.add_argument("--environment", default=PRODUCTION, help="prod, or a schema prefix")
+    for each in (metrics, facts):
+        each.add_argument("--by", nargs="+", default=[], help="dimensions to group by")
+        each.add_argument("--where", default="true", help="a SQL condition on profile columns")
+    for each in (run, refresh, metrics, facts):
         each.add_argument("--output", help="save the result as Parquet in this new folder")
         each.add_argument("--rows", type=int, default=50, help="how many rows to show")
     return parser

@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronlens.clock import DEFAULT_AS_OF, run_label
+from patronlens.clock import DEFAULT_AS_OF, days_before, run_label
+from patronlens.functions.dates import in_last_days
 from patronlens.models import affinity, features, marts, orders, payments, sessions, views
 from patronlens.models.calendar import time_spine
 from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile
 from patronlens.models.staging import loaded_by, stage
 from patronlens.operators.frames import arrange
+from patronlens.session import concurrently
 from patronlens.sources.feeds import (
     CAMPAIGNS,
     CLICKSTREAM,
@@ -38,6 +40,16 @@ STAGING_VIEWS = {
     PRODUCTS: "stg_products",
 }
 
+# The large tables, with the time by whose month they are partitioned when stored.
+TIME_COLUMNS = {
+    "stg_orders": "order_date",
+    "fct_orders": "order_date",
+    "stg_transactions": "transaction_date",
+    "fct_transactions": "transaction_date",
+    "stg_events": "event_timestamp",
+    "fct_campaigns": "sent_at",
+}
+
 # The published profile and the few further columns that the feature tables read.
 WIDE_PROFILE = "customer_profile"
 _WIDE_COLUMNS = list(
@@ -103,6 +115,21 @@ class Models:
         self._stagings[feed] = staging = stage(self.raw(feed), feed, columns)
         return staging
 
+    def recent(self, feed: Feed, columns: Collection[str], days: int) -> DataFrame:
+        """:meth:`staged` for the last ``days`` only, which spares a built table's other months."""
+        name = STAGING_VIEWS[feed]
+        table = Table(self.spark, f"{self.data_dir}/{name}", time_column=TIME_COLUMNS[name])
+        if name in self.stored or self.replay or not table.writes():
+            rows = self.staged(feed, columns)
+            return rows.where(in_last_days(table.time_column, days, self.as_of))
+        view = table.read_since(days_before(self.as_of, days))
+        return arrange(view, [feed.key, *columns], **views.SHORTER_NAMES)
+
+    def compute_once(self, *names: str) -> None:
+        """Materialize models that several others are going to read."""
+        frames = concurrently(self.spark, lambda name: materialize(self[name]), names)
+        self.stored.update(zip(names, frames, strict=True))
+
     def profile(self, columns: Sequence[str], reused: bool = False) -> DataFrame:
         """Some columns of the unified profile; computed right away if they will be ``reused``."""
         built = self._built(WIDE_PROFILE, run_label(self.as_of))

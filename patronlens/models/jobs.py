@@ -83,7 +83,8 @@ def device_sharing_30d(
 ) -> DataFrame:
     """The customers and payments on each device in the last 30 days, to expose shared devices."""
     columns = ("customer_id", "transaction_date", "device_id")
-    return payments.device_sharing(read_staged(spark, data_dir, TRANSACTIONS, *columns), as_of)
+    recent = Models(spark, data_dir, as_of).recent(TRANSACTIONS, columns, 30)
+    return payments.device_sharing(recent, as_of)
 
 
 def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

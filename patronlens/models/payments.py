@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -94,7 +95,7 @@ def payment_behaviour(transactions: DataFrame, as_of: datetime) -> DataFrame:
     habit = {"preferred_payment_method": "payment_method"}
     parts = [
         summarize(recent, ["customer_id"], **variety),
-        _rapid_repeats(recent),
+        rapid_repeats(recent),
         _device_exposure(transactions, as_of),
         most_frequent(transactions, ["customer_id"], habit),
     ]
@@ -102,6 +103,11 @@ def payment_behaviour(transactions: DataFrame, as_of: datetime) -> DataFrame:
     measured = widen(_payment_totals(transactions, as_of), parts, "customer_id").fillna(
         {**quiet, "max_customers_per_device": 1}
     )
+    return with_risk_tier(measured)
+
+
+def with_risk_tier(measured: DataFrame) -> DataFrame:
+    """Add the fraud flags that follow from their measures, their number and the risk tier."""
     flags = {flag: limit.exceeded() for flag, limit in FRAUD_FLAGS.items()}
     flagged = derive(measured, **flags, fraud_signal_count=count_true(flags.values()))
     return derive(flagged, risk_tier=ladder("fraud_signal_count", ">=", RISK_TIERS, NO_RISK))
@@ -149,20 +155,21 @@ def _device_exposure(transactions: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _rapid_repeats(transactions: DataFrame) -> DataFrame:
+def rapid_repeats(transactions: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Count rapid repeats without sorting a customer's payments.
 
     Within a slot as long as the gap, every payment but the first is a repeat. Only that first one
     needs a look at the slot before, so the window is over slots and bounded by the calendar.
     """
-    timed = project(transactions, "customer_id", second=epoch_second("transaction_date"))
+    timed = project(transactions, *keys, second=epoch_second("transaction_date"))
     slots = summarize(
         derive(timed, slot=f"floor(second / {RAPID_REPEAT_SECONDS})"),
-        ["customer_id", "slot"],
+        [*keys, "slot"],
         payments="count(*)",
         earliest="min(second)",
         latest="max(second)",
     )
-    gaps = derive(slots, gap="earliest - lag(latest) OVER (PARTITION BY customer_id ORDER BY slot)")
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY slot"
+    gaps = derive(slots, gap=f"earliest - lag(latest) OVER ({in_order})")
     repeats = f"sum(payments - 1) + count_if(gap < {RAPID_REPEAT_SECONDS})"
-    return summarize(gaps, ["customer_id"], rapid_repeat_txn_count=repeats)
+    return summarize(gaps, keys, rapid_repeat_txn_count=repeats)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from patronlens.clock import DEFAULT_AS_OF, RunSeries, month_start, run_label
 from patronlens.functions.dates import days_until
 from patronlens.functions.expressions import literal
 from patronlens.models import features
-from patronlens.models.catalog import WIDE_PROFILE, Models
+from patronlens.models.catalog import TIME_COLUMNS, WIDE_PROFILE, Models
 from patronlens.models.history import advance_history, replay_history
 from patronlens.models.rules import IS_VALID_ORDER, NEVER_DAYS, has_status
 from patronlens.operators.frames import project, summarize
@@ -26,14 +26,19 @@ from patronlens.sources.store import PRODUCTION, Store, Table
 
 HISTORY = "snap_customer_profile"
 
-# Files of these tables are written in time order, so that a filter on recent days skips the rest.
-_TIME_ORDER = {
-    "stg_orders": "order_date",
-    "fct_orders": "order_date",
-    "stg_transactions": "transaction_date",
-    "fct_transactions": "transaction_date",
-    "stg_events": "event_timestamp",
-    "fct_campaigns": "sent_at",
+# The published tables, each with the column whose sum serves as its control total.
+CONTROL_TOTALS = {
+    "dim_customers": "loyalty_tier_rank",
+    "fct_orders": "net_revenue",
+    "fct_transactions": "amount",
+    "fct_campaigns": "conversion_amount",
+    "fct_customer_value": "customer_value_score",
+    "feat_customer_segmentation": "monetary_norm",
+    "feat_fraud_behavior": "fraud_signal_count",
+    "feat_personalization": "churn_risk_score",
+    HISTORY: "loyalty_tier_rank",
+    SEGMENT_TABLE: "value_score_max",
+    "time_spine": None,
 }
 
 # The columns and tests without which a table is not published on its own.
@@ -54,7 +59,14 @@ def layer_of(model: str) -> str:
 
 def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
     """The table in which one environment keeps a model."""
-    return store.schema(layer_of(model), environment).table(model)
+    return store.schema(layer_of(model), environment).table(model, None, TIME_COLUMNS.get(model))
+
+
+def control_figures(model: str) -> dict[str, str]:
+    """Aggregates by which two states of a table can be reconciled."""
+    column = CONTROL_TOTALS.get(model)
+    total = f"double(coalesce(sum({column}), 0))" if column else "double(NULL)"
+    return {"row_count": "count(*)", "control_total": total}
 
 
 def next_contents(
@@ -68,8 +80,6 @@ def next_contents(
     if model == HISTORY:
         return advance_history(table.read_if_written(), models["stg_customers"], models.as_of)
     rows = models[model]
-    if model in _TIME_ORDER:
-        return rows.sortWithinPartitions(_TIME_ORDER[model])
     stored = table.read_if_written() if model in FEATURE_TABLES and not full_refresh else None
     if stored is None or stored.isEmpty():
         return rows
@@ -77,29 +87,50 @@ def next_contents(
     return upsert(stored, fresh, "customer_id")
 
 
+def refresh_table(
+    models: Models, model: str, store: Store, environment: str, full_refresh: bool = False
+) -> DataFrame:
+    """Store one model. A table with a gate is written once, and counts only if those files pass."""
+    table = table_of(store, model, environment)
+    gate = partial(_require_gate, model) if model in _GATES else None
+    contents = next_contents(models, model, table, full_refresh)
+    return table.replace(contents, run_label(models.as_of), approve=gate)
+
+
 def dim_customers(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Replace the customer dimension, provided that both of its keys are unique and filled."""
-    return _publish(Models(spark, data_dir, as_of), "dim_customers", store_dir)
+    models, store = Models(spark, data_dir, as_of), Store.at(spark, store_dir)
+    return refresh_table(models, "dim_customers", store, environment)
 
 
-def fct_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fct_orders(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, environment: str = PRODUCTION
+) -> DataFrame:
     """Replace the order fact table, and warn of orders by unknown customers."""
-    return _publish_facts(Models(spark, data_dir), "fct_orders", store_dir)
+    models, store = Models(spark, data_dir), Store.at(spark, store_dir)
+    return _refresh_facts(models, "fct_orders", store, environment)
 
 
-def fct_transactions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fct_transactions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, environment: str = PRODUCTION
+) -> DataFrame:
     """Replace the payment fact table, and warn of payments by unknown customers."""
-    return _publish_facts(Models(spark, data_dir), "fct_transactions", store_dir)
+    models, store = Models(spark, data_dir), Store.at(spark, store_dir)
+    return _refresh_facts(models, "fct_transactions", store, environment)
 
 
-def fct_campaigns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fct_campaigns(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, environment: str = PRODUCTION
+) -> DataFrame:
     """Replace the campaign response fact table, and warn of messages to unknown customers."""
-    return _publish_facts(Models(spark, data_dir), "fct_campaigns", store_dir)
+    models, store = Models(spark, data_dir), Store.at(spark, store_dir)
+    return _refresh_facts(models, "fct_campaigns", store, environment)
 
 
 def feat_customer_segmentation(
@@ -108,10 +139,11 @@ def feat_customer_segmentation(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     full_refresh: bool = False,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Upsert the segmentation features, provided that all scaled ones lie within 0 to 1."""
-    models = Models(spark, data_dir, as_of)
-    return _publish(models, "feat_customer_segmentation", store_dir, full_refresh)
+    models, store = Models(spark, data_dir, as_of), Store.at(spark, store_dir)
+    return refresh_table(models, "feat_customer_segmentation", store, environment, full_refresh)
 
 
 def feat_fraud_behavior(
@@ -120,9 +152,11 @@ def feat_fraud_behavior(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     full_refresh: bool = False,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Upsert each customer's payment, card, device, place and speed signals."""
-    return _publish(Models(spark, data_dir, as_of), "feat_fraud_behavior", store_dir, full_refresh)
+    models, store = Models(spark, data_dir, as_of), Store.at(spark, store_dir)
+    return refresh_table(models, "feat_fraud_behavior", store, environment, full_refresh)
 
 
 def feat_personalization(
@@ -131,9 +165,11 @@ def feat_personalization(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     full_refresh: bool = False,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Upsert each customer's preferences, tiers and recommended actions."""
-    return _publish(Models(spark, data_dir, as_of), "feat_personalization", store_dir, full_refresh)
+    models, store = Models(spark, data_dir, as_of), Store.at(spark, store_dir)
+    return refresh_table(models, "feat_personalization", store, environment, full_refresh)
 
 
 def snap_customer_profile(
@@ -142,9 +178,10 @@ def snap_customer_profile(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     months_back: int = 2,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Advance the stored profile history through the starts of earlier months up to ``as_of``."""
-    table = table_of(Store.at(spark, store_dir), HISTORY)
+    table = table_of(Store.at(spark, store_dir), HISTORY, environment)
     for run in _open_runs(table, as_of, months_back):
         models = Models(spark, data_dir, run, replay=True)
         table.replace(next_contents(models, HISTORY, table), run_label(run))
@@ -157,11 +194,12 @@ def customer_history_backfill(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     days_back: int = 365,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Store the profile history that daily runs would have recorded, rebuilt from the raw log."""
     runs = RunSeries.daily(as_of, days_back + 1)
     history = replay_history(read_raw(spark, data_dir, CUSTOMERS), runs)
-    return table_of(Store.at(spark, store_dir), f"{HISTORY}_backfill").replace(history)
+    return table_of(Store.at(spark, store_dir), f"{HISTORY}_backfill", environment).replace(history)
 
 
 def feat_segmentation_refresh(
@@ -170,13 +208,14 @@ def feat_segmentation_refresh(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     months_back: int = 1,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Upsert, run by run, the segmentation features that need only customers and orders.
 
     The runs are at the starts of earlier months and at ``as_of``. Nothing is deleted: a customer
     who has turned inactive keeps the last row, on its old scale.
     """
-    table = table_of(Store.at(spark, store_dir), "feat_order_segmentation")
+    table = table_of(Store.at(spark, store_dir), "feat_order_segmentation", environment)
     scaled = {name: features.SCALED_FEATURES[name] for name in ("frequency_norm", "recency_norm")}
     for run in _open_runs(table, as_of, months_back):
         models = Models(spark, data_dir, run, replay=True)
@@ -210,12 +249,13 @@ def feat_fraud_schema_sync(
     data_dir: str,
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    environment: str = PRODUCTION,
 ) -> DataFrame:
     """Move the stored payment rates from refunds to chargebacks without a full rebuild.
 
     A run at the start of the previous month stores the old columns, and one at ``as_of`` the new.
     """
-    table = table_of(Store.at(spark, store_dir), "feat_payment_rates")
+    table = table_of(Store.at(spark, store_dir), "feat_payment_rates", environment)
     old = {"failed_txn_rate": "failed", "refund_rate": "refunded"}
     new = {"failed_txn_rate": "failed", "chargeback_rate": "chargeback"}
     for run in _open_runs(table, as_of, months_back=1):
@@ -249,25 +289,16 @@ def _open_runs(table: Table, as_of: datetime, months_back: int) -> list[datetime
     return [run for run in runs if run_label(run) > last]
 
 
-def _publish(
-    models: Models, model: str, store_dir: str | None, full_refresh: bool = False
-) -> DataFrame:
-    table = table_of(Store.at(models.spark, store_dir), model)
-    contents = next_contents(models, model, table, full_refresh)
-    if model in _GATES:
-        _require(contents, model, *_GATES[model])
-    return table.replace(contents, run_label(models.as_of))
-
-
-def _publish_facts(models: Models, model: str, store_dir: str | None) -> DataFrame:
-    stored = _publish(models, model, store_dir)
+def _refresh_facts(models: Models, model: str, store: Store, environment: str) -> DataFrame:
+    stored = refresh_table(models, model, store, environment)
     unknown = stored.where("customer_sk IS NULL").count()
     if unknown:
         _log.warning("%s has %d rows of unknown customers", model, unknown)
     return stored
 
 
-def _require(rows: DataFrame, model: str, columns: Sequence[str], tests: Sequence[str]) -> None:
+def _require_gate(model: str, rows: DataFrame) -> None:
+    columns, tests = _GATES[model]
     checks = [Check(model, column, test) for column in columns for test in tests]
     failed = run_checks(checks, lambda _: rows).where("failures > 0").collect()
     if failed:

@@ -14,9 +14,7 @@ from patronlens.models.rules import ORDER_FACTS
 from patronlens.operators.frames import union_all
 from patronlens.quality import custom, raw_tables, suites
 from patronlens.quality.checks import columns_read, run_checks
-from patronlens.session import concurrently
 from patronlens.sources.feeds import CUSTOMERS, FEEDS, ORDERS, Feed
-from patronlens.sources.folders import materialize
 from patronlens.sources.readers import SEGMENT_TABLE, read_raw
 
 
@@ -74,15 +72,15 @@ def dq_feature_tests(
 ) -> DataFrame:
     """The core tests of the three feature tables, above all that scaled features are usable."""
     models = Models(spark, data_dir, as_of)
-    _compute_once(models, [WIDE_PROFILE])
+    models.compute_once(WIDE_PROFILE)
     return _core_report(models, suites.FEATURE_TABLES)
 
 
 def dq_all_tests(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every declared column test, from the raw tables to the feature tables, in one report."""
     models = Models(spark, data_dir, as_of)
-    _compute_once(models, suites.STAGING_TABLES)
-    _compute_once(models, [WIDE_PROFILE, *suites.AGGREGATES])
+    models.compute_once(*suites.STAGING_TABLES)
+    models.compute_once(WIDE_PROFILE, *suites.AGGREGATES)
     relations = [
         *suites.SOURCE_TABLES,
         *suites.STAGING_TABLES,
@@ -116,9 +114,3 @@ def _core_report(models: Models, relations: Iterable[str]) -> DataFrame:
     checks = suites.declared_checks(relations, core_only=True)
     tables = {name: models.narrowed(name, read) for name, read in columns_read(checks).items()}
     return run_checks(checks, tables.__getitem__)
-
-
-def _compute_once(models: Models, names: list[str]) -> None:
-    """Materialize models that several others read."""
-    frames = concurrently(models.spark, lambda name: materialize(models[name]), names)
-    models.stored.update(zip(names, frames, strict=True))

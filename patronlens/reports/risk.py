@@ -114,16 +114,14 @@ def device_risk_patterns(
     well chosen. Devices are grouped in doubling bands: 1, 2 to 3, 4 to 7 and so on.
     """
     columns = ("customer_id", "transaction_date", "amount", "payment_status", "device_id")
-    recent = read_staged(spark, data_dir, TRANSACTIONS, *columns).where(
-        f"device_id IS NOT NULL AND {is_recent_payment(30, as_of)}"
-    )
+    recent = Models(spark, data_dir, as_of).recent(TRANSACTIONS, columns, 30)
     outcomes = {
         "failure_rate": has_status("failed"),
         "chargeback_rate": has_status("chargeback"),
         "night_rate": IS_NIGHT_PAYMENT,
     }
     devices = summarize(
-        recent,
+        recent.where("device_id IS NOT NULL"),
         ["device_id"],
         customers="count(DISTINCT customer_id)",
         attempts="count(*)",

@@ -8,6 +8,7 @@ FROM (
     count(*) AS lines, count(DISTINCT order_id) AS orders, sum(quantity)::BIGINT AS units,
     sum(net_line_total)::DECIMAL(22, 2) AS net_sales,
     sum(quantity * ifnull(cost_price, 0))::DECIMAL(22, 2) AS cost
-  FROM valid_orders JOIN stg_order_items USING (order_id) LEFT JOIN stg_products p USING (product_id)
+  FROM valid_orders JOIN stg_order_items USING (order_id)
+  LEFT JOIN stg_products p USING (product_id)
   WHERE order_date IS NOT NULL
   GROUP BY 1, 2, 3)

@@ -1,8 +1,10 @@
 """What builds and refreshes leave in the store, above all when they are repeated or stopped."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from patronlens.cli import JOBS
@@ -35,7 +37,7 @@ def test_a_stopped_daily_build_resumes_and_the_next_day_builds_on_it(
     replace = Table.replace
 
     def stopping(table, *arguments):
-        if table.path.endswith("fct_orders"):
+        if table.path.endswith("/fct_orders"):
             raise InterruptedError("stopped")
         return replace(table, *arguments)
 
@@ -77,11 +79,17 @@ def test_jobs_can_start_from_what_a_build_has_staged(spark, awkward_shop, store_
 
     def tables_read(as_of):
         profile = Models(spark, staged, as_of).profile(["risk_tier"])
-        return {path.split("/")[-3] for path in profile.inputFiles()}
+        return {path.split("/STAGE/")[1].split("/")[0] for path in profile.inputFiles()}
 
     assert tables_read(NOW) == {"customer_profile"}
     assert tables_read(TOMORROW) == {"stg_customers", "stg_transactions"}
 
+    for name in ("device_sharing_30d", "cart_recovery_audience"):
+        recent = JOBS[name](spark, staged)
+        plan = recent._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PartitionFilters: [^]]*part#\d+ >= 202506", plan)
+        assert_matches_sql(recent, name, awkward_shop)
+
 
 def test_validation_passes_with_warnings_and_stays_out_of_production(spark, shop, store_dir):
     models, store = Models(spark, shop(**tidy_rows())), Store(spark, store_dir)
@@ -131,7 +139,7 @@ def test_features_out_of_range_are_not_published(spark, shop, store_dir, monkeyp
     monkeypatch.setattr(features, "LOYALTY_NORM", "1.5D")
     with pytest.raises(DataQualityError, match="in_range on loyalty_norm"):
         publishing.feat_customer_segmentation(spark, shop(**tidy_rows()), store_dir)
-    assert not Path(store_dir).exists()
+    assert not publishing.table_of(Store(spark, store_dir), "feat_customer_segmentation").writes()
 
 
 @pytest.mark.parametrize(
@@ -170,6 +178,7 @@ def test_a_rerun_of_the_activation_feed_replaces_its_own_day(spark, shop, store_
     activation_feed(spark, data_dir, store_dir, ago(days=1))
     activation_feed(spark, data_dir, store_dir, NOW)
     activation_feed(spark, shop(customers=[customer("b")]), store_dir, NOW)
-    store = Store(spark, store_dir)
-    assert store.table("activation_feed/2025-06-30").read().count() == 1
-    assert store.table("activation_feed/2025-07-01").read().count() == 2
+    feed = f"{store_dir}/activation_feed"
+    assert sorted(pd.read_parquet(f"{feed}/feed_date=2025-07-01").customer_id) == ["a", "b"]
+    days = dict(spark.read.parquet(feed).groupBy("feed_date").count().collect())
+    assert days == {ago(days=1).date(): 1, NOW.date(): 2}

@@ -16,6 +16,8 @@ def test_every_job_is_listed_with_a_description(capsys):
         ("run stg_events --input nowhere --resume", "does not take resume"),
         ("run daily_build --input nowhere --resume", "needs the --as-of"),
         ("metrics happiness --store nowhere", "Unknown metric happiness"),
+        ("metrics churn_rate --between 2025-02-01 2025-01-01 --store nowhere", "ends before"),
+        ("facts happiness --store nowhere", "Unknown fact happiness"),
     ],
 )
 def test_mistakes_are_refused_before_anything_runs(arguments, message):
@@ -27,6 +29,17 @@ def test_a_failed_validation_fails_the_command(spark, shop, store_dir, capsys):
     data_dir = shop(customers=[customer("a", loyalty_tier="diamond")])
     assert main(["validate", "--input", data_dir, "--store", store_dir]) == 1
     assert "failed   ci_STAGE.stg_customers" in capsys.readouterr().out
+    assert main(["run", "ci_validation_build", "--input", data_dir, "--store", store_dir]) == 1
+
+
+def test_publishing_and_testing_tell_their_verdict(spark, shop, store_dir, capsys):
+    place = ["--store", store_dir, "--environment", "DEV"]
+    data_dir = shop(customers=[customer("a")])
+    assert main(["publish", "dim_customers", "--input", data_dir, *place]) == 0
+    shop(customers=[customer("b", loyalty_tier="diamond")])
+    assert main(["publish", "dim_customers", "--input", data_dir, *place]) == 1
+    assert main(["test", "--tables", "dim_customers", *place]) == 1
+    assert "dim_customers.loyalty_tier accepted_values: 1" in capsys.readouterr().out
 
 
 def test_a_followed_table_picks_up_files_while_it_runs(spark, shop, store_dir, monkeypatch):
@@ -58,7 +71,9 @@ def test_from_delivered_files_to_a_metric(spark, tmp_path, store_dir):
         (tmp_path / name).write_text(text)
     commands = [
         f"load --landing {tmp_path}/landing --segments {tmp_path}/segments.csv",
-        f"run daily_build --input {store_dir} --as-of 2025-07-03",
+        f"refresh --landing {tmp_path}/landing --as-of 2025-07-03",
+        "score --as-of 2025-07-03",
+        "facts max_order_value --by signup_date --how max",
         f"metrics total_revenue avg_recency_days --by loyalty_tier --output {tmp_path}/answer",
     ]
     for command in commands:
