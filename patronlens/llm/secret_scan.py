@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import literal
-from patronlens.llm import trigram_index
 from patronlens.llm.frames import let
+from patronlens.llm.trigram_index import BIT, BLOCK, answer, build_index, trigram_query
 from patronlens.operators.frames import project
 from patronlens.operators.joins import lookup
 from patronlens.sources.folders import materialize
@@ -72,12 +72,12 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RU
     runs on all. Null and empty texts have no spans. Rows with a repeated or null id are each
     judged by their own text, and an empty table gives an empty result.
     """
-    queries = {rule: query for rule in rules if (query := trigram_index.trigram_query(rule.pattern))}
-    texts = project(docs, "doc_id", "text", block=trigram_index.BLOCK, bit=trigram_index.BIT)
+    queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern))}
+    texts = project(docs, "doc_id", "text", block=BLOCK, bit=BIT)
     if queries:
         trigrams = set().union(*(query.trigrams() for query in queries.values()))
-        index = trigram_index.build_index(docs.select("doc_id", "text"), trigrams)
-        candidates = materialize(trigram_index.answer(index, list(queries.values())))
+        index = build_index(docs.select("doc_id", "text"), trigrams)
+        candidates = materialize(answer(index, list(queries.values())))
         texts = lookup(texts, candidates, "block", "left")
 
     passed = {rule: f"(candidates[{place}] & bit) != 0" for place, rule in enumerate(queries)}

@@ -1,6 +1,6 @@
 """Scoring documents for toxicity with a recurrent network over overlapping windows of words.
 
-A word enters the network twice, as itself and as its character 4-grams, so that inflected and
+A word enters the network twice, as itself and as its character n-grams, so that inflected and
 unseen forms are recognized. Each of the two views has a learned embedding and an evidence value:
 how much more often the labelled texts have it in toxic than in clean ones. The network gives every
 window a score, and a document has the score of its worst window. So a short insult in a long text
@@ -32,7 +32,8 @@ WINDOW, STRIDE = 32, 24
 _EMBEDDING, _HIDDEN = 5, 12
 _VIEW = 1 + _EMBEDDING
 _VOCABULARY = 200_000
-_SMOOTHING = 4
+_GRAM_BYTES = 6
+_SMOOTHING = 20
 _BATCH_TEXTS, _LEAST_BATCHES = 32, 16
 _STEPS, _RATE, _EMBEDDING_RATE = 240, 0.03, 0.01
 _WINDOWS_AT_ONCE = 512
@@ -56,10 +57,9 @@ class _Encoded(NamedTuple):
 
         # The spaces around a word mark its first and last gram.
         framed = words.lengths[example] + 2
-        grams = np.maximum(framed - 3, 1)
-        gram_keys = words.read(
-            ranges(words.starts[example] - 1, grams), np.repeat(np.minimum(framed, 4), grams)
-        )
+        sizes = np.minimum(framed, _GRAM_BYTES)
+        grams = framed - sizes + 1
+        gram_keys = words.read(ranges(words.starts[example] - 1, grams), np.repeat(sizes, grams))
 
         # The last window ends with its text. Only a shorter text is filled up, with the word -1.
         spare = np.maximum(words.counts - WINDOW, 0)
@@ -183,7 +183,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
 
     embeddings = np.zeros((len(totals) + 1, _EMBEDDING), np.float32)
     model = ToxicityModel(totals.index, _evidence(totals.to_numpy()), embeddings, weights)
-    importance = (len(dealt) / 2 / class_sizes).astype(np.float32)
+    # The rare class is weighted up halfway only. Full balance would raise many false alarms.
+    importance = np.sqrt(len(dealt) / 2 / class_sizes).astype(np.float32)
     optimizer = Adam(weights)
     epochs = [random.permutation(count) for _ in range(math.ceil(_STEPS / count))]
     schedule = np.concatenate(epochs)
@@ -194,7 +195,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
 
 
 def _tally(texts: pa.Array, labels: np.ndarray) -> pd.DataFrame:
-    """For each word and gram, how often clean and toxic texts have it; a word counts once a text."""
+    """How often clean and toxic texts have each word and gram; a word counts once a text."""
     encoded = _Encoded.of(texts)
     owners = np.repeat(np.arange(len(labels)), np.diff(encoded.window_bounds))
     uses = pd.unique((owners << 32 | encoded.windows)[encoded.windows >= 0])

@@ -1,4 +1,4 @@
-"""Small corpora of made-up text, and the plainest possible versions of what the operators compute."""
+"""Small corpora of made-up text, and the plainest versions of what the operators compute."""
 
 from __future__ import annotations
 

@@ -17,7 +17,8 @@ def even_documents(words_by_source: dict[str | None, int]) -> list[tuple]:
 def test_schedules_rotate_by_code_point_with_null_last(spark):
     docs = frame(spark, [(1, "", name) for name in ("é", "b", None, "B", "", "b")], SOURCED)
     dealt = rotating_schedules(docs, [(3, 3), (1, 1), (2, 2)]).collect()
-    assert {row.source: row.schedule[0] for row in dealt} == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
+    weights = {row.source: row.schedule[0] for row in dealt}
+    assert weights == {"": 3, "B": 1, "b": 2, "é": 3, None: 1}
 
 
 def test_the_excess_of_capped_sources_is_shared_out_again(spark):
@@ -27,7 +28,8 @@ def test_the_excess_of_capped_sources_is_shared_out_again(spark):
     rows = jobs.mix_plan(docs).collect()
     targets = {"a": 200, "b": 1100, None: 800}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
-    assert {name: sum(row.taken for row in rows if row.source == name) for name in targets} == targets
+    for source, target in targets.items():
+        assert sum(row.taken for row in rows if row.source == source) == target
 
 
 def test_each_part_of_training_follows_the_schedules(spark, configure):

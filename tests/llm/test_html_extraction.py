@@ -74,7 +74,8 @@ def test_furniture_around_and_within_the_article_is_left_out(rng, wrapper):
 
 def test_labelled_pages_teach_what_no_name_gives_away(spark, rng):
     def page() -> tuple[str, int, int]:
-        before, text = f'<div class="k"><p>{prose(rng, 90)}</p></div><div class="q">', prose(rng, 40)
+        before = f'<div class="k"><p>{prose(rng, 90)}</p></div><div class="q">'
+        text = prose(rng, 40)
         return f"{before}{text}</div>", len(before), len(before) + len(text)
 
     weights = fit_weights(frame(spark, [*(page() for _ in range(200)), (None, 0, 1)], LABELLED))
@@ -85,7 +86,7 @@ def test_labelled_pages_teach_what_no_name_gives_away(spark, rng):
 
 def test_odd_pages_get_a_row_each(spark):
     long = "<main>" + "<div><p>word " * 50_000
-    rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>a</p>"), (3, "u", "<p>a</p>"), (4, "", long)]
+    rows = [(1, None, None), (2, "u", ""), *[(3, "u", "<p>a</p>")] * 2, (4, "", long)]
     pages = with_clashing_columns(frame(spark, [*rows, (None, "u", "&#" + "9" * 5000)], PAGES))
     found = extract_articles(pages, fit_weights(label_by_markup(pages))).collect()
     assert len(found) == 6
@@ -100,7 +101,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_finds_the_marked_articles(spark, sample_corpus):
     pages = jobs.read_table(spark, sample_corpus, "pages").collect()
     rows = jobs.page_articles(spark, sample_corpus).collect()
-    assert {row.page_id: row.text for row in rows} == {p.page_id: marked_text(p.html) for p in pages}
+    expected = {page.page_id: marked_text(page.html) for page in pages}
+    assert {row.page_id: row.text for row in rows} == expected
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
