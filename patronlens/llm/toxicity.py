@@ -33,7 +33,7 @@ _EMBEDDING, _HIDDEN = 5, 12
 _VIEW = 1 + _EMBEDDING
 _VOCABULARY = 200_000
 _GRAM_BYTES = 6
-_SMOOTHING = 20
+_SMOOTHING = 10
 _BATCH_TEXTS, _LEAST_BATCHES = 32, 16
 _STEPS, _RATE, _EMBEDDING_RATE = 240, 0.03, 0.01
 _WINDOWS_AT_ONCE = 512
@@ -214,10 +214,10 @@ def _most_common(tallies: Sequence[pd.DataFrame]) -> pd.DataFrame:
 
 
 def _evidence(counts: np.ndarray) -> np.ndarray:
-    """Smoothed log odds ratios in favour of toxicity, and a last 0 for unknown features."""
+    """By how much features more than double the odds of toxicity, and a 0 for unknown ones."""
     shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
     clean, toxic = np.log1p(counts / (_SMOOTHING * shares)).T
-    return np.append(np.maximum(toxic - clean, 0) / 2, 0).astype(np.float32)
+    return np.append(np.maximum(toxic - clean - math.log(2), 0), 0).astype(np.float32)
 
 
 class _Batch(NamedTuple):
