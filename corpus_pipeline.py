@@ -8,7 +8,8 @@ rows, one survives deduplication. No documents in means no documents out.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,9 @@ from patronlens.llm.curriculum import apply_mix
 from patronlens.llm.decontamination import drop_contaminated
 from patronlens.llm.jobs import SHARD_WEIGHTS, mix_plan, read_table, toxicity_model
 from patronlens.llm.near_dedup import drop_near_duplicates
-from patronlens.llm.sharding import STORED_ORDER, assign_shards
+from patronlens.llm.sharding import STORED_ORDER, assign_shards, write_shards
 from patronlens.llm.toxicity import drop_toxic
+from patronlens.session import create_session
 from patronlens.sources.folders import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a corpus folder and write a folder of Parquet files per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(create_session(), arguments.corpus), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
