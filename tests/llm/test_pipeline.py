@@ -22,7 +22,7 @@ def staged(spark, docs, corpus: str) -> dict:
     return results
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_corpus, sample_texts):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, sample_corpus, sample_texts):
     docs = jobs.read_table(spark, sample_corpus, "documents")
     *earlier, last = staged(spark, docs, sample_corpus).values()
     assert all(result.dtypes == docs.dtypes for result in earlier)
@@ -43,7 +43,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_corpus, sampl
     assert all(row.text == clean[row.doc_id] for row in rows)
     words = sum(row.size for row in plan)
     assert sum(len(row.text.split()) for row in rows) == pytest.approx(1.5 * words, rel=0.02)
-    assert corpus_pipeline.run(spark, sample_corpus).orderBy("shard", "slot").collect() == rows
+
+    corpus_pipeline.main([sample_corpus, str(tmp_path / "shards")])
+    written = spark.read.parquet(str(tmp_path / "shards")).select(last.columns)
+    assert written.orderBy("shard", "slot").collect() == rows
 
 
 def test_odd_rows_and_extra_columns_get_through(spark, sample_corpus):
