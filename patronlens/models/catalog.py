@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,9 +135,18 @@ class Models:
         built = self._built(WIDE_PROFILE, run_label(self.as_of))
         if built is not None:
             return arrange(built, columns)
-        profile = build_profile(self["dim_customers"], self.staged, self.as_of, columns)
+        profile = build_profile(self["dim_customers"], self._staged_once, self.as_of, columns)
         return materialize(profile) if reused else profile
 
+    def _staged_once(self, reads: Mapping[Feed, Sequence[str]]) -> dict[Feed, DataFrame]:
+        """Stored stagings, since Spark would pick the winning versions again for every reader."""
+
+        def stored(feed: Feed) -> DataFrame:
+            rows = self.staged(feed, reads[feed])
+            return materialize(rows) if self._built(STAGING_VIEWS[feed]) is None else rows
+
+        return dict(zip(reads, concurrently(self.spark, stored, reads), strict=True))
+
     def _built(self, name: str, label: str = "*") -> DataFrame | None:
         if name in self.stored or self.replay:
             return self.stored.get(name)

@@ -143,14 +143,14 @@ def _sections(as_of: datetime) -> list[_Section]:
 
 def build_profile(
     dimension: DataFrame,
-    staged: Callable[[Feed, Sequence[str]], DataFrame],
+    staged: Callable[[Mapping[Feed, Sequence[str]]], Mapping[Feed, DataFrame]],
     as_of: datetime,
     columns: Sequence[str],
 ) -> DataFrame:
     """One row per customer of the dimension, with the wanted columns.
 
-    Only the sections that give one of the columns are built. ``staged`` is asked once per feed,
-    for all that those sections read, so they share a single scan and shuffle of it. Every section
+    Only the sections that give one of the columns are built. ``staged`` is asked once, for all
+    that those sections read of each feed, so they share a single staging of it. Every section
     ends with one row per customer, hence no join here has a hot key.
     """
     wanted = set(columns).union(*(SCORECARDS.get(name, ()) for name in columns))
@@ -160,7 +160,7 @@ def build_profile(
     for section in sections:
         for feed, names in section.reads.items():
             reads[feed].update(names)
-    inputs = {feed: staged(feed, sorted(names)) for feed, names in reads.items()}
+    inputs = staged({feed: sorted(names) for feed, names in reads.items()})
 
     parts = [
         arrange(

@@ -6,6 +6,16 @@ from collections import Counter
 import pytest
 
 from patronlens.cli import JOBS
+from patronlens.ml.anomalies import score_anomalies
+from patronlens.ml.recommendations import recommend
+from patronlens.models import catalog
+from patronlens.models.features import FRAUD_NORMS
+from patronlens.operators.frames import project
+
+
+def final_plan(result):
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
 @pytest.fixture
@@ -14,13 +24,21 @@ def executed_plan(spark, configure, sample_shop):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
     )
+    return lambda name: final_plan(JOBS[name](spark, sample_shop))
 
-    def plan_of(name):
-        result = JOBS[name](spark, sample_shop)
-        result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
-    return plan_of
+@pytest.fixture
+def tiny_partitions(configure):
+    """Settings under which a few thousand rows with one key are as hot as billions would be."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.files.maxPartitionBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
 
 
 @pytest.mark.parametrize(
@@ -37,3 +55,33 @@ def test_each_feed_is_scanned_once_and_nothing_is_gathered_or_broadcast(executed
 def test_copies_of_a_record_are_combined_before_the_shuffle(executed_plan):
     below_the_shuffle = executed_plan("stg_events").split("Exchange")[1]
     assert "partial_max" in below_the_shuffle
+
+
+def test_the_profile_picks_the_winning_versions_of_each_feed_once(executed_plan, monkeypatch):
+    def recording(frame):
+        stored.extend(re.findall(r"raw_\w+", " ".join(frame.inputFiles())))
+        return materialize(frame)
+
+    stored, materialize = [], catalog.materialize
+    monkeypatch.setattr(catalog, "materialize", recording)
+    plan = executed_plan("fct_customer_value")
+    assert len(stored) == len(set(stored)) == 5
+    assert re.findall(r"FileScan .*?/(raw_\w+)\.parquet", plan) == ["raw_customers"]
+
+
+def test_customers_with_one_anomaly_score_are_split_among_tasks(spark, tiny_partitions):
+    features = project(
+        spark.range(0, 20_000, 1, 4),
+        customer_id="md5(string(id))",
+        fraud_signal_count="0",
+        risk_tier="'NORMAL'",
+        **dict.fromkeys(FRAUD_NORMS, "IF(id < 50, id / 50, 0)"),
+    )
+    assert "Join(skew=true)" in final_plan(score_anomalies(features, trees=5))
+
+
+def test_buyers_who_want_the_same_bestseller_are_split_among_tasks(spark, tiny_partitions):
+    bought = project(spark.range(0, 20_000, 1, 4), customer_id="md5(string(id))", product_id="'0'")
+    shelves = project(spark.range(9), product_id="string(id)", category="'c'", subcategory="'s'")
+    plan = final_plan(recommend(bought, bought, shelves, 1))
+    assert re.search(r"Join\(skew=true\) \[shelf#\d+, place", plan)
