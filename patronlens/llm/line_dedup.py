@@ -42,15 +42,16 @@ def drop_recurring_lines(
     """
     if min_documents < 2 or depth < 1 or not 0 < similarity <= 1:
         raise ValueError("Templates need two documents, a leading token and a share in (0, 1]")
-    texts = project(docs, "text", document=_DOCUMENT)
-    every_line = texts.selectExpr(
+    every_line = project(docs, "text", document=_DOCUMENT).selectExpr(
         "document", f"posexplode(split(text, {_LINE_BREAK})) AS (number, line)"
     )
-    # Only hashes are stored and shuffled. The few lines whose tokens matter are read again.
-    lines = materialize(_parsed(every_line, depth, similarity).drop("line", "shape"))
-    templates = materialize(
-        _generalised(_in_shared_leaves(lines, texts, min_documents), depth, similarity)
-    )
+    hashed = materialize(_parsed(every_line, depth, similarity).drop("line", "shape"))
+    lines = _in_busy_leaves(hashed, min_documents)
+
+    # So far only hashes have moved. The rest is a single query, in which one shuffle of the texts
+    # serves both to fetch the few lines whose tokens matter and to clean the documents.
+    packed = pack(docs, document=_DOCUMENT)
+    templates = _generalised(_wordings(lines.where("varied"), packed), depth, similarity)
     filed = project(
         lookup(lines, templates, "wording", "left"),
         "document",
@@ -59,12 +60,10 @@ def drop_recurring_lines(
     )
     spread = summarize(filed, ["template"], texts="count(DISTINCT document.content)")
     recurring = lookup(filed, spread.where(f"texts >= {min_documents}"), "template")
-    dropped = materialize(
-        summarize(recurring, ["document"], numbers="sort_array(collect_set(number))")
-    )
+    dropped = summarize(recurring, ["document"], numbers="sort_array(collect_set(number))")
 
     split = derive(
-        lookup(pack(docs, document=_DOCUMENT), dropped, "document", "left"),
+        lookup(packed, dropped, "document", "left"),
         lines=f"split(record.text, {_LINE_BREAK})",
         dropped_lines="coalesce(numbers, array())",
     )
@@ -84,7 +83,7 @@ def _occurrences(part: str, text: str) -> str:
 
 
 def _parsed(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
-    """Each ``line`` that has tokens, with its masked ``shape``, its ``leaf`` and its ``wording``."""
+    """Each ``line`` that has tokens, with its masked ``shape``, ``leaf`` and ``wording``."""
     tokens = f"({_occurrences(' ', 'spaced')} + 1)"
     fixed_enough = f"{tokens} - {_occurrences(_VARIABLE, 'masked')} >= {similarity} * {tokens}"
     regular = let(
@@ -104,25 +103,29 @@ def _parsed(lines: DataFrame, depth: int, similarity: float) -> DataFrame:
     )
 
 
-def _in_shared_leaves(lines: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
-    """One ``line`` for each wording, with its ``uses``, in the leaves that have something to merge."""
+def _in_busy_leaves(lines: DataFrame, least: int) -> DataFrame:
+    """The lines of leaves that have enough for a template, and whether their leaf is ``varied``."""
     leaves = summarize(lines, ["leaf"], uses="count(*)", varied="min(wording) != max(wording)")
-    shared = leaves.where(f"varied AND uses >= {min_documents}").select("leaf")
+    return materialize(lookup(lines, leaves.where(f"uses >= {least}").drop("uses"), "leaf"))
+
+
+def _wordings(lines: DataFrame, packed: DataFrame) -> DataFrame:
+    """One ``line`` for each wording, fetched from its document, with the wording's ``uses``."""
     wordings = summarize(
-        lookup(lines, shared, "leaf"),
+        lines,
         ["wording"],
         uses="count(DISTINCT document.content)",
         place="min(struct(document, number))",
-    )
-    wanted = summarize(
-        wordings.select("place.*", "uses"), ["document"], wanted="collect_list(struct(number, uses))"
-    )
+    ).select("place.*", "uses")
+    wanted = summarize(wordings, ["document"], wanted="collect_list(struct(number, uses))")
+    # Binding the whole record keeps Spark from pruning it, which would take a shuffle of its own.
     picked = let(
         "lines",
-        f"split(text, {_LINE_BREAK})",
+        let("whole", "record", f"split(whole.text, {_LINE_BREAK})"),
         "transform(wanted, each -> struct(lines[each.number] AS line, each.uses))",
     )
-    return lookup(texts, materialize(wanted), "document").selectExpr(f"inline({picked})").distinct()
+    fetched = lookup(packed, materialize(wanted), "document")
+    return fetched.selectExpr(f"inline({picked})").distinct()
 
 
 def _generalised(lines: DataFrame, depth: int, similarity: float) -> DataFrame:

@@ -40,7 +40,8 @@ def cleaned_in_memory(texts) -> dict[str, str]:
 
 
 def test_templates_go_and_prose_stays(spark, rng):
-    bodies = [f"{prose(rng, 20)}\n\n{n} {n + 1} {n + 2}\nAt the end {prose(rng, 6)}" for n in (1, 4, 7)]
+    tables = ("1 2 3", "4 5 6", "7 8 9")
+    bodies = [f"{prose(rng, 20)}\n\n{table}\nAt the end {prose(rng, 6)}" for table in tables]
     texts = [
         f"Page {page} of 12\n{body}\nThanks for subscribing to {name}  today\r"
         for page, body, name in zip((1, 2, 10), bodies, ("Maria", "Chen", "Ade"), strict=True)
@@ -87,3 +88,13 @@ def test_the_job_agrees_with_a_tree_in_memory(spark, sample_corpus, sample_texts
         doc_id: expected[text] for doc_id, text in sample_texts.items()
     }
     assert not runs_python(result)
+
+
+def test_the_texts_are_shuffled_once(spark, configure, sample_corpus):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
+    result = drop_recurring_lines(jobs.read_table(spark, sample_corpus, "documents"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert len(re.findall(r"FileScan .*documents\.parquet", plan)) == 1
