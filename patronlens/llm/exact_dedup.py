@@ -19,8 +19,11 @@ from itertools import count
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from patronlens.functions.expressions import literal
+from patronlens.llm.frames import pack, unpack, without
 from patronlens.llm.words import WHITE_SPACE
 from patronlens.operators.frames import derive, project, summarize
 from patronlens.operators.joins import lookup
@@ -105,6 +108,24 @@ def find_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """All columns of the one row of each group that :func:`find_exact_duplicates` keeps."""
+    groups = materialize(find_exact_duplicates(docs, bucket_bytes))
+    dropped = groups.where("NOT kept")
+    # Where an id has both kept and dropped rows, only their texts can tell them apart.
+    contested = groups.where("kept").join(
+        project(dropped, dropped_id="doc_id").distinct(), F.expr("doc_id <=> dropped_id"), "semi"
+    )
+    if contested.isEmpty():
+        return without(docs, dropped)
+    digest = f"sha2(translate(coalesce(text, ''), {literal(WHITE_SPACE.decode())}, ''), 256)"
+    rows = pack(docs, key=f"struct(bigint(doc_id) AS doc_id, {digest} AS text_sha256)").join(
+        project(contested, key="struct(doc_id, text_sha256)"), "key", "semi"
+    )
+    longest = summarize(rows, ["key"], record="max_by(record, length(coalesce(record.text, '')))")
+    return without(docs, dropped).unionByName(unpack(longest))
+
+
 def _partition(spill: DataFrame, level: int, bucket_bytes: int) -> DataFrame | None:
     """The next spill file: the open records of this one, bucket by bucket. None if it has none."""
     # Any bucket admits eight records, so that even copies of a huge text meet in the end.

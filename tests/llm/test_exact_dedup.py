@@ -5,6 +5,7 @@ from patronlens.llm import jobs
 from patronlens.llm.exact_dedup import (
     BUCKET_BYTES,
     EXACT_DUPLICATES_SQL,
+    drop_exact_duplicates,
     find_exact_duplicates,
     first_equals,
 )
@@ -49,6 +50,15 @@ def test_the_longest_original_stays_and_then_the_smallest_id(spark):
     ]
 
 
+@pytest.mark.parametrize("repeats", [[], [(2, "ab"), (2, "a b"), (3, None), (None, "c")]])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, repeats):
+    staying = [(2, "a b"), (2, "other"), (3, None), (None, "c")]
+    docs = with_clashing_columns(frame(spark, [(1, "ab"), (4, ""), *staying, *repeats]))
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row[:2] for row in kept.collect()), key=str) == staying
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_exact_duplicates(frame(spark, [])).collect() == []
 
