@@ -10,9 +10,11 @@ is not diluted, and training needs no more than a label per document.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +38,7 @@ _GRAM_BYTES = 6
 _SMOOTHING = 10
 _BATCH_TEXTS, _LEAST_BATCHES = 32, 16
 _STEPS, _RATE, _EMBEDDING_RATE = 240, 0.03, 0.01
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _TALLIES_AT_ONCE = 512, 8
 
 
 class _Encoded(NamedTuple):
@@ -125,7 +127,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the documents that ``labels`` marks as ``toxic``, 1 or 0.
 
-    Training runs in one process, on a sample of whole texts that holds at most ``max_texts`` and
+    Training runs in one task, on a sample of whole texts that holds at most ``max_texts`` and
     ``max_bytes`` of each class. Null labels and labels of unknown documents are ignored. Copies of
     a text count once, and of conflicting labels 1 wins. Reruns give the same model.
     """
@@ -140,9 +142,9 @@ def fit_toxicity(
         summarize(drawn, ["text"], toxic="max(toxic)"),
         bytes="sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY xxhash64(text))",
     )
-    rows = sample.where(f"bytes <= {max_bytes}").toArrow()
-    rows = rows.sort_by([("toxic", "ascending"), ("bytes", "ascending")])
-    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    bounded = sample.where(f"bytes <= {max_bytes}").repartition(1)
+    (fitted,) = bounded.mapInArrow(_fit, "model binary").collect()
+    return ToxicityModel(**pickle.loads(fitted.model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -174,12 +176,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     dealt = usable[np.argsort(labels[usable], kind="stable")]
     count = max(math.ceil(len(dealt) / _BATCH_TEXTS), min(_LEAST_BATCHES, class_sizes.min()))
     groups = [dealt[start::count] for start in range(count)]
-    tallies = [_tally(texts.take(group), labels[group]) for group in groups]
-    totals = _most_common(tallies)
-    batches = [
-        _Batch.of(texts.take(group), labels[group], tally, totals)
-        for group, tally in zip(groups, tallies, strict=True)
-    ]
+    totals = _most_common(_tally(_Encoded.of(texts.take(group)), labels[group]) for group in groups)
+    batches = [_Batch.of(texts.take(group), labels[group], totals) for group in groups]
 
     embeddings = np.zeros((len(totals) + 1, _EMBEDDING), np.float32)
     model = ToxicityModel(totals.index, _evidence(totals.to_numpy()), embeddings, weights)
@@ -194,9 +192,8 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     return model
 
 
-def _tally(texts: pa.Array, labels: np.ndarray) -> pd.DataFrame:
+def _tally(encoded: _Encoded, labels: np.ndarray) -> pd.DataFrame:
     """How often clean and toxic texts have each word and gram; a word counts once a text."""
-    encoded = _Encoded.of(texts)
     owners = np.repeat(np.arange(len(labels)), np.diff(encoded.window_bounds))
     uses = pd.unique((owners << 32 | encoded.windows)[encoded.windows >= 0])
     text, word = np.divmod(uses, 1 << 32)
@@ -207,8 +204,10 @@ def _tally(texts: pa.Array, labels: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate([by_word, by_gram])).groupby(keys, sort=False).sum()
 
 
-def _most_common(tallies: Sequence[pd.DataFrame]) -> pd.DataFrame:
-    totals = pd.concat(tallies).groupby(level=0, sort=False).sum()
+def _most_common(tallies: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    totals = next(tallies)
+    while more := list(islice(tallies, _TALLIES_AT_ONCE)):
+        totals = pd.concat([totals, *more]).groupby(level=0, sort=False).sum()
     uses = totals.sum(axis=1)
     return totals.loc[uses[uses > 1].nlargest(_VOCABULARY).index]
 
@@ -230,13 +229,11 @@ class _Batch(NamedTuple):
     labels: np.ndarray
 
     @classmethod
-    def of(
-        cls, texts: pa.Array, labels: np.ndarray, own: pd.DataFrame, totals: pd.DataFrame
-    ) -> _Batch:
+    def of(cls, texts: pa.Array, labels: np.ndarray, totals: pd.DataFrame) -> _Batch:
         encoded = _Encoded.of(texts)
         features = _Features.of(encoded, totals.index)
-        others = totals.to_numpy() - own.reindex(totals.index, fill_value=0).to_numpy()
-        evidence = features.evidence(_evidence(others))
+        own = _tally(encoded, labels).reindex(totals.index, fill_value=0)
+        evidence = features.evidence(_evidence(totals.to_numpy() - own.to_numpy()))
         windows = encoded.windows.astype(np.int32)
         return cls(windows, encoded.window_bounds, features, evidence, labels)
 
@@ -275,6 +272,14 @@ def _window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray) -
     return logits
 
 
+def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    rows.sort(key=lambda row: (row["toxic"], row["bytes"]))
+    texts = pa.array([row.pop("text") for row in rows], pa.string())
+    model = train(texts, np.array([row["toxic"] for row in rows], np.int64))
+    yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
+
 def _score(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})

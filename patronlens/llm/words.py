@@ -16,7 +16,7 @@ PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
