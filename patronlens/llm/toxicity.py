@@ -35,7 +35,7 @@ _EMBEDDING, _HIDDEN = 5, 12
 _VIEW = 1 + _EMBEDDING
 _VOCABULARY = 200_000
 _GRAM_BYTES = 6
-_SMOOTHING = 10
+_SMOOTHING = 20
 _BATCH_TEXTS, _LEAST_BATCHES = 32, 16
 _STEPS, _RATE, _EMBEDDING_RATE = 240, 0.03, 0.01
 _WINDOWS_AT_ONCE, _TALLIES_AT_ONCE = 512, 8
@@ -143,8 +143,10 @@ def fit_toxicity(
         bytes="sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY xxhash64(text))",
     )
     bounded = sample.where(f"bytes <= {max_bytes}").repartition(1)
-    (fitted,) = bounded.mapInArrow(_fit, "model binary").collect()
-    return ToxicityModel(**pickle.loads(fitted.model))
+    fitted = bounded.mapInArrow(_fit, "model binary").collect()
+    if not fitted:
+        return train(pa.array([], pa.string()), np.empty(0, np.int64))
+    return ToxicityModel(**pickle.loads(fitted[0].model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
