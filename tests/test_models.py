@@ -102,6 +102,11 @@ def test_staging_reads_no_column_right_of_the_last_wanted_one(spark, empty_shop,
 
 
 def test_a_narrow_profile_reads_only_the_feeds_that_it_needs(spark, empty_shop):
-    profile = Models(spark, empty_shop).profile(["customer_id", "risk_tier"])
-    tables = {path.split("/")[-2] for path in profile.inputFiles()}
-    assert tables == {"raw_customers.parquet", "raw_transactions.parquet"}
+    class Recording(Models):
+        def raw(self, feed):
+            tables.append(feed.table)
+            return super().raw(feed)
+
+    tables = []
+    Recording(spark, empty_shop).profile(["customer_id", "risk_tier"])
+    assert tables == ["raw_customers", "raw_transactions"]
