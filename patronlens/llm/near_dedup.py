@@ -5,17 +5,18 @@ a band share a bucket, and two members of a bucket are linked if their full sets
 The groups are those that comparing all members of every bucket would give, but the pairs of a
 bucket are never listed:
 
-1. Every member is compared with the bucket's most typical member. That settles pairs, and families
-   of copies however large they are.
+1. Every member is compared with the bucket's most typical one, its pivot. That settles pairs, and
+   families of copies however large they are.
 2. Where a bucket still spans several groups, a member leaves it if too few of its shingles occur in
    other groups for any link. That settles documents which only share a passage.
-3. The rest is compared in tiles of bounded size, except within the bucket's largest group. A tile
-   returns only the links that join groups.
+3. What is left of all buckets around one pivot is compared in tiles of bounded size, except
+   within its largest group. A tile returns only the links that join groups.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +37,7 @@ from patronlens.sources.folders import materialize
 
 _SKETCH = "doc_id long, version long, size long, fingerprint binary, buckets array<long>"
 _MOST_BAND_ROWS = 8
-_BLOCK_MEMBERS = 512
+_SMALL_BLOCK, _FULL_BLOCK = 32, 512
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -147,7 +148,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _groups(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Every linked ``node`` with its ``component``, which is named after some member."""
-    wanted = texts.join(project(members, doc_id="node").distinct(), "doc_id", "semi")
+    # A hash join lets the texts stream past the ids, where a merge join would sort them all.
+    ids = project(members, doc_id="node").distinct().hint("shuffle_hash")
+    wanted = texts.join(ids, "doc_id", "semi")
     chosen = summarize(wanted, ["doc_id"], text="max_by(text, version)")
     sets = materialize(
         chosen.mapInArrow(partial(_full_sets, likeness), "node long, shingles array<long>")
@@ -156,7 +159,7 @@ def _groups(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
     others = lookup(members.where("node != pivot"), groups, "node", "left")
     unsettled = _in_mixed_buckets(
-        project(others, "bucket", "node", "size", component="coalesce(component, node)")
+        project(others, "bucket", "pivot", "node", "size", component="coalesce(component, node)")
     )
     if not unsettled.isEmpty():
         hopeful = _hopeful_nodes(unsettled, sets, likeness)
@@ -205,22 +208,34 @@ def _hopeful_nodes(members: DataFrame, sets: DataFrame, likeness: Likeness) -> D
     return bounds.where(likeness.reached("common", "size", "greatest(common, least_size)"))
 
 
-def _tile_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between components, from comparing the members of each bucket block against block."""
-    load = f"greatest(size / {likeness.block_shingles}, 1 / {_BLOCK_MEMBERS})"
-    loads = summarize(members, ["bucket", "component"], load=f"sum({load})")
-    layouts = materialize(
-        summarize(
-            loads,
-            ["bucket"],
-            largest="max(struct(load, component)).component",
-            inner_blocks="ceil(max(load))",
-            outer_blocks="ceil(sum(load) - max(load))",
-        )
+def _tile_links(unsettled: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between components, from comparing the nodes around each pivot block against block."""
+    members = unsettled.select("pivot", "node", "size", "component").distinct()
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def blocks(load: str, nodes: str) -> str:
+        """Enough for each to fit in memory, and for a large family to give all tasks a tile."""
+        return f"ceil(greatest({load}, least(({nodes}) / {_SMALL_BLOCK}, {math.sqrt(tasks)})))"
+
+    load = f"greatest(size / {likeness.block_shingles}, 1 / {_FULL_BLOCK})"
+    loads = summarize(members, ["pivot", "component"], load=f"sum({load})", nodes="count(*)")
+    totals = summarize(
+        loads,
+        ["pivot"],
+        largest="max(struct(load, component, nodes))",
+        load="sum(load)",
+        nodes="sum(nodes)",
+    )
+    layouts = project(
+        totals,
+        "pivot",
+        inner_blocks=blocks("largest.load", "largest.nodes"),
+        outer_blocks=blocks("load - largest.load", "nodes - largest.nodes"),
+        inner_component="largest.component",
     )
-    inner = "component = largest"
+    inner = "component = inner_component"
     blocked = derive(
-        lookup(members, layouts, "bucket"),
+        lookup(members, materialize(layouts), "pivot"),
         block=f"""IF({inner}, outer_blocks + pmod(xxhash64(node), inner_blocks),
                               pmod(xxhash64(node), outer_blocks))""",
         partners=f"sequence(0, outer_blocks - 1 + IF({inner}, 0, inner_blocks))",
@@ -229,7 +244,7 @@ def _tile_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     paired = derive(blocked, partner="explode(array_remove(partners, block))")
     tiles = project(
         paired,
-        "bucket",
+        "pivot",
         "node",
         "component",
         low="least(block, partner)",
@@ -237,7 +252,7 @@ def _tile_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     )
     return (
         lookup(tiles, sets, "node")
-        .groupBy("bucket", "low", "high")
+        .groupBy("pivot", "low", "high")
         .applyInArrow(lambda tile: _compare_tile(tile, likeness.percent), "a long, b long")
         .distinct()
     )
