@@ -8,7 +8,7 @@ matches, found through an inverted index on each rule's rarest token.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import first_match, literal
 from patronlens.llm.frames import lower_ascii, pack, unpack
-from patronlens.operators.frames import derive, project, summarize
+from patronlens.operators.frames import derive, project, summarize, union_all
 from patronlens.operators.joins import lookup
 from patronlens.sources.folders import materialize
 
@@ -79,43 +79,34 @@ def mine_rules(
     A rule has up to ``max_length`` tokens. Its support is the number of distinct labelled URLs that
     have them all and its verdict, which must reach ``min_count`` and the share ``min_support``.
 
-    FP-growth lists every subset of a frequent basket, so a URL proposes rules from only its
-    ``basket_tokens`` most telling frequent tokens. Support and confidence are counted on all
-    tokens of all URLs. Rows without a URL or verdict are ignored, a URL with both verdicts counts
-    for each, and without labels there are no rules.
+    FP-growth lists every subset of a frequent basket. So a URL with over ``basket_tokens`` frequent
+    tokens proposes its rules one token at a time instead; the rules are the same for any value.
+    Rows without a URL or verdict are ignored, a URL with both verdicts counts for each, and without
+    labels there are no rules.
     """
     known = labelled.select("url", "verdict").dropna().distinct()
     examples = materialize(
         summarize(derive(known, tokens=_tokens()), ["tokens", "verdict"], urls="count(*)")
     )
-    totals = summarize(
-        examples,
-        [],
-        urls="coalesce(sum(urls), 0)",
-        blocked=f"sum(IF(verdict = '{BLOCK}', urls, 0)) / sum(urls)",
-    ).first()
-    needed = max(min_count, min_support * totals.urls)
-    if totals.urls < needed:
+    urls = summarize(examples, [], urls="coalesce(sum(urls), 0)").first().urls
+    needed = max(min_count, min_support * urls)
+    if urls < needed:
         none = examples.limit(0)
         return project(none, antecedent="tokens", verdict="verdict", support="0L", confidence="0D")
 
-    baskets = _baskets(known, examples, needed, totals.blocked, basket_tokens)
-    growth = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / totals.urls)
-    itemsets = growth.fit(materialize(baskets)).freqItemsets
-    # FP-growth lists the rarest item first, and this order is kept for the index.
-    proposed = project(
-        itemsets,
-        antecedent="filter(items, item -> contains(item, ':'))",
-        verdict="get(filter(items, item -> NOT contains(item, ':')), 0)",
-    ).where(f"verdict IS NOT NULL AND size(antecedent) BETWEEN 1 AND {max_length}")
-
-    counted = summarize(
-        _matches(project(examples, "tokens", "urls", label="verdict"), materialize(proposed)),
-        ["antecedent", "verdict"],
-        support="sum(IF(label = verdict, urls, 0))",
-        confidence="sum(IF(label = verdict, urls, 0)) / sum(urls)",
-    )
-    rules = materialize(counted.where(f"support >= {needed} AND confidence >= {min_confidence}"))
+    baskets = materialize(_baskets(examples, needed))
+    short = baskets.where(f"size(items) <= {basket_tokens}")
+    long = baskets.where(f"size(items) > {basket_tokens}")
+    proposed = _frequent_sets(known, short, (needed - 0.5) / urls)
+    counted = _counted(examples, proposed.where(f"size(antecedent) BETWEEN 1 AND {max_length}"))
+    if not long.isEmpty():
+        both = union_all([counted, *_grown_stepwise(examples, long, needed, max_length)])
+        counted = summarize(
+            pack(both, rule="struct(sort_array(antecedent), verdict)"), ["rule"], one="min(record)"
+        ).select("one.*")
+
+    sure = f"support >= {needed} AND confidence >= {min_confidence}"
+    rules = materialize(counted.where(sure).drop("matched"))
     longer = project(rules, tokens="antecedent", own_verdict="verdict", own="confidence")
     redundant = _matches(longer, rules).where(
         "size(antecedent) < size(tokens) AND verdict = own_verdict AND confidence >= own"
@@ -156,24 +147,71 @@ def _tokens() -> str:
     return f"sort_array(array_distinct(concat({marked})))"
 
 
-def _baskets(
-    known: DataFrame, examples: DataFrame, needed: float, blocked_share: float, size: int
-) -> DataFrame:
-    """For each labelled URL, its verdict and the frequent tokens that say most about verdicts."""
+def _baskets(examples: DataFrame, needed: float) -> DataFrame:
+    """For each set of ``tokens``, the ``items`` that are frequent, rarest first."""
     occurrences = derive(examples, token="explode(tokens)")
-    frequent = summarize(
-        occurrences,
-        ["token"],
-        seen="sum(urls)",
-        bias=f"abs(sum(IF(verdict = '{BLOCK}', urls, 0)) / sum(urls) - {literal(blocked_share)})",
-    ).where(f"seen >= {needed}")
-    telling = summarize(
+    frequent = summarize(occurrences, ["token"], seen="sum(urls)").where(f"seen >= {needed}")
+    return summarize(
         lookup(occurrences, frequent, "token"),
         ["tokens"],
-        telling=f"slice(sort_array(collect_set(struct(-bias, token))).token, 1, {size})",
+        items="sort_array(collect_set(struct(seen, token))).token",
+    )
+
+
+def _frequent_sets(known: DataFrame, baskets: DataFrame, share: float) -> DataFrame:
+    """Each ``antecedent`` and ``verdict`` that a share of the URLs have in these baskets."""
+    joined = lookup(derive(known, tokens=_tokens()), baskets, "tokens", "left")
+    items = project(joined, items="array_append(coalesce(items, array()), verdict)")
+    itemsets = FPGrowth(itemsCol="items", minSupport=share).fit(materialize(items)).freqItemsets
+    # FP-growth lists the rarest item first, and this order is kept for the index.
+    return project(
+        itemsets,
+        antecedent="filter(items, item -> contains(item, ':'))",
+        verdict="get(filter(items, item -> NOT contains(item, ':')), 0)",
+    ).where("verdict IS NOT NULL")
+
+
+def _grown_stepwise(
+    examples: DataFrame, baskets: DataFrame, needed: float, max_length: int
+) -> Iterator[DataFrame]:
+    """The counted rules within these baskets, one frame per length.
+
+    A rule is not extended if it lacks support, is never wrong, or matches the same URLs without
+    its last token. Whatever contains it then lacks support too, or is no better than a part.
+    """
+    growing = project(
+        lookup(examples, baskets, "tokens"),
+        "items",
+        rule="struct(CAST(array() AS ARRAY<STRING>) AS antecedent, verdict)",
+        matched="bigint(NULL)",
+    )
+    for _ in range(max_length):
+        extended = project(
+            growing.distinct().selectExpr("*", "posexplode(items) AS (place, token)"),
+            items="slice(items, place + 2, size(items))",
+            rule="struct(array_append(rule.antecedent, token) AS antecedent, rule.verdict)",
+            matched_before="matched",
+        )
+        counted = materialize(_counted(examples, extended.select("rule.*").distinct()))
+        yield counted
+        improvable = project(
+            counted.where(f"support >= {needed} AND support < matched"),
+            "matched",
+            rule="struct(antecedent, verdict)",
+        )
+        narrowed = lookup(extended, improvable, "rule").where("NOT matched <=> matched_before")
+        growing = narrowed.drop("matched_before")
+
+
+def _counted(examples: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Rules with the number of URLs ``matched``, their ``support`` and their ``confidence``."""
+    counts = summarize(
+        _matches(project(examples, "tokens", "urls", label="verdict"), materialize(proposed)),
+        ["antecedent", "verdict"],
+        matched="sum(urls)",
+        support="sum(IF(label = verdict, urls, 0))",
     )
-    joined = lookup(derive(known, tokens=_tokens()), telling, "tokens", "left")
-    return project(joined, items="array_append(coalesce(telling, array()), verdict)")
+    return derive(counts, confidence="support / matched")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ def counted_rules(rows, least: int, confidence: float) -> dict[tuple, int]:
     """The support of each rule, from counting every subset of every URL."""
     seen, right = Counter(), Counter()
     for url, verdict in set(rows):
-        name, ending, topic = re.match(r"https://(\w+)\.(\w+)/(\w+)", url).groups()
-        tokens = [f"host:{name}", f"host:{ending}", f"path:{topic}"]
+        host, path = re.match("https://([^/]*)(.*)", url).groups()
+        parts = {"host": host, "path": path}
+        tokens = {f"{part}:{run}" for part in parts for run in re.findall("[a-z]+", parts[part])}
         for subset in (frozenset(s) for size in (1, 2, 3) for s in combinations(tokens, size)):
             seen[subset] += 1
             right[subset, verdict] += 1
@@ -80,12 +81,29 @@ def test_mined_rules_equal_counted_ones_and_judge_unseen_urls(spark, rng):
     assert {row.verdict for row in judged if (row.url, ALLOW) in exceptions} == {ALLOW}
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10])
+def test_long_urls_lose_no_rule(spark, rng, basket_tokens):
+    rows = []
+    for number in range(300):
+        topics = rng.sample("abcdefghijkl", rng.randint(4, 12))
+        pair = [word for word in ("x", "y") if rng.random() < 0.5]
+        # Made-up URLs. Alone, x and y say nothing about the verdict; together they settle it.
+        url = f"https://site.test/{'/'.join(topics + pair)}/{number}"
+        rows.append((url, ALLOW if len(pair) == 1 else BLOCK))
+    labelled = frame(spark, rows, LABELLED)
+    rules = mine_rules(labelled, min_confidence=0.55, basket_tokens=basket_tokens).collect()
+    mined = {(frozenset(row.antecedent), row.verdict): row.support for row in rules}
+    assert mined == counted_rules(rows, least=5, confidence=0.55)
+    assert len(mined) == len(rules) and (frozenset({"path:x", "path:y"}), BLOCK) in mined
+
+
 def test_a_long_path_that_many_urls_share_does_not_explode(spark, rng):
     path = prose(rng, 300).replace(" ", "/")
     rows = [(f"https://farm.test/{path}/{number}", BLOCK) for number in range(100)]
     rows += [(f"https://wiki.test/{number}", ALLOW) for number in range(200)]
-    labelled = frame(spark, rows, LABELLED)
-    judged = judge_urls(labelled, [], mine_rules(labelled)).collect()
+    mistake = (f"https://farm.test/{path}/100", ALLOW)
+    rules = mine_rules(frame(spark, [*rows, mistake], LABELLED))
+    judged = judge_urls(frame(spark, rows, LABELLED), [], rules).collect()
     assert {row.url: row.verdict for row in judged} == dict(rows)
 
 
