@@ -18,8 +18,14 @@ from patronlens.llm.frames import let, pack, unpack
 from patronlens.operators.frames import derive, project, summarize
 from patronlens.sources.folders import materialize
 
-# The order in which rows lie in the files that they are read from.
-STORED_ORDER = ("input_file_name()", "input_file_block_start()", "monotonically_increasing_id()")
+# The order in which rows lie in the files that they are read from. Spark pads the numbers of its
+# files to five digits only, so a longer name comes later.
+STORED_ORDER = (
+    "length(input_file_name())",
+    "input_file_name()",
+    "input_file_block_start()",
+    "monotonically_increasing_id()",
+)
 
 
 def shard_of(key: str, weights: Sequence[float]) -> str:

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from patronlens.llm import jobs
@@ -44,6 +46,14 @@ def test_written_shards_keep_the_stored_order(spark, tmp_path):
     assert rows == sorted(rows, key=lambda row: (row.shard, row.doc_id))
 
 
+def test_the_stored_order_holds_beyond_five_digit_file_numbers(spark, tmp_path):
+    numbers = [2, 20_000, 99_999, 100_000, 1_000_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number]}), tmp_path / f"part-{number:05d}.parquet")
+    sharded = assign_shards(spark.read.parquet(str(tmp_path)), [1], order=STORED_ORDER)
+    assert [row.doc_id for row in sharded.orderBy("slot").collect()] == numbers
+
+
 def test_an_empty_table_stays_empty(spark):
     assert assign_shards(frame(spark, []), [1, 1]).collect() == []
 
