@@ -10,11 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronlens.llm.frames import without
+from patronlens.llm.filtering import where_text
+from patronlens.llm.frames import pack, unpack
 from patronlens.llm.words import PUNCTUATION, Words, list_array, slices
 from patronlens.llm.wu_manber import Patterns
 from patronlens.operators.frames import derive, project, summarize, union_all
+from patronlens.operators.joins import lookup
+from patronlens.sources.folders import materialize
 
+WINDOW, MIN_PERCENT = 13, 5
 BLOCK_BYTES = 8 << 20
 
 _HITS = "doc_id long, content long, n_words long, hit_words array<long>, item_ids array<string>"
@@ -23,8 +27,8 @@ _HITS = "doc_id long, content long, n_words long, hit_words array<long>, item_id
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 13,
-    min_percent: int = 5,
+    window: int = WINDOW,
+    min_percent: int = MIN_PERCENT,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Measure how much of each document repeats the ``benchmark`` (``item_id``, ``text``).
@@ -42,17 +46,49 @@ def find_contamination(
     The texts are never shuffled. The benchmark is measured and sent to them in blocks of about
     ``block_bytes``, and the documents are read once for each block.
     """
+    return _measured(docs, _blocks(benchmark, block_bytes), window, min_percent).drop("content")
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_percent: int = MIN_PERCENT,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """All columns of the rows that :func:`find_contamination` leaves clean.
+
+    Each row is judged by its own text, whatever its id. A benchmark of one block takes one scan and
+    no shuffle. The hits of several blocks have to be united first, and are joined to the rows.
+    """
+    blocks = _blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        tables = _tables(blocks[0].toArrow()["text"].combine_chunks(), window)
+        return where_text(docs, partial(_are_clean, tables, min_percent))
+    found = _measured(docs, blocks, window, min_percent).where("contaminated")
+    rejected = materialize(project(found, document="struct(doc_id, content)"))
+    rows = pack(docs, document="struct(bigint(doc_id) AS doc_id, xxhash64(text) AS content)")
+    return unpack(lookup(rows, rejected, "document", "left_anti"))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into as many frames as their measured size calls for."""
     items = project(benchmark, "text", item_id="coalesce(string(item_id), '')").distinct()
     size = summarize(items, [], size="sum(octet_length(text) + octet_length(item_id))").first().size
-    blocks = max(math.ceil((size or 0) / block_bytes), 1)
+    count = max(math.ceil((size or 0) / block_bytes), 1)
+    block = f"pmod(xxhash64(item_id, text), {count})"
+    return [items.where(f"text IS NOT NULL AND {block} = {number}") for number in range(count)]
 
+
+def _measured(
+    docs: DataFrame, blocks: Sequence[DataFrame], window: int, min_percent: int
+) -> DataFrame:
     texts = project(docs, "text", doc_id="bigint(doc_id)", content="xxhash64(text)")
     searches = []
-    for number in range(blocks):
-        mine = f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {blocks}) = {number}"
-        block = items.where(mine).toArrow()
-        tables = _tables(block["text"].combine_chunks(), window)
-        hits = texts.mapInArrow(partial(_search, tables, block["item_id"].combine_chunks()), _HITS)
+    for block in blocks:
+        items = block.toArrow()
+        tables = _tables(items["text"].combine_chunks(), window)
+        hits = texts.mapInArrow(partial(_search, tables, items["item_id"].combine_chunks()), _HITS)
         searches.append(hits.where("size(hit_words) > 0") if searches else hits)
 
     merged = summarize(
@@ -62,16 +98,11 @@ def find_contamination(
         item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
     )
     return derive(
-        merged.drop("content"),
+        merged,
         contaminated=f"size(hit_words) > 0 AND 100L * size(hit_words) >= {min_percent} * n_words",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """All columns of the documents that :func:`find_contamination` leaves clean."""
-    return without(docs, find_contamination(docs, benchmark, **settings).where("contaminated"))
-
-
 def _tables(items: pa.Array, window: int) -> list[Patterns]:
     """A table per pattern length, so that a few short items do not shorten everyone's jumps."""
     words = Words(items, PUNCTUATION)
@@ -82,24 +113,34 @@ def _tables(items: pa.Array, window: int) -> list[Patterns]:
     ]
 
 
+def _scan(tables: Sequence[Patterns], words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that are hit, and the pairs of a text and an item found in it as two arrays."""
+    hashes = words.hashes()
+    hit = np.zeros(len(words), bool)
+    finds = [np.empty(0, np.int64)]
+    for table in tables:
+        starts, patterns = table.search(words, hashes)
+        for offset in range(table.length):
+            hit[starts + offset] = True
+        rows, patterns = np.divmod(np.unique(words.text_of(starts) << 32 | patterns), 1 << 32)
+        counts, items = table.origins(patterns)
+        finds.append(np.repeat(rows, counts) << 32 | items)
+    return np.flatnonzero(hit), *np.divmod(np.unique(np.concatenate(finds)), 1 << 32)
+
+
+def _are_clean(tables: Sequence[Patterns], min_percent: int, texts: pa.Array) -> np.ndarray:
+    words = Words(texts, PUNCTUATION)
+    hits, _, _ = _scan(tables, words)
+    counts = np.diff(np.searchsorted(hits, words.bounds))
+    return (counts == 0) | (100 * counts < min_percent * words.counts)
+
+
 def _search(
     tables: Sequence[Patterns], item_ids: pa.Array, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = Words(batch["text"], PUNCTUATION)
-        hashes = words.hashes()
-        hit = np.zeros(len(words), bool)
-        finds = [np.empty(0, np.int64)]
-        for table in tables:
-            starts, patterns = table.search(words, hashes)
-            for offset in range(table.length):
-                hit[starts + offset] = True
-            rows, patterns = np.divmod(np.unique(words.text_of(starts) << 32 | patterns), 1 << 32)
-            counts, items = table.origins(patterns)
-            finds.append(np.repeat(rows, counts) << 32 | items)
-
-        hits = np.flatnonzero(hit)
-        rows, items = np.divmod(np.unique(np.concatenate(finds)), 1 << 32)
+        hits, rows, items = _scan(tables, words)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronlens.llm.frames import bounded_sample, without
+from patronlens.llm.filtering import where_text
+from patronlens.llm.frames import bounded_sample
 from patronlens.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 from patronlens.llm.words import PUNCTUATION, Words, offsets_of, ranges, slices
 from patronlens.operators.frames import derive, project, summarize
@@ -159,8 +160,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """All columns of the documents whose id has no text that scores ``threshold`` or more."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """All columns of the rows that score below ``threshold``, in one scan and without a shuffle.
+
+    Each row is judged by its own text, whatever its id. Null and blank texts stay.
+    """
+    return where_text(docs, lambda texts: model.scores(texts) < threshold)
 
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:

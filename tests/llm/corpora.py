@@ -41,6 +41,10 @@ def runs_python(result: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", plan))
 
 
+def shuffles(result: DataFrame) -> bool:
+    return "Exchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def prose(rng: random.Random, words: int) -> str:
     syllables = "ba be di do fa ge hu ka lo mi nu pe ra so ti vu".split()
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))

@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,14 @@ from patronlens.llm import jobs
 from patronlens.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
 from patronlens.llm.words import PUNCTUATION, Words
 from patronlens.llm.wu_manber import Patterns
-from tests.llm.corpora import ODD_TEXTS, benchmark_hits, frame, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    benchmark_hits,
+    frame,
+    prose,
+    shuffles,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id long, text string"
 WORDS = st.sampled_from("abc")
@@ -63,19 +71,24 @@ def test_hits_equal_those_of_trying_every_position(spark, rng, block_bytes):
     assert {row[0]: tuple(row[1:4]) for row in rows} == benchmark_hits(by_id, items)
 
 
-def test_a_twentieth_of_the_words_contaminates(spark, rng):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 40])
+def test_a_twentieth_of_its_own_words_contaminates_a_row(spark, rng, block_bytes):
     item = prose(rng, 13)
-    rows = [(1, f"{item} {prose(rng, 247)}"), (2, f"{item} {prose(rng, 248)}"), (3, None)]
-    docs = with_clashing_columns(frame(spark, [*rows, (None, item)]))
-    clean = drop_contaminated(docs, with_clashing_columns(frame(spark, [(1, item)], ITEMS)))
+    staying = [(2, f"{item} {prose(rng, 248)}"), (3, None), (1, "a"), (1, "a"), (None, "")]
+    going = [(1, f"{item} {prose(rng, 247)}"), (None, item)]
+    docs = with_clashing_columns(frame(spark, staying + going))
+    benchmark = with_clashing_columns(frame(spark, [(1, item)], ITEMS))
+    clean = drop_contaminated(docs, benchmark, block_bytes=block_bytes)
     assert clean.columns == docs.columns
-    assert sorted(row.doc_id for row in clean.collect()) == [2, 3]
+    assert shuffles(clean) == (block_bytes != BLOCK_BYTES)
+    assert Counter(row[:2] for row in clean.collect()) == Counter(staying)
 
 
 def test_empty_tables_contaminate_nothing(spark):
     [row] = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS)).collect()
     assert tuple(row) == (1, 2, [], [], False)
     assert find_contamination(frame(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
+    assert drop_contaminated(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS)).count() == 1
 
 
 def test_the_job_agrees_with_trying_every_position(spark, sample_corpus, sample_texts):

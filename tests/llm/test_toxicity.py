@@ -7,7 +7,7 @@ import pytest
 from patronlens.llm import jobs
 from patronlens.llm.recurrent import forward, initial_weights
 from patronlens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity, train
-from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, frame, prose, shuffles, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 
@@ -71,6 +71,13 @@ def test_odd_rows_are_scored_and_clean_ones_stay(spark, model):
     assert score_toxicity(frame(spark, []), model).collect() == []
 
 
+def test_a_toxic_row_takes_no_clean_row_of_its_id_along(spark, model):
+    rows = [(1, "badodi"), (None, "fage"), (1, "snarkwit"), (None, "snarkwit")]
+    clean = drop_toxic(frame(spark, rows), model)
+    assert not shuffles(clean)
+    assert clean.collect() == rows[:2]
+
+
 def test_fitting_is_bounded_and_ignores_partitioning_and_odd_labels(spark):
     texts, labels = labelled_texts(200)
     rows = [*enumerate(texts), (900, None), (901, "")]
