@@ -6,6 +6,8 @@ the loads add to its tables. Schemas are always declared, never inferred.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.functions.expressions import literal
@@ -23,6 +25,8 @@ SEGMENT_SCHEMA = (
     "activation_channels string"
 )
 
+_log = logging.getLogger(__name__)
+
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     loaded = Table(spark, f"{data_dir}/{table}", schema).read_if_written()
@@ -75,14 +79,15 @@ def read_landing_folders(
 
     A CSV file of any size is split among tasks and has a row per line. A JSON file is one array,
     which is valid or not as a whole, and has one row. Files whose ``file_path`` is ``known`` are
-    left out. Spark does not list files of zero bytes, so such a file waits until it has content.
+    left out. A file of zero bytes may still be arriving, so it is logged and waits for its content.
     """
     folders = {path.rsplit("/", 1)[1] for path in list_matching(spark, f"{landing_dir}/*")}
     feeds = [feed for feed in FEEDS if feed.name in folders]
     if not feeds:
         raise FileNotFoundError(f"{landing_dir} has no folder that is named after a feed")
-    lines = union_all(_lines_of(spark, f"{landing_dir}/{feed.name}", feed) for feed in feeds)
-    lines = materialize(lines if known is None else lines.join(known, "file_path", "left_anti"))
+    listed = union_all(_lines_of(spark, f"{landing_dir}/{feed.name}", feed) for feed in feeds)
+    lines = materialize(listed if known is None else listed.join(known, "file_path", "left_anti"))
+    _log_empty_files(listed.inputFiles(), lines if known is None else union_all([lines, known]))
 
     # A task counts the lines of its block, and the counts of a file's blocks are then chained.
     blocks = summarize(lines, ["file_path", "block"], lines="count(*)", first="min(counter)")
@@ -91,6 +96,17 @@ def read_landing_folders(
     return project(joined, "file_path", "feed", "arrived_at", "body", first_line="counter + shift")
 
 
+def _log_empty_files(paths: list[str], read: DataFrame) -> None:
+    """Warn of the listed files from which nothing has ever been read."""
+    listing = read.sparkSession.createDataFrame([(path,) for path in paths], "file_path string")
+    # A listing writes file:///a where a scan may write file:/a.
+    path = "replace(file_path, ':///', ':/')"
+    unread = project(listing, path=path).subtract(project(read, path=path).distinct())
+    empty = summarize(unread, [], files="count(*)", path="min(path)").first()
+    if empty.files:
+        _log.warning("Empty files are waiting for content: %d, such as %s", empty.files, empty.path)
+
+
 def _lines_of(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     whole = feed.file_format == "json"
     modified = "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"

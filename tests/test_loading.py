@@ -154,3 +154,16 @@ def test_a_csv_file_is_split_among_tasks_and_loaded_once(spark, configure, tmp_p
     assert dict(rejects.collect()) == {n: f"bad {n}" for n in (100, 200, 300)}
     loaded = read_raw(spark, store_dir, ORDER_ITEMS).collect()
     assert {(row.category, type(row._loaded_at)) for row in loaded} == {("c", datetime)}
+
+
+def test_an_empty_file_is_reported_until_it_has_content(spark, tmp_path, caplog):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a file.csv").write_text("header")
+    (tmp_path / "orders" / "late.csv").touch()
+    known = read_landing_folders(spark, str(tmp_path)).select("file_path")
+    (warning,) = caplog.messages
+    assert "content: 1," in warning and warning.endswith("orders/late.csv")
+
+    (tmp_path / "orders" / "late.csv").write_text("header")
+    (line,) = read_landing_folders(spark, str(tmp_path), known).collect()
+    assert line.file_path.endswith("late.csv") and caplog.messages == [warning]
