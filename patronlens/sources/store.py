@@ -142,7 +142,9 @@ class Table:
         writer = frame.write
         if time := self.time_column:
             monthly = derive(frame, part=f"coalesce(year({time}) * 100 + month({time}), 0)")
-            writer = monthly.sortWithinPartitions("part", time).write.partitionBy("part")
+            # Otherwise every task writes a sliver of every month. A large month is split again.
+            gathered = monthly.hint("rebalance", "part")
+            writer = gathered.sortWithinPartitions("part", time).write.partitionBy("part")
         elif split_by:
             writer = derive(frame, part=split_by).write.partitionBy("part")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)

@@ -85,3 +85,15 @@ def test_schemas_are_prefixed_outside_production():
     assert schema_name(" mart", "prod") == "MART"
     assert schema_name("mart", "ci") == "ci_MART"
     assert schema_name(None, "ci") == "ci"
+
+
+def test_a_small_month_is_one_file_and_a_large_one_is_split(spark, configure, store_dir):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    month = "IF(id % 1000 = 0, 1, 2)"
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(
+        "id", f"make_timestamp_ntz(2025, {month}, 1, 0, 0, 0) AS at"
+    )
+    stored = Table(spark, store_dir, time_column="at").replace(rows)
+    months = [path.split("/")[-2] for path in stored.inputFiles()]
+    assert months.count("part=202501") == 1 and months.count("part=202502") > 1
+    assert stored.count() == 100_000
