@@ -105,7 +105,10 @@ def stage_across_runs(
 
 
 def at_each_run(spans: DataFrame) -> DataFrame:
-    """Repeat each row of :func:`stage_across_runs` for every ``run`` that saw it."""
-    return derive(spans, run="explode(sequence(first_run, end_run - 1))").drop(
-        "first_run", "end_run"
-    )
+    """Repeat each row of :func:`stage_across_runs` for every ``run`` that saw it.
+
+    Spark estimates the size of the result as if no row were repeated, and would broadcast far more
+    than it means to. So the next join of these rows, or of their aggregates, is a merge join.
+    """
+    repeated = derive(spans, run="explode(sequence(first_run, end_run - 1))")
+    return repeated.drop("first_run", "end_run").hint("merge")

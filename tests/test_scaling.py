@@ -11,6 +11,8 @@ from patronlens.ml.recommendations import recommend
 from patronlens.models import catalog
 from patronlens.models.features import FRAUD_NORMS
 from patronlens.operators.frames import project
+from patronlens.sources.store import Export
+from tests.shops import ago, customer, payment
 
 
 def final_plan(result):
@@ -85,3 +87,12 @@ def test_buyers_who_want_the_same_bestseller_are_split_among_tasks(spark, tiny_p
     shelves = project(spark.range(9), product_id="string(id)", category="'c'", subcategory="'s'")
     plan = final_plan(recommend(bought, bought, shelves, 1))
     assert re.search(r"Join\(skew=true\) \[shelf#\d+, place", plan)
+
+
+def test_rows_that_are_repeated_for_every_run_are_never_broadcast(spark, shop, monkeypatch):
+    monkeypatch.setattr(Export, "replace_days", lambda export, alerts, days: alerts)
+    disputed = payment("t1", "a", ago(days=1), payment_status="chargeback", device_id="d")
+    data_dir = shop(customers=[customer("a")], transactions=[disputed])
+    alerts = JOBS["risk_escalation_alerts"](spark, data_dir)
+    assert "Broadcast" not in final_plan(alerts)
+    assert [alert.customer_id for alert in alerts.collect()] == ["a"]
