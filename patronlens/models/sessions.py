@@ -88,7 +88,13 @@ def _session_totals(events: DataFrame, **more: str) -> DataFrame:
 
 
 def _session_favourites(events: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return most_frequent(_signed_in(events), _SESSION, {name: name for name in columns})
+    """The most frequent value of each column per session; ties go to the lowest.
+
+    Sessions are many, and each sees few devices, channels and categories. So their counts travel
+    in one row per session, where :func:`most_frequent` would shuffle a row per value twice.
+    """
+    usual = {name: f"mode({name}, true)" for name in columns}
+    return summarize(_signed_in(events), _SESSION, **usual)
 
 
 def _customer_totals(sessions: DataFrame, as_of: datetime, **more: str) -> DataFrame:

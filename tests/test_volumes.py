@@ -4,9 +4,11 @@ import uuid
 
 import pytest
 
+from patronlens.models import sessions
 from patronlens.models.catalog import Models
 from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
+from patronlens.operators.frames import project
 from patronlens.sources.feeds import FEEDS
 from patronlens.sources.readers import read_raw
 from tests.shops import ago, customer, event
@@ -55,3 +57,17 @@ def test_staging_in_place_gives_the_same_rows_even_if_fingerprints_collide(
         raw = read_raw(spark, awkward_shop, feed)
         expected = sorted(stage(raw, feed, feed.fields).collect())
         assert sorted(stage_in_place(raw, feed, feed.fields).collect()) == expected
+
+
+def test_the_favourites_of_a_session_are_shuffled_in_one_row(spark, shuffled_bytes):
+    events = project(
+        spark.range(0, EVENTS, 1, 2),
+        customer_id="'a'",
+        session_id="md5(string(id div 4))",
+        event_timestamp="TIMESTAMP_NTZ '2025-06-01 00:00:00'",
+        device_type="IF(id % 4 = 0, 'desktop', 'mobile')",
+        category="element_at(array('home', 'beauty', NULL, 'sports'), int(id % 4) + 1)",
+    )
+    preferences = sessions.browsing_preferences(events)
+    assert 0 < shuffled_bytes(preferences.collect) < 25 * EVENTS
+    assert preferences.collect() == [("a", "mobile", "beauty")]
