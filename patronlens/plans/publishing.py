@@ -58,8 +58,10 @@ def layer_of(model: str) -> str:
 
 
 def table_of(store: Store, model: str, environment: str = PRODUCTION) -> Table:
-    """The table in which one environment keeps a model."""
-    return store.schema(layer_of(model), environment).table(model, None, TIME_COLUMNS.get(model))
+    """The table in which one environment keeps a model. No model is shuffled to be written."""
+    layer = layer_of(model)
+    layout = "unsorted" if layer == "STAGE" else "sorted"
+    return store.schema(layer, environment).table(model, None, TIME_COLUMNS.get(model), layout)
 
 
 def control_figures(model: str) -> dict[str, str]:

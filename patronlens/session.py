@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +42,20 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("patronlens").config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The frame in a session of its own, so that the settings reach no job that runs beside it."""
+    spark, view = frame.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def in_background(spark: SparkSession, threads: int = 1) -> Iterator[Callable[..., Future]]:
     """A function that starts Spark actions beside the caller's own, in the caller's job group.

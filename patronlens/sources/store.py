@@ -12,17 +12,31 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from patronlens.functions.expressions import literal
 from patronlens.operators.frames import derive, union_all
+from patronlens.session import with_settings
 from patronlens.sources.folders import fresh_folder, list_matching, rename
 
 PRODUCTION = "prod"
 
+# Ids and hashes make up most of a table, and Snappy hardly shrinks those.
+COMPRESSION = "zstd"
+
+Layout = Literal["gathered", "sorted", "unsorted"]
+
+# A task that meets more months than this sorts the rest. Each open file holds a page in memory.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+_SMALL_PAGES = {"parquet.page.size": str(128 * 1024)}
+_WRITE_OPTIONS = {
+    "compression": COMPRESSION,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -49,7 +63,9 @@ class Table:
 
     A write may carry a label, such as a run time or batch number, by which a resumed job
     recognizes the work that it has done already. A table with a ``time_column`` is partitioned by
-    its month, and sorted by it within each file.
+    its month. In the ``gathered`` layout the rows are shuffled into few files, each sorted by time.
+    In the others nothing is shuffled, and each task writes a file for each month that it holds,
+    ``sorted`` by time or, so that nothing can spill either, ``unsorted``.
     """
 
     def __init__(
@@ -58,10 +74,12 @@ class Table:
         path: str,
         schema: str | None = None,
         time_column: str | None = None,
+        layout: Layout = "gathered",
     ) -> None:
         self.spark = spark
         self.path = path
         self.time_column = time_column
+        self.layout = layout
         self._schema: StructType | str | None = schema
 
     def writes(self, label: str = "*") -> list[Write]:
@@ -139,21 +157,32 @@ class Table:
 
     def _draft(self, frame: DataFrame, split_by: str = "") -> str:
         draft = f"{self.path}/draft-{uuid.uuid4().hex}"
-        writer = frame.write
         if time := self.time_column:
-            monthly = derive(frame, part=f"coalesce(year({time}) * 100 + month({time}), 0)")
-            # Otherwise every task writes a sliver of every month. A large month is split again.
-            gathered = monthly.hint("rebalance", "part")
-            writer = gathered.sortWithinPartitions("part", time).write.partitionBy("part")
+            self._write_months(frame, time, draft)
         elif split_by:
-            writer = derive(frame, part=split_by).write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(draft)
+            split = derive(frame, part=split_by)
+            split.write.options(**_WRITE_OPTIONS).parquet(draft, partitionBy="part")
+        else:
+            frame.write.options(**_WRITE_OPTIONS).parquet(draft)
         if time and not list_matching(self.spark, f"{draft}/part=*"):
             # No rows means no partitions, but readers need one file to learn the columns.
             frame.limit(0).write.parquet(f"{draft}/part=0")
         self._schema = frame.schema
         return draft
 
+    def _write_months(self, frame: DataFrame, time: str, draft: str) -> None:
+        monthly = derive(frame, part=f"coalesce(year({time}) * 100 + month({time}), 0)")
+        if self.layout == "unsorted":
+            with with_settings(monthly, _OPEN_FILES) as rows:
+                writer = rows.write.options(**_WRITE_OPTIONS, **_SMALL_PAGES)
+                writer.parquet(draft, partitionBy="part")
+            return
+        if self.layout == "gathered":
+            # A large month is split again.
+            monthly = monthly.hint("rebalance", "part")
+        writer = monthly.sortWithinPartitions("part", time).write.options(**_WRITE_OPTIONS)
+        writer.parquet(draft, partitionBy="part")
+
     def _commit(self, draft: str, number: int, since: int, label: str) -> DataFrame:
         folder = f"{self.path}/{number:08d}-{since:08d}-{label}"
         rename(self.spark, draft, folder)
@@ -206,9 +235,15 @@ class Store:
             _log.info("No store was named; writing to %s", path)
         return cls(spark, path.rstrip("/"))
 
-    def table(self, name: str, columns: str | None = None, time_column: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        columns: str | None = None,
+        time_column: str | None = None,
+        layout: Layout = "gathered",
+    ) -> Table:
         """A table of the store. Without declared ``columns`` it has those of its files."""
-        return Table(self.spark, f"{self.path}/{name}", columns, time_column)
+        return Table(self.spark, f"{self.path}/{name}", columns, time_column, layout)
 
     def export(self, name: str, date_column: str, environment: str = PRODUCTION) -> Export:
         """A dated export of the store, which outside production has a prefix like the schemas."""

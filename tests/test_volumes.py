@@ -9,8 +9,11 @@ from patronlens.models.catalog import Models
 from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
 from patronlens.operators.frames import project
-from patronlens.sources.feeds import FEEDS
+from patronlens.plans.publishing import table_of
+from patronlens.session import with_settings
+from patronlens.sources.feeds import CLICKSTREAM, FEEDS
 from patronlens.sources.readers import read_raw
+from patronlens.sources.store import Store
 from tests.shops import ago, customer, event
 
 EVENTS = 20_000
@@ -71,3 +74,26 @@ def test_the_favourites_of_a_session_are_shuffled_in_one_row(spark, shuffled_byt
     preferences = sessions.browsing_preferences(events)
     assert 0 < shuffled_bytes(preferences.collect) < 25 * EVENTS
     assert preferences.collect() == [("a", "mobile", "beauty")]
+
+
+@pytest.mark.parametrize("model", ["stg_events", "fct_orders"])
+def test_monthly_models_are_written_without_a_shuffle(
+    spark, busy_shop, store_dir, shuffled_bytes, model
+):
+    table = table_of(Store(spark, store_dir), model)
+    events = read_raw(spark, busy_shop, CLICKSTREAM)
+    rows = events.withColumnRenamed("event_timestamp", table.time_column)
+    assert shuffled_bytes(lambda: table.replace(rows)) == 0
+    months = sorted(path.split("/")[-2] for path in table.read().inputFiles())
+    assert months == ["part=202505", "part=202506", "part=202507"]
+    assert table.read().count() == EVENTS + 1
+
+
+def test_the_settings_of_one_frame_leave_its_session_alone(spark, configure):
+    inherited, changed = "spark.sql.shuffle.partitions", "spark.sql.maxConcurrentOutputFileWriters"
+    configure({inherited: "3"})
+    with with_settings(spark.range(4), {changed: "5"}) as rows:
+        assert [rows.sparkSession.conf.get(name) for name in (inherited, changed)] == ["3", "5"]
+        assert spark.conf.get(changed) == "0"
+        assert rows.count() == 4
+    assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").collect()
