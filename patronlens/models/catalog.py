@@ -136,7 +136,8 @@ class Models:
         built = self._built(WIDE_PROFILE, run_label(self.as_of))
         if built is not None:
             return arrange(built, columns)
-        profile = build_profile(self["dim_customers"], self._staged_once, self.as_of, columns)
+        customers = self["dim_customers"]
+        profile = build_profile(customers, self._staged_once, self.as_of, columns, self.stored)
         return materialize(profile) if reused else profile
 
     def _staged_once(self, reads: Mapping[Feed, Sequence[str]]) -> dict[Feed, DataFrame]:

@@ -62,16 +62,30 @@ _DEFAULTS: dict[str, Value] = {
 
 @dataclass(frozen=True)
 class _Section:
-    """A per-customer aggregate, the staged columns that it reads and the columns that it gives."""
+    """A per-customer aggregate, the staged columns that it reads and the columns that it gives.
+
+    Between them, the models in ``kept_in`` hold all of those columns.
+    """
 
     build: Callable[..., DataFrame]
     reads: Mapping[Feed, Sequence[str]]
     copied: str
     computed: Mapping[str, str] = field(default_factory=dict)
+    kept_in: Sequence[str] = ()
 
     def gives(self, wanted: set[str]) -> list[str]:
         return [name for name in (*self.copied.split(), *self.computed) if name in wanted]
 
+    def is_among(self, stored: Mapping[str, DataFrame]) -> bool:
+        return bool(self.kept_in) and all(name in stored for name in self.kept_in)
+
+    def rows(self, inputs: Mapping[Feed, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
+        if not self.is_among(stored):
+            return self.build(*(inputs[feed] for feed in self.reads))
+        first, *others = (stored[name] for name in self.kept_in)
+        present = set(first.columns) - {"customer_id"}
+        return widen(first, (other.drop(*present) for other in others), "customer_id")
+
 
 def _sections(as_of: datetime) -> list[_Section]:
     return [
@@ -84,6 +98,7 @@ def _sections(as_of: datetime) -> list[_Section]:
             last_order_date discount_ratio return_rate returned_orders promo_orders
             weekend_order_ratio preferred_channel preferred_payment_method
             """,
+            kept_in=["customer_order_features"],
         ),
         _Section(
             partial(sessions.browsing_activity, as_of=as_of),
@@ -94,11 +109,13 @@ def _sections(as_of: datetime) -> list[_Section]:
             cart_to_purchase_rate time_of_day_preference weekday_preference last_session_date
             days_since_last_session
             """,
+            kept_in=["customer_session_features"],
         ),
         _Section(
             sessions.browsing_preferences,
             {CLICKSTREAM: sessions.PREFERENCE_INPUT},
             "preferred_device most_browsed_category",
+            kept_in=["customer_session_features"],
         ),
         _Section(
             affinity.top_categories,
@@ -117,6 +134,7 @@ def _sections(as_of: datetime) -> list[_Section]:
                 "distinct_categories_browsed": "distinct_categories_purchased",
                 "has_category": "true",
             },
+            kept_in=["customer_top_categories"],
         ),
         _Section(
             campaigns.campaign_engagement,
@@ -137,6 +155,7 @@ def _sections(as_of: datetime) -> list[_Section]:
             """
             + " ".join(payments.FRAUD_SIGNAL_COLUMNS[1:]),
             {"preferred_payment_method_txn": "preferred_payment_method"},
+            kept_in=["customer_payment_features", "customer_fraud_signals"],
         ),
     ]
 
@@ -146,25 +165,28 @@ def build_profile(
     staged: Callable[[Mapping[Feed, Sequence[str]]], Mapping[Feed, DataFrame]],
     as_of: datetime,
     columns: Sequence[str],
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per customer of the dimension, with the wanted columns.
 
     Only the sections that give one of the columns are built. ``staged`` is asked once, for all
     that those sections read of each feed, so they share a single staging of it. Every section
-    ends with one row per customer, hence no join here has a hot key.
+    ends with one row per customer, hence no join here has a hot key. A section that is among the
+    ``stored`` models is read from there.
     """
+    stored = dict(stored or {})
     wanted = set(columns).union(*(SCORECARDS.get(name, ()) for name in columns))
     sections = [section for section in _sections(as_of) if section.gives(wanted)]
 
     reads: dict[Feed, set[str]] = defaultdict(set)
-    for section in sections:
+    for section in (each for each in sections if not each.is_among(stored)):
         for feed, names in section.reads.items():
             reads[feed].update(names)
     inputs = staged({feed: sorted(names) for feed, names in reads.items()})
 
     parts = [
         arrange(
-            section.build(*(inputs[feed] for feed in section.reads)),
+            section.rows(inputs, stored),
             ["customer_id", *section.gives(wanted)],
             **section.computed,
         )

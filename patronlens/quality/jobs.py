@@ -80,7 +80,8 @@ def dq_all_tests(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     """Every declared column test, from the raw tables to the feature tables, in one report."""
     models = Models(spark, data_dir, as_of)
     models.compute_once(*suites.STAGING_TABLES)
-    models.compute_once(WIDE_PROFILE, *suites.AGGREGATES)
+    models.compute_once(*suites.AGGREGATES)
+    models.compute_once(WIDE_PROFILE)
     relations = [
         *suites.SOURCE_TABLES,
         *suites.STAGING_TABLES,

@@ -5,11 +5,12 @@ import uuid
 import pytest
 
 from patronlens.models import sessions
-from patronlens.models.catalog import Models
+from patronlens.models.catalog import WIDE_PROFILE, Models
 from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
 from patronlens.operators.frames import project
 from patronlens.plans.publishing import table_of
+from patronlens.quality.suites import AGGREGATES
 from patronlens.session import with_settings
 from patronlens.sources.feeds import CLICKSTREAM, FEEDS
 from patronlens.sources.readers import read_raw
@@ -97,3 +98,19 @@ def test_the_settings_of_one_frame_leave_its_session_alone(spark, configure):
         assert spark.conf.get(changed) == "0"
         assert rows.count() == 4
     assert not spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").collect()
+
+
+def test_the_profile_takes_over_the_aggregates_that_are_stored(spark, awkward_shop, monkeypatch):
+    def recording(feed):
+        read.append(feed.name)
+        return read_raw(spark, awkward_shop, feed)
+
+    earlier, models, read = Models(spark, awkward_shop), Models(spark, awkward_shop), []
+    earlier.compute_once(*AGGREGATES)
+    models.stored.update(earlier.stored)
+    monkeypatch.setattr(models, "raw", recording)
+    profile, expected = models[WIDE_PROFILE], Models(spark, awkward_shop)[WIDE_PROFILE]
+    assert sorted(read) == ["campaigns", "customers"]
+    assert profile.dtypes == expected.dtypes
+    for row, other in zip(sorted(profile.collect()), sorted(expected.collect()), strict=True):
+        assert list(row) == [pytest.approx(v) if isinstance(v, float) else v for v in other]
