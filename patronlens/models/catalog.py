@@ -11,7 +11,7 @@ from patronlens.clock import DEFAULT_AS_OF, days_before, run_label
 from patronlens.functions.dates import in_last_days
 from patronlens.models import affinity, features, marts, orders, payments, sessions, views
 from patronlens.models.calendar import time_spine
-from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile
+from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile, profile_input
 from patronlens.models.staging import loaded_by, stage, stage_in_place
 from patronlens.operators.frames import arrange
 from patronlens.session import concurrently
@@ -145,7 +145,9 @@ class Models:
 
         def stored(feed: Feed) -> DataFrame:
             rows = self.staged(feed, reads[feed], in_place=True)
-            return materialize(rows) if self._built(STAGING_VIEWS[feed]) is None else rows
+            if self._built(STAGING_VIEWS[feed]) is not None:
+                return rows
+            return materialize(profile_input(rows, feed))
 
         return dict(zip(reads, concurrently(self.spark, stored, reads), strict=True))
 

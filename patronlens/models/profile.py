@@ -160,6 +160,12 @@ def _sections(as_of: datetime) -> list[_Section]:
     ]
 
 
+def profile_input(staged: DataFrame, feed: Feed) -> DataFrame:
+    """A staging less what no section reads: anonymous events, and its id unless lines name it."""
+    rows = staged.where("customer_id IS NOT NULL") if feed is CLICKSTREAM else staged
+    return rows if feed is ORDERS else rows.drop(feed.key)
+
+
 def build_profile(
     dimension: DataFrame,
     staged: Callable[[Mapping[Feed, Sequence[str]]], Mapping[Feed, DataFrame]],

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from patronlens.models import sessions
+from patronlens.models import catalog, sessions
 from patronlens.models.catalog import WIDE_PROFILE, Models
 from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
@@ -114,3 +114,21 @@ def test_the_profile_takes_over_the_aggregates_that_are_stored(spark, awkward_sh
     assert profile.dtypes == expected.dtypes
     for row, other in zip(sorted(profile.collect()), sorted(expected.collect()), strict=True):
         assert list(row) == [pytest.approx(v) if isinstance(v, float) else v for v in other]
+
+
+def test_the_profile_stores_neither_event_ids_nor_anonymous_events(spark, shop, monkeypatch):
+    def recording(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    stored, materialize = [], catalog.materialize
+    monkeypatch.setattr(catalog, "materialize", recording)
+    events = [
+        event("e1", "a", ago(days=3)),
+        event("e2", "a", ago(days=3), session_id="s2", _loaded_at=ago(days=2)),
+        event("e2", None, ago(days=3), session_id="s2", _loaded_at=ago(days=1)),
+    ]
+    models = Models(spark, shop(customers=[customer("a")], clickstream=events))
+    assert models.profile(["total_sessions"]).collect() == [(1,)]
+    (kept,) = stored
+    assert kept.count() == 1 and "event_id" not in kept.columns
