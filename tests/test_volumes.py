@@ -10,6 +10,7 @@ from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
 from patronlens.operators.frames import project
 from patronlens.plans.publishing import table_of
+from patronlens.quality.jobs import dq_duplicate_keys
 from patronlens.quality.suites import AGGREGATES
 from patronlens.session import with_settings
 from patronlens.sources.feeds import CLICKSTREAM, FEEDS
@@ -132,3 +133,12 @@ def test_the_profile_stores_neither_event_ids_nor_anonymous_events(spark, shop,
     assert models.profile(["total_sessions"]).collect() == [(1,)]
     (kept,) = stored
     assert kept.count() == 1 and "event_id" not in kept.columns
+
+
+def test_the_duplicate_report_shuffles_no_content_of_single_ids(
+    spark, configure, busy_shop, shuffled_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    report = dq_duplicate_keys(spark, busy_shop)
+    assert 0 < shuffled_bytes(report.collect) < 16 * EVENTS
+    assert [row[:5] for row in report.collect()] == [("raw_clickstream", noise(0), 2, 1, 1)]
