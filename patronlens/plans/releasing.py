@@ -53,7 +53,7 @@ def check_stored_tables(
         if not check.parent or table_of(store, check.parent, environment).writes()
     ]
     tables = {name: table_of(store, name, environment).read() for name in columns_read(checks)}
-    report = materialize(run_checks(checks, tables.__getitem__))
+    report = materialize(run_checks(checks, tables.__getitem__, stored=True))
     audit.append_records(audit_table(store, environment), audit.failure_records(report))
     return Outcome(report, report.where(f"status = {literal(ERROR)}").isEmpty())
 

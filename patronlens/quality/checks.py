@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from patronlens.functions.expressions import Value, one_of
 from patronlens.operators.frames import constant_rows, fan_out, project, summarize, union_all
+from patronlens.operators.repeats import split_repeats
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -70,14 +71,20 @@ def columns_read(checks: Sequence[Check]) -> dict[str, list[str]]:
     return {table: sorted(names) for table, names in columns.items()}
 
 
-def run_checks(checks: Sequence[Check], relation: Callable[[str], DataFrame]) -> DataFrame:
+def run_checks(
+    checks: Sequence[Check], relation: Callable[[str], DataFrame], stored: bool = False
+) -> DataFrame:
     """One row per check with its ``failures`` and ``status``; ``relation`` gives tables by name.
 
     Each table is scanned once, and all evidence meets in one aggregation by check and value.
     Parents of references add their keys to it, so even those tests need no join, and a hot value
     is combined before the shuffle. The tests of single rows share one piece of evidence, which
     lists those that the row fails.
+
+    Tables that are ``stored`` are cheap to read again. There the columns that should be unique get
+    two scans of their own, so that only the values that may be repeated are shuffled.
     """
+    keys: dict[str, list[dict[str, str]]] = defaultdict(list)
     exhibits: dict[str, list[dict[str, str]]] = defaultdict(list)
     row_tests: dict[str, list[str]] = defaultdict(list)
     for number, check in enumerate(checks):
@@ -85,16 +92,25 @@ def run_checks(checks: Sequence[Check], relation: Callable[[str], DataFrame]) ->
             row_tests[check.relation].append(f"IF({check.row_fails}, '{number}', NULL)")
             continue
         exhibit = {"number": str(number), "value": check.evidence}
-        exhibits[check.relation].append({**exhibit, "from_parent": "false"})
+        pile = keys if stored and check.test == "unique" else exhibits
+        pile[check.relation].append({**exhibit, "from_parent": "false"})
         if check.parent:
             exhibits[check.parent].append({**exhibit, "from_parent": "true"})
     for name, tests in row_tests.items():
         failed = f"nullif(concat_ws(',', {', '.join(tests)}), '')"
         exhibits[name].append({"number": "int(NULL)", "value": failed, "from_parent": "false"})
-    evidence = union_all(fan_out(relation(name), [], rows) for name, rows in exhibits.items())
+
+    def gathered(pile: dict[str, list[dict[str, str]]]) -> DataFrame:
+        pieces = union_all(fan_out(relation(name), [], rows) for name, rows in pile.items())
+        return pieces.where("value IS NOT NULL")
+
+    parts = [gathered(exhibits)] if exhibits else []
+    if keys:
+        parts.append(split_repeats(gathered(keys), ["number", "value"])[0])
+    evidence = union_all(parts)
 
     counted = summarize(
-        evidence.where("value IS NOT NULL"),
+        evidence,
         ["number", "value"],
         occurrences="count(*)",
         in_parent="bool_or(from_parent)",

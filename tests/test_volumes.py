@@ -10,6 +10,7 @@ from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
 from patronlens.operators.frames import project
 from patronlens.plans.publishing import table_of
+from patronlens.quality.checks import Check, run_checks
 from patronlens.quality.jobs import dq_duplicate_keys
 from patronlens.quality.suites import AGGREGATES
 from patronlens.session import with_settings
@@ -142,3 +143,12 @@ def test_the_duplicate_report_shuffles_no_content_of_single_ids(
     report = dq_duplicate_keys(spark, busy_shop)
     assert 0 < shuffled_bytes(report.collect) < 16 * EVENTS
     assert [row[:5] for row in report.collect()] == [("raw_clickstream", noise(0), 2, 1, 1)]
+
+
+def test_unique_values_of_a_stored_table_are_not_shuffled(spark, busy_shop, shuffled_bytes):
+    events = read_raw(spark, busy_shop, CLICKSTREAM)
+    checks = [Check("events", column, "unique") for column in ("event_id", "referrer")]
+    report = run_checks(checks, lambda _: events, stored=True)
+    assert 0 < shuffled_bytes(report.collect) < 16 * EVENTS
+    failures = {row.column_name: row.failures for row in report.collect()}
+    assert failures == {"event_id": 1, "referrer": 0}
