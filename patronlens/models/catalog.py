@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile, profile_
 from patronlens.models.staging import loaded_by, stage, stage_in_place
 from patronlens.operators.frames import arrange
 from patronlens.session import concurrently
+from patronlens.sources import folders
 from patronlens.sources.feeds import (
     CAMPAIGNS,
     CLICKSTREAM,
@@ -26,9 +28,11 @@ from patronlens.sources.feeds import (
     TRANSACTIONS,
     Feed,
 )
-from patronlens.sources.folders import materialize
 from patronlens.sources.readers import SEGMENT_TABLE, read_raw, read_segments
-from patronlens.sources.store import Table
+from patronlens.sources.store import COMPRESSION, Table
+
+# Models that are kept for one job only are compressed like those in a store.
+materialize = partial(folders.materialize, compression=COMPRESSION)
 
 STAGING_VIEWS = {
     CUSTOMERS: "stg_customers",

@@ -70,7 +70,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/patronlens-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once, into the shared folder, and read it from there.
 
     That cuts its lineage and survives lost executors. Unlike ``checkpoint()`` it is columnar and
@@ -79,7 +79,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = fresh_folder(spark, "scratch")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,6 +1,7 @@
 """How much the builds shuffle and write. The events here are made up for the tests."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -152,3 +153,10 @@ def test_unique_values_of_a_stored_table_are_not_shuffled(spark, busy_shop, shuf
     assert 0 < shuffled_bytes(report.collect) < 16 * EVENTS
     failures = {row.column_name: row.failures for row in report.collect()}
     assert failures == {"event_id": 1, "referrer": 0}
+
+
+def test_hexadecimal_text_is_packed_in_models_that_are_computed_once(spark, busy_shop):
+    models = Models(spark, busy_shop)
+    models.compute_once("stg_events")
+    files = [Path(path.removeprefix("file:")) for path in models["stg_events"].inputFiles()]
+    assert sum(file.stat().st_size for file in files) < 48 * EVENTS
