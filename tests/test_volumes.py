@@ -10,6 +10,7 @@ from patronlens.models.catalog import WIDE_PROFILE, Models
 from patronlens.models.staging import stage, stage_in_place
 from patronlens.operators import repeats
 from patronlens.operators.frames import project
+from patronlens.plans.build import validate
 from patronlens.plans.publishing import table_of
 from patronlens.quality.checks import Check, run_checks
 from patronlens.quality.jobs import dq_duplicate_keys
@@ -160,3 +161,14 @@ def test_hexadecimal_text_is_packed_in_models_that_are_computed_once(spark, busy
     models.compute_once("stg_events")
     files = [Path(path.removeprefix("file:")) for path in models["stg_events"].inputFiles()]
     assert sum(file.stat().st_size for file in files) < 48 * EVENTS
+
+
+def test_a_validation_build_shuffles_only_fingerprints_of_single_events(
+    spark, busy_shop, store_dir, shuffled_bytes
+):
+    def build():
+        results = validate(Models(spark, busy_shop), Store(spark, store_dir)).results
+        statuses = {result.model: result.status for result in results}
+        assert statuses["stg_events"] == "passed" and "skipped" not in statuses.values()
+
+    assert 0 < shuffled_bytes(build) < 30 * EVENTS
