@@ -19,6 +19,7 @@ from patronlens.operators.frames import project, summarize
 from patronlens.operators.merge import newer_than_stored, upsert
 from patronlens.quality.checks import Check, DataQualityError, run_checks
 from patronlens.quality.suites import FEATURE_TABLES
+from patronlens.session import concurrently
 from patronlens.sources.feeds import CUSTOMERS, ORDERS, TRANSACTIONS
 from patronlens.sources.folders import materialize
 from patronlens.sources.readers import SEGMENT_TABLE, read_raw
@@ -47,6 +48,13 @@ _GATES = {
     "feat_customer_segmentation": (features.SEGMENTATION_NORMS, ("not_null", "in_range")),
 }
 
+# A fact table has all rows of its staging view, and all of the columns that the profile reads.
+_VIEW_OF_FACTS = {
+    "fct_orders": "stg_orders",
+    "fct_transactions": "stg_transactions",
+    "fct_campaigns": "stg_campaigns",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -99,6 +107,18 @@ def refresh_table(
     return table.replace(contents, run_label(models.as_of), approve=gate)
 
 
+def refresh_base_marts(models: Models, store: Store, environment: str) -> None:
+    """Store the customer dimension and the facts of orders, payments and campaigns.
+
+    In ``models`` the facts then take the place of their staging views, so that the profile reads
+    all four as they are stored instead of staging their feeds again.
+    """
+    marts = ["dim_customers", *_VIEW_OF_FACTS]
+    refresh = partial(refresh_table, models, store=store, environment=environment)
+    models.stored.update(zip(marts, concurrently(store.spark, refresh, marts), strict=True))
+    models.stored.update({view: models.stored[mart] for mart, view in _VIEW_OF_FACTS.items()})
+
+
 def dim_customers(
     spark: SparkSession,
     data_dir: str,
