Stage the feeds once for all run times of a release

Symptom: publish_to_environment staged the five fact feeds from scratch for each of its two run times, although most records have one version that both runs see.
Evidence: On sf0.01 it read 421,820 rows in 201 stages, with 104 scans and 127 exchanges in its plans; 36 scans were of raw tables.
Fix: Replays of one input can share a staging. One aggregation picks the winner for each run, a version is stored once with the runs that it wins, and each profile filters for its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2903 -> 2002 s, shuffle 4.68 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.89 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 765 -> 765 MB; at 6 GB of input CPU 8630 -> 7457 s, shuffle 30.21 -> 27.59 GB, spill 2.15 -> 2.11 GB, read 33.30 -> 22.61 GB, longest task 29 -> 50 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 2236 -> 2174 s, shuffle 4.93 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.90 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 799 -> 799 MB.

@@ -13,7 +13,7 @@ from patronlens.functions.dates import in_last_days
 from patronlens.models import affinity, features, marts, orders, payments, sessions, views
 from patronlens.models.calendar import time_spine
 from patronlens.models.profile import PUBLISHED_COLUMNS, build_profile, profile_input
-from patronlens.models.staging import loaded_by, stage, stage_in_place
+from patronlens.models.staging import loaded_by, stage, stage_in_place, staged_at
 from patronlens.operators.frames import arrange
 from patronlens.session import concurrently
 from patronlens.sources import folders
@@ -84,6 +84,7 @@ class Models:
         self.replay = replay
         self.stored: dict[str, DataFrame] = {}
         self._stagings: dict[Feed, DataFrame] = {}
+        self._shared: _SharedStaging | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else _DEFINITIONS[name](self)
@@ -148,6 +149,8 @@ class Models:
         """Stored stagings, since Spark would pick the winning versions again for every reader."""
 
         def stored(feed: Feed) -> DataFrame:
+            if self._shared:
+                return self._shared.at(self.as_of, feed, reads[feed])
             rows = self.staged(feed, reads[feed], in_place=True)
             if self._built(STAGING_VIEWS[feed]) is not None:
                 return rows
@@ -161,6 +164,32 @@ class Models:
         return Table(self.spark, f"{self.data_dir}/{name}").read_labelled(label)
 
 
+class _SharedStaging:
+    """Stores each feed of the profile for all the replays when the first of them needs it."""
+
+    def __init__(self, replays: Sequence[Models]) -> None:
+        self._runs = [models.as_of for models in replays]
+        self._latest = max(replays, key=lambda models: models.as_of)
+        self._spans: dict[tuple[Feed, frozenset[str]], DataFrame] = {}
+
+    def at(self, run: datetime, feed: Feed, columns: Collection[str]) -> DataFrame:
+        """What the profile of one of the runs reads of a feed."""
+        key = feed, frozenset(columns)
+        if key not in self._spans:
+            spans = stage_in_place(self._latest.raw(feed), feed, columns, self._runs)
+            self._spans[key] = materialize(profile_input(spans, feed))
+        return staged_at(self._spans[key], run)
+
+
+def share_staging(replays: Sequence[Models]) -> None:
+    """Let a few replays of one input folder stage the feeds of their profiles only once."""
+    if not all(models.replay and models.data_dir == replays[0].data_dir for models in replays):
+        raise ValueError("Only replays of the same input folder can share their staging")
+    shared = _SharedStaging(replays)
+    for models in replays:
+        models._shared = shared
+
+
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed, *columns: str) -> DataFrame:
     """The id and some staged columns of one feed of the input folder."""
     return Models(spark, data_dir).staged(feed, columns)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from patronlens.clock import RunSeries
-from patronlens.functions.expressions import all_filled, literal
+from patronlens.functions.expressions import all_filled, first_match, literal
 from patronlens.functions.text import lower_case
-from patronlens.operators.frames import derive, project, summarize_sorted, union_all
+from patronlens.operators.frames import derive, fan_out, project, summarize_sorted, union_all
 from patronlens.operators.repeats import split_repeats
 from patronlens.sources.feeds import Feed
 
@@ -65,16 +66,46 @@ def stage(raw: DataFrame, feed: Feed, columns: Collection[str]) -> DataFrame:
     return project(complete, **cleaned(feed, columns))
 
 
-def stage_in_place(raw: DataFrame, feed: Feed, columns: Collection[str]) -> DataFrame:
+def stage_in_place(
+    raw: DataFrame, feed: Feed, columns: Collection[str], runs: Collection[datetime] = ()
+) -> DataFrame:
     """The rows of :func:`stage`, but a record with one version is neither sorted nor shuffled.
 
     That takes three scans instead of one, which pays off where many columns are wanted.
+
+    The same scans can serve a few replayed ``runs``. Every version that one of them would have
+    staged is then there once, and :func:`staged_at` gives each run its own.
     """
     contested, single = split_repeats(versions(raw, feed, columns), ["record_id"])
+    if runs:
+        complete = _winning_spans(contested, single, sorted(set(runs))).where(is_complete(feed))
+        return project(complete, "_first_run", "_last_run", **cleaned(feed, columns))
     complete = union_all([winners(contested), single]).where(is_complete(feed))
     return project(complete, **cleaned(feed, columns))
 
 
+def _winning_spans(contested: DataFrame, single: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+    """The winning versions, each with the first and the last of the ascending runs that it wins.
+
+    A log only grows, so a version wins from the first run that sees it until a greater one comes.
+    """
+    seen = [f"version._untimed OR version._loaded_at <= {literal(run)}" for run in runs]
+    maxima = {f"_best{n}": f"max(version) FILTER (WHERE {each})" for n, each in enumerate(seen)}
+    endings = (
+        {"version": f"nullif({best}, {next_best})", "_last_run": literal(run)}
+        for run, (best, next_best) in zip(runs, pairwise([*maxima, "NULL"]), strict=True)
+    )
+    won = fan_out(summarize_sorted(contested, ["record_id"], **maxima), ["record_id"], endings)
+    spans = [won.where("version IS NOT NULL"), derive(single, _last_run=literal(runs[-1]))]
+    return derive(union_all(spans), _first_run=first_match(dict(zip(seen, runs, strict=True))))
+
+
+def staged_at(spans: DataFrame, run: datetime) -> DataFrame:
+    """The rows of one of the runs that :func:`stage_in_place` has staged together."""
+    own = spans.where(f"{literal(run)} BETWEEN _first_run AND _last_run")
+    return own.drop("_first_run", "_last_run")
+
+
 def clean_rows(raw: DataFrame, feed: Feed, *columns: str) -> DataFrame:
     """Clean every version as it is, without choosing a winner."""
     return project(raw, **{name: feed.fields[name].staged(name) for name in columns})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronlens.clock import DEFAULT_AS_OF, month_start, run_label
 from patronlens.functions.expressions import literal
-from patronlens.models.catalog import WIDE_PROFILE, Models
+from patronlens.models.catalog import WIDE_PROFILE, Models, share_staging
 from patronlens.operators.frames import summarize, union_all
 from patronlens.plans import audit
 from patronlens.plans.build import audit_table
@@ -85,8 +85,9 @@ def publish_to_environment(
         (PRODUCTION, month_start(as_of, 1), profiles),
         (environment, as_of, ["fct_orders", *profiles]),
     ]
-    for target, run, names in requests:
-        models = Models(spark, data_dir, run, replay=True)
+    replays = [Models(spark, data_dir, run, replay=True) for _, run, _ in requests]
+    share_staging(replays)
+    for (target, _, names), models in zip(requests, replays, strict=True):
         models.compute_once(WIDE_PROFILE)
         for name in names:
             if not publish_table(models, name, store, target).passed:

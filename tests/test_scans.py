@@ -4,10 +4,19 @@ from collections import Counter
 
 import pytest
 
-from patronlens.models.catalog import WIDE_PROFILE, Models
+from patronlens.clock import month_start
+from patronlens.models.catalog import WIDE_PROFILE, Models, share_staging
+from patronlens.models.staging import loaded_by, stage, stage_in_place, staged_at
 from patronlens.plans.publishing import refresh_base_marts, table_of
+from patronlens.plans.releasing import publish_to_environment
+from patronlens.sources.feeds import FEEDS
+from patronlens.sources.folders import materialize
+from patronlens.sources.readers import read_raw
 from patronlens.sources.store import PRODUCTION, Store
 from tests.comparing import assert_matches_sql
+from tests.shops import NOW
+
+JUNE = month_start(NOW, 1)
 
 
 @pytest.fixture
@@ -42,3 +51,31 @@ def test_the_profile_is_built_from_stored_marts_without_staging_again(
     assert_same_rows(profile, Models(spark, data_dir)[WIDE_PROFILE])
     for mart in ("dim_customers", "fct_orders", "fct_transactions", "fct_campaigns"):
         assert_matches_sql(table_of(store, mart).read(), mart, data_dir)
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_runs_that_are_staged_together_get_what_each_would_stage_alone(spark, awkward_shop, feed):
+    raw, runs = read_raw(spark, awkward_shop, feed), [NOW, month_start(NOW, 4), JUNE, JUNE]
+    spans = materialize(stage_in_place(raw, feed, feed.fields, runs))
+    for run in set(runs):
+        assert_same_rows(staged_at(spans, run), stage(loaded_by(raw, run), feed, feed.fields))
+
+
+@pytest.mark.parametrize("tables", ["awkward_shop", "empty_shop"])
+def test_the_profiles_of_two_environments_come_from_one_staging(
+    spark, request, store_dir, stagings, tables
+):
+    data_dir = request.getfixturevalue(tables)
+    publish_to_environment(spark, data_dir, store_dir)
+    profile_only = ("order_items", "transactions", "clickstream", "campaigns")
+    assert {stagings[feed] for feed in profile_only} == {1}
+    for environment, run in ((PRODUCTION, JUNE), ("DEV", NOW)):
+        published = table_of(Store(spark, store_dir), "fct_customer_value", environment).read()
+        assert_same_rows(published, Models(spark, data_dir, run, replay=True)["fct_customer_value"])
+
+
+def test_only_replays_of_one_folder_share_their_staging(spark, awkward_shop, empty_shop):
+    replay = Models(spark, awkward_shop, JUNE, replay=True)
+    for other in (Models(spark, awkward_shop), Models(spark, empty_shop, replay=True)):
+        with pytest.raises(ValueError, match="same input folder"):
+            share_staging([replay, other])
