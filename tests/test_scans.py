@@ -1,5 +1,6 @@
 """How often builds and releases read their tables. All rows here are made up for the tests."""
 
+import uuid
 from collections import Counter
 
 import pytest
@@ -7,14 +8,18 @@ import pytest
 from patronlens.clock import month_start
 from patronlens.models.catalog import WIDE_PROFILE, Models, share_staging
 from patronlens.models.staging import loaded_by, stage, stage_in_place, staged_at
+from patronlens.operators import repeats
+from patronlens.plans.build import audit_table, daily_build
 from patronlens.plans.publishing import refresh_base_marts, table_of
 from patronlens.plans.releasing import publish_to_environment
+from patronlens.quality.checks import Check, run_checks
+from patronlens.quality.suites import SOURCE_TABLES, declared_checks
 from patronlens.sources.feeds import FEEDS
 from patronlens.sources.folders import materialize
 from patronlens.sources.readers import read_raw
 from patronlens.sources.store import PRODUCTION, Store
 from tests.comparing import assert_matches_sql
-from tests.shops import NOW
+from tests.shops import NOW, ago, customer, event, order
 
 JUNE = month_start(NOW, 1)
 
@@ -32,6 +37,29 @@ def stagings(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action, and give the rows that it has read."""
+    context = spark.sparkContext
+
+    def measure(action):
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "counting rows")
+        try:
+            action()
+        finally:
+            context._jsc.clearJobGroup()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {number for job in jobs for number in job.stageIds}
+        # A long session soon forgets the stages that it has skipped.
+        known = filter(tracker.getStageInfo, stages)
+        return sum(status.lastStageAttempt(number).inputRecords() for number in known)
+
+    return measure
+
+
 def assert_same_rows(frame, expected):
     assert frame.dtypes == expected.dtypes
     for row, other in zip(sorted(frame.collect()), sorted(expected.collect()), strict=True):
@@ -79,3 +107,53 @@ def test_only_replays_of_one_folder_share_their_staging(spark, awkward_shop, emp
     for other in (Models(spark, awkward_shop), Models(spark, empty_shop, replay=True)):
         with pytest.raises(ValueError, match="same input folder"):
             share_staging([replay, other])
+
+
+def test_a_stored_table_is_tested_in_two_scans(spark, shop, rows_read):
+    orders = [order(f"o{number // 2}", "a") for number in range(1000)]
+    models = Models(spark, shop(orders=orders))
+    report = run_checks(declared_checks(["raw_orders"]), models.__getitem__, stored=True)
+    assert rows_read(report.collect) // len(orders) == 2
+
+
+@pytest.mark.parametrize("fingerprint_bits", [40, 9])
+@pytest.mark.parametrize("tables", ["awkward_shop", "empty_shop"])
+def test_stored_tables_fail_the_same_tests_even_if_fingerprints_collide(
+    spark, request, monkeypatch, tables, fingerprint_bits
+):
+    monkeypatch.setattr(repeats, "_FINGERPRINT_BITS", fingerprint_bits)
+    relation = Models(spark, request.getfixturevalue(tables)).__getitem__
+    checks = [
+        *declared_checks(SOURCE_TABLES),
+        Check("raw_orders", "customer_id", "relationships", parent="raw_customers"),
+        Check("raw_order_items", "order_id", "relationships", parent="raw_orders"),
+        Check("raw_order_items", "quantity", "in_range"),
+    ]
+    assert_same_rows(run_checks(checks, relation, stored=True), run_checks(checks, relation))
+
+
+def test_a_daily_build_counts_rows_while_it_tests_them(spark, shop, store_dir, rows_read):
+    events = [event(f"e{number}", "a", ago(days=1)) for number in range(30_000)]
+    data_dir = shop(
+        customers=[customer("a"), customer("a"), customer(None)],
+        orders=[order("o1", "a", order_date=None), order("o2", "a"), order("o3", None)],
+        clickstream=[*events, events[0]],
+    )
+    # Three scans to stage the events, two or three for the profile, two to test and count them.
+    assert 7 <= rows_read(lambda: daily_build(spark, data_dir, store_dir)) // len(events) <= 8
+
+    store = Store(spark, store_dir)
+    records = audit_table(store).read().collect()
+    steps = [each for each in records if each.layer != "DQ"]
+    assert len(steps) == len({each.step for each in steps}) == 19
+    for each in steps:
+        assert each.rows_loaded == table_of(store, each.step).read().count()
+        assert each.started_at < each.completed_at
+    failed = [(each.job_name, each.step, each.rows_failed) for each in records if each not in steps]
+    assert sorted(failed) == [
+        ("fct_orders", "not_null_order_date", 1),
+        ("feat_fraud_behavior", "not_null_has_chargeback_flag", 1),
+        ("feat_fraud_behavior", "not_null_multiple_cards_flag", 1),
+        ("segment_thresholds", "valid_segment_labels", 6),
+        ("stg_orders", "not_null_order_date", 1),
+    ]
